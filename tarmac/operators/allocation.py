@@ -141,12 +141,14 @@ def _serve_candidates(matched: DataFrame, layout: CabinLayout) -> DataFrame:
     return served
 
 
-def allocate(matched: DataFrame, layout: CabinLayout = STANDARD_LAYOUT) -> DataFrame:
+def allocate(matched: DataFrame, layout: CabinLayout = STANDARD_LAYOUT,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """Serve every matched booking; one row per booking with its outcome.
 
     ``matched`` holds one row per passenger_id with ``flight_id`` attached
     (see :func:`match_flights`).  Columns: passenger_id, flight_id, outcome,
-    first_seats, business_seats, economy_seats.
+    first_seats, business_seats, economy_seats, then the ``keep`` columns of
+    ``matched``.
     """
     served = _serve_candidates(matched, layout)
     cls = class_key()
@@ -160,13 +162,15 @@ def allocate(matched: DataFrame, layout: CabinLayout = STANDARD_LAYOUT) -> DataF
         .when(F.col("gf").isNull() | (total == 0), F.lit("cancelled"))
         .when(total == F.col("npass"), F.lit("split"))
         .otherwise(F.lit("partial")))
-    joined = (matched.select("passenger_id", "flight_id", "requested_class", "npass")
+    extra = [c for c in keep if c not in ("passenger_id", "flight_id", "requested_class", "npass")]
+    joined = (matched.select("passenger_id", "flight_id", "requested_class", "npass", *extra)
               .join(served.drop("flight_id"), "passenger_id", "left"))
     return joined.select(
         "passenger_id", "flight_id", outcome.alias("outcome"),
         F.coalesce(F.col("gf"), F.lit(0)).cast("int").alias("first_seats"),
         F.coalesce(F.col("gb"), F.lit(0)).cast("int").alias("business_seats"),
-        F.coalesce(F.col("ge"), F.lit(0)).cast("int").alias("economy_seats"))
+        F.coalesce(F.col("ge"), F.lit(0)).cast("int").alias("economy_seats"),
+        *keep)
 
 
 def build_seat_inventory(flights: DataFrame, layout: CabinLayout = STANDARD_LAYOUT) -> DataFrame:

@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 from tarmac.session import default_store_root
 
 
+# Bumped whenever the files a job writes change shape, so that a store left
+# by an older release is never reused.
+LAYOUT_VERSION = 2
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,7 +41,7 @@ class TableStore:
     def for_input(cls, spark: SparkSession, data_dir: str) -> "TableStore":
         """The store holding the outputs derived from the tables in ``data_dir``."""
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, default_store_root(spark, f"input-{digest}"))
+        return cls(spark, default_store_root(spark, f"input-{digest}-l{LAYOUT_VERSION}"))
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
