@@ -210,3 +210,61 @@ def reservation_run(spark: SparkSession, data_dir: str, store: TableStore | None
             F.lit(name).alias("table_name"), "row_count")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Reference statements in DuckDB SQL over tables registered under their own
+# names; tests compare each stage with its statement.
+
+DERIVE_FLIGHTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY source, dest, travel_date) AS BIGINT) AS flight_id,
+       source AS origin, dest AS destination, travel_date,
+       50 AS first_class_seats, 100 AS business_class_seats, 150 AS economy_class_seats
+FROM (SELECT DISTINCT source, dest, travel_date FROM bookings
+      WHERE source IS NOT NULL AND dest IS NOT NULL AND travel_date IS NOT NULL)
+"""
+
+MATCH_FLIGHTS_SQL = f"""
+WITH f AS ({DERIVE_FLIGHTS_SQL})
+SELECT b.passenger_id, f.flight_id
+FROM (SELECT DISTINCT ON (passenger_id) * FROM bookings) b
+JOIN f ON b.source = f.origin AND b.dest = f.destination AND b.travel_date = f.travel_date
+"""
+
+BOOKING_QUEUE_SQL = f"""
+WITH f AS ({DERIVE_FLIGHTS_SQL}),
+m AS (
+  SELECT b.*, f.flight_id,
+         CASE WHEN lower(b.requested_class) IN ('economy', 'business', 'first') AND b.npass >= 1
+              THEN b.npass ELSE 0 END AS valid_n
+  FROM (SELECT DISTINCT ON (passenger_id) * FROM bookings) b
+  JOIN f ON b.source = f.origin AND b.dest = f.destination AND b.travel_date = f.travel_date)
+SELECT passenger_id, flight_id,
+       row_number() OVER w AS queue_pos,
+       CAST(coalesce(sum(valid_n) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT)
+         AS earlier_demand
+FROM m
+WINDOW w AS (PARTITION BY flight_id ORDER BY booking_sec ASC NULLS FIRST, passenger_id)
+"""
+
+LOAD_PASSENGERS_SQL = """
+SELECT DISTINCT ON (passenger_id) passenger_id, firstname, lastname, address, age, source, dest,
+       travel_date, requested_class, booking_sec, npass
+FROM bookings
+"""
+
+LOAD_AIRPORTS_SQL = """
+SELECT DISTINCT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS iata_code FROM airport_codes
+WHERE regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+DERIVE_CHECKINS_SQL = """
+WITH r AS (
+  SELECT r.reservation_id, r.passenger_id, r.flight_id, f.travel_date,
+         CAST(('0x' || substr(md5('0:' || CAST(r.reservation_id AS VARCHAR)), 1, 8)) AS UBIGINT) AS h
+  FROM stored_reservations r JOIN stored_flights f USING (flight_id))
+SELECT reservation_id, passenger_id, flight_id, h % 2 = 0 AS check_in,
+       CASE WHEN h % 2 = 0 THEN travel_date END AS check_in_date,
+       CASE WHEN h % 2 = 0 THEN CAST(travel_date AS TIMESTAMP)
+            - to_hours(CAST(1 + (h // 2) % 4 AS BIGINT)) END AS check_in_ts
+FROM r
+"""

@@ -198,3 +198,97 @@ def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("u.role", "u.code").where(F.col("code").isNotNull())
     counts = used.groupBy("role", "code").agg(F.count(F.lit(1)).alias("bookings"))
     return counts.join(airports, counts["code"] == airports["iata_code"], "left_anti")
+
+
+# Reference statements in DuckDB SQL over tables registered under their own
+# names; tests compare each report with its statement.
+
+_UNIQUE_BOOKINGS = "(SELECT DISTINCT ON (passenger_id) * FROM bookings)"
+_CLASS = ("CASE WHEN lower(requested_class) IN ('economy', 'business', 'first') "
+          "THEN lower(requested_class) END")
+
+CLASS_SPELLING_REPORT_SQL = f"""
+SELECT requested_class, {_CLASS} AS normalized, count(*) AS bookings
+FROM {_UNIQUE_BOOKINGS} b GROUP BY requested_class
+"""
+
+PARTY_SIZE_DISTRIBUTION_SQL = f"""
+SELECT coalesce({_CLASS}, 'invalid') AS class, npass, count(*) AS bookings,
+       CAST(sum(coalesce(npass, 0)) AS BIGINT) AS seats
+FROM {_UNIQUE_BOOKINGS} b GROUP BY ALL
+"""
+
+BOOKING_VOLUME_BY_HOUR_SQL = f"""
+SELECT CAST(booking_sec // 3600 AS INTEGER) AS hour, coalesce({_CLASS}, 'invalid') AS class,
+       count(*) AS bookings, CAST(sum(CASE WHEN npass >= 1 THEN npass ELSE 0 END) AS BIGINT) AS seats
+FROM {_UNIQUE_BOOKINGS} b GROUP BY ALL
+"""
+
+INVALID_BOOKINGS_SQL = f"""
+SELECT passenger_id, requested_class, npass,
+       CASE WHEN {_CLASS} IS NULL AND (npass IS NULL OR npass < 1) THEN 'both'
+            WHEN {_CLASS} IS NULL THEN 'class' ELSE 'npass' END AS reason
+FROM {_UNIQUE_BOOKINGS} b
+WHERE {_CLASS} IS NULL OR npass IS NULL OR npass < 1
+"""
+
+LATE_BOOKINGS_SQL = f"""
+SELECT passenger_id, travel_date, received_at,
+       CAST(date_diff('day', travel_date, CAST(received_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_late
+FROM {_UNIQUE_BOOKINGS} b
+WHERE travel_date IS NOT NULL
+  AND CAST(received_at AT TIME ZONE 'UTC' AS DATE) > travel_date
+"""
+
+DUPLICATE_BOOKINGS_SQL = f"""
+WITH u AS {_UNIQUE_BOOKINGS},
+g AS (
+  SELECT firstname, lastname, address, age, source, dest, travel_date, requested_class,
+         booking_sec, npass, min(passenger_id) AS group_id, count(*) AS copies
+  FROM u GROUP BY ALL HAVING count(*) >= 2)
+SELECT u.passenger_id, g.group_id, g.copies
+FROM u JOIN g ON u.firstname IS NOT DISTINCT FROM g.firstname
+  AND u.lastname IS NOT DISTINCT FROM g.lastname AND u.address IS NOT DISTINCT FROM g.address
+  AND u.age IS NOT DISTINCT FROM g.age AND u.source IS NOT DISTINCT FROM g.source
+  AND u.dest IS NOT DISTINCT FROM g.dest AND u.travel_date IS NOT DISTINCT FROM g.travel_date
+  AND u.requested_class IS NOT DISTINCT FROM g.requested_class
+  AND u.booking_sec IS NOT DISTINCT FROM g.booking_sec AND u.npass IS NOT DISTINCT FROM g.npass
+"""
+
+DISTINCT_PROJECTION_SQL = """
+SELECT DISTINCT source, dest, travel_date, requested_class FROM bookings
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT * FROM bookings
+WHERE source IS NOT NULL AND dest IS NOT NULL AND travel_date IS NOT NULL
+  AND requested_class IS NOT NULL AND npass IS NOT NULL
+"""
+
+UNKNOWN_AIRPORT_CODES_SQL = f"""
+WITH airports AS (
+  SELECT DISTINCT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS iata_code FROM airport_codes),
+u AS {_UNIQUE_BOOKINGS},
+used AS (
+  SELECT 'source' AS role, source AS code FROM u WHERE source IS NOT NULL
+  UNION ALL SELECT 'dest', dest FROM u WHERE dest IS NOT NULL)
+SELECT role, code, count(*) AS bookings FROM used
+WHERE code NOT IN (SELECT iata_code FROM airports WHERE iata_code <> '')
+GROUP BY ALL
+"""
+
+_FLIGHTS = """(SELECT row_number() OVER (ORDER BY source, dest, travel_date) AS flight_id,
+       source AS origin, dest AS destination, travel_date
+  FROM (SELECT DISTINCT source, dest, travel_date FROM bookings
+        WHERE source IS NOT NULL AND dest IS NOT NULL AND travel_date IS NOT NULL))"""
+
+OVERSOLD_FLIGHTS_SQL = f"""
+WITH f AS {_FLIGHTS},
+d AS (
+  SELECT f.flight_id, CAST(sum(CASE WHEN {_CLASS} IS NOT NULL AND npass >= 1 THEN npass ELSE 0 END) AS BIGINT) AS demand
+  FROM {_UNIQUE_BOOKINGS} b JOIN f ON b.source = f.origin AND b.dest = f.destination
+    AND b.travel_date = f.travel_date
+  GROUP BY f.flight_id)
+SELECT f.flight_id, f.origin, f.destination, f.travel_date, d.demand, d.demand - 300 AS excess
+FROM f JOIN d USING (flight_id) WHERE d.demand > 300
+"""

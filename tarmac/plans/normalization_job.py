@@ -309,3 +309,71 @@ def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | No
     if report is not None:
         report.extend(verdicts.items())
     return load_normalized_tables(spark, data_dir, st)
+
+
+# Reference statements in DuckDB SQL over tables registered under their own
+# names; tests compare each query with its statement.
+
+EXPORT_WIDE_TABLE_SQL = """
+SELECT s.seat_id, s.flight_id, f.origin, f.destination, f.travel_date, s.seat_class, s.seat_number,
+       s.is_reserved, r.reservation_id, r.passenger_id, b.firstname, b.lastname, b.address, b.age,
+       b.booking_sec, b.npass, b.requested_class
+FROM stored_seats s
+JOIN stored_flights f ON f.flight_id = s.flight_id
+LEFT JOIN stored_reservations r ON r.flight_id = s.flight_id AND r.seat_number = s.seat_number
+     AND lower(r.seat_class) = lower(s.seat_class)
+LEFT JOIN (SELECT DISTINCT ON (passenger_id) * FROM bookings) b ON b.passenger_id = r.passenger_id
+"""
+
+FLIGHTS_NORM_SQL = f"""
+SELECT DISTINCT flight_id, origin, destination, travel_date FROM ({EXPORT_WIDE_TABLE_SQL})
+"""
+
+PASSENGERS_NORM_SQL = f"""
+SELECT DISTINCT passenger_id, firstname, lastname, address, age, booking_sec, npass, requested_class
+FROM ({EXPORT_WIDE_TABLE_SQL})
+WHERE NOT (passenger_id IS NULL AND firstname IS NULL AND lastname IS NULL AND address IS NULL
+           AND age IS NULL AND booking_sec IS NULL AND npass IS NULL AND requested_class IS NULL)
+"""
+
+RESERVATIONS_NORM_SQL = f"""
+SELECT DISTINCT reservation_id, passenger_id FROM ({EXPORT_WIDE_TABLE_SQL})
+WHERE reservation_id IS NOT NULL AND passenger_id IS NOT NULL
+"""
+
+SEATS_NORM_SQL = f"""
+SELECT DISTINCT seat_id, flight_id, seat_class, seat_number, is_reserved, reservation_id
+FROM ({EXPORT_WIDE_TABLE_SQL})
+"""
+
+NORMALIZE_BOOKINGS_SQL = f"""
+SELECT 'flights_norm' AS table_name, count(*) AS row_count FROM ({FLIGHTS_NORM_SQL})
+UNION ALL SELECT 'passengers_norm', count(*) FROM ({PASSENGERS_NORM_SQL})
+UNION ALL SELECT 'reservations_norm', count(*) FROM ({RESERVATIONS_NORM_SQL})
+UNION ALL SELECT 'seats_norm', count(*) FROM ({SEATS_NORM_SQL})
+"""
+
+CHECK_1NF_SQL = f"""
+WITH w AS ({EXPORT_WIDE_TABLE_SQL}),
+c AS (SELECT count(*) FILTER (WHERE contains(address, ',')) AS n FROM w)
+SELECT column_name, CAST(CASE WHEN column_name = 'address' THEN c.n ELSE 0 END AS BIGINT) AS multi_valued,
+       CASE WHEN column_name = 'address' THEN c.n = 0 ELSE true END AS atomic
+FROM (SELECT unnest(['seat_id', 'flight_id', 'origin', 'destination', 'travel_date', 'seat_class',
+                     'seat_number', 'is_reserved', 'reservation_id', 'passenger_id', 'firstname',
+                     'lastname', 'address', 'age', 'booking_sec', 'npass', 'requested_class'])
+      AS column_name), c
+"""
+
+
+def _fd_sql(lhs: list[str], rhs: list[str]) -> str:
+    """One FD's verdict: groups of the left side and those showing two right sides."""
+    l_cols = ", ".join(lhs)
+    r_key = ", ".join(rhs)
+    return f"""
+SELECT '{",".join(sorted(lhs))}' AS lhs, '{",".join(sorted(rhs))}' AS rhs,
+       count(*) AS groups, count(*) FILTER (WHERE k > 1) AS violating_groups,
+       count(*) FILTER (WHERE k > 1) = 0 AS holds
+FROM (SELECT {l_cols}, count(DISTINCT ({r_key},)) AS k FROM ({EXPORT_WIDE_TABLE_SQL}) GROUP BY ALL)"""
+
+
+VALIDATE_FDS_SQL = "\nUNION ALL\n".join(_fd_sql(list(l), list(r)) for l, r in DECLARED_FDS)

@@ -190,3 +190,120 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference statements in DuckDB SQL over tables registered under their own
+# names; tests compare each report with its statement.
+
+SEAT_AVAILABILITY_SQL = """
+SELECT flight_id, seat_class,
+       count(*) FILTER (WHERE is_reserved = false) AS free_seats,
+       count(*) FILTER (WHERE is_reserved) AS reserved_seats,
+       count(*) FILTER (WHERE is_reserved IS NULL) AS unknown_seats
+FROM stored_seats GROUP BY ALL
+"""
+
+FILTER_SEATS_SQL = "SELECT * FROM stored_seats WHERE is_reserved = false"
+
+RESERVATION_DATES_SQL = """
+SELECT r.reservation_id, r.passenger_id, r.flight_id, f.travel_date
+FROM stored_reservations r JOIN stored_flights f USING (flight_id)
+"""
+
+COUNT_RESERVED_SQL = "SELECT count(*) FILTER (WHERE is_reserved) AS reserved_seats FROM stored_seats"
+
+RESERVATION_PREVIEW_SQL = "SELECT * FROM stored_reservations ORDER BY reservation_id LIMIT 10"
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'stored_flights' AS table_name, count(*) AS row_count FROM stored_flights
+UNION ALL SELECT 'stored_seats', count(*) FROM stored_seats
+UNION ALL SELECT 'stored_reservations', count(*) FROM stored_reservations
+UNION ALL SELECT 'stored_checkins', count(*) FROM stored_checkins
+UNION ALL SELECT 'bookings', count(*) FROM bookings
+"""
+
+FLIGHT_LOAD_FACTOR_SQL = """
+WITH s AS (
+  SELECT flight_id, count(*) AS reserved_seats
+  FROM (SELECT DISTINCT flight_id, lower(seat_class) AS c, seat_number FROM stored_reservations
+        WHERE seat_class IS NOT NULL AND seat_number IS NOT NULL)
+  GROUP BY flight_id)
+SELECT f.flight_id,
+       CAST(f.first_class_seats + f.business_class_seats + f.economy_class_seats AS INTEGER) AS capacity,
+       coalesce(s.reserved_seats, 0) AS reserved_seats,
+       CASE WHEN f.first_class_seats + f.business_class_seats + f.economy_class_seats > 0
+            THEN coalesce(s.reserved_seats, 0) / (f.first_class_seats + f.business_class_seats
+                                                  + f.economy_class_seats) END AS load_factor
+FROM stored_flights f LEFT JOIN s USING (flight_id)
+"""
+
+DOUBLE_BOOKED_SEATS_SQL = """
+SELECT flight_id, lower(seat_class) AS seat_class, seat_number, count(*) AS reservations,
+       list_sort(list(reservation_id)) AS reservation_ids, count(DISTINCT passenger_id) AS passengers
+FROM stored_reservations
+WHERE flight_id IS NOT NULL AND seat_class IS NOT NULL AND seat_number IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+RESERVATION_SEAT_MISMATCH_SQL = """
+WITH held AS (
+  SELECT DISTINCT flight_id, seat_number, lower(seat_class) AS c FROM stored_reservations),
+s AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM held h WHERE h.flight_id = s.flight_id
+                      AND h.seat_number = s.seat_number AND h.c = lower(s.seat_class)) AS held
+  FROM stored_seats s)
+SELECT seat_id, flight_id,
+       CASE WHEN is_reserved IS NULL THEN 'unknown_flag'
+            WHEN is_reserved AND NOT held THEN 'flag_without_reservation'
+            ELSE 'reservation_on_free_seat' END AS kind
+FROM s WHERE is_reserved IS NULL OR is_reserved <> held
+"""
+
+CHECKIN_RATE_PER_FLIGHT_SQL = """
+WITH c AS (SELECT reservation_id, bool_or(coalesce(check_in, false)) AS ok
+           FROM stored_checkins GROUP BY reservation_id),
+r AS (SELECT r.flight_id, c.ok FROM stored_reservations r LEFT JOIN c USING (reservation_id)
+      WHERE r.flight_id IS NOT NULL)
+SELECT flight_id, count(*) AS reservations, count(*) FILTER (WHERE ok) AS checked_in,
+       count(*) FILTER (WHERE ok IS NULL) AS no_record,
+       count(*) FILTER (WHERE ok) / count(*) AS checkin_rate
+FROM r GROUP BY flight_id
+"""
+
+CHECKIN_CONSISTENCY_SQL = """
+SELECT * FROM (
+  SELECT c.reservation_id, c.flight_id, c.check_in, c.check_in_date,
+         CASE WHEN NOT c.check_in AND c.check_in_date IS NOT NULL THEN 'date_without_checkin'
+              WHEN c.check_in AND c.check_in_date IS NULL THEN 'checkin_without_date'
+              WHEN f.flight_id IS NOT NULL AND c.check_in_date IS NOT NULL
+                   AND c.check_in_date IS DISTINCT FROM f.travel_date THEN 'wrong_date' END AS problem
+  FROM stored_checkins c LEFT JOIN stored_flights f USING (flight_id))
+WHERE problem IS NOT NULL
+"""
+
+PASSENGER_ITINERARIES_SQL = """
+WITH per AS (
+  SELECT passenger_id, count(DISTINCT flight_id) AS flights, count(*) AS seats,
+         list_sort(list(lower(seat_class) || ':' || seat_number)) AS seat_labels
+  FROM stored_reservations WHERE passenger_id IS NOT NULL GROUP BY passenger_id),
+b AS (SELECT DISTINCT ON (passenger_id) passenger_id, npass FROM bookings)
+SELECT per.*, b.npass, per.seats = b.npass AS seated_as_booked
+FROM per LEFT JOIN b USING (passenger_id)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'stored_seats' AS table_name, 'seats_flight' AS rule, seat_id AS row_id FROM stored_seats
+  WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT flight_id FROM stored_flights)
+UNION ALL SELECT 'stored_reservations', 'reservations_flight', reservation_id FROM stored_reservations
+  WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT flight_id FROM stored_flights)
+UNION ALL SELECT 'stored_reservations', 'reservations_passenger', reservation_id FROM stored_reservations
+  WHERE passenger_id IS NOT NULL AND passenger_id NOT IN (SELECT passenger_id FROM bookings)
+UNION ALL SELECT 'stored_checkins', 'checkins_flight', reservation_id FROM stored_checkins
+  WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT flight_id FROM stored_flights)
+UNION ALL SELECT 'stored_checkins', 'checkins_passenger', reservation_id FROM stored_checkins
+  WHERE passenger_id IS NOT NULL AND passenger_id NOT IN (SELECT passenger_id FROM bookings)
+UNION ALL SELECT 'stored_checkins', 'checkins_key', reservation_id FROM stored_checkins
+  WHERE reservation_id IN (SELECT reservation_id FROM stored_checkins GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'stored_checkins', 'checkins_not_null', reservation_id FROM stored_checkins
+  WHERE passenger_id IS NULL OR flight_id IS NULL OR check_in IS NULL
+"""

@@ -99,3 +99,45 @@ def run_sql(spark: SparkSession, data_dir: str, text: str = SAMPLE_QUERY,
     """Run a SELECT typed by a user over the stored tables; errors go to the caller."""
     register_views(spark, data_dir)
     return spark.sql(text, args=args)
+
+
+# Reference statements in DuckDB SQL over tables registered under their own
+# names; tests compare each change with its statement.
+
+UPDATE_SEATS_SQL = """
+SELECT s.seat_id, s.flight_id, s.seat_class, s.seat_number,
+       CASE WHEN EXISTS (SELECT 1 FROM stored_reservations r WHERE r.flight_id = s.flight_id
+                         AND r.seat_number = s.seat_number
+                         AND lower(r.seat_class) = lower(s.seat_class)) THEN true
+            ELSE s.is_reserved END AS is_reserved
+FROM stored_seats s
+"""
+
+DELETE_ROWS_SQL = """
+SELECT * FROM stored_checkins
+WHERE NOT coalesce(check_in = false AND check_in_date IS NULL, false)
+"""
+
+INSERT_PASSENGERS_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (passenger_id) passenger_id, firstname, lastname, address, age, source, dest,
+         travel_date, requested_class, booking_sec, npass
+  FROM bookings WHERE received_at < TIMESTAMPTZ '2025-06-01 00:00:00+00'),
+n AS (
+  SELECT DISTINCT ON (passenger_id) passenger_id, firstname, lastname, address, age, source, dest,
+         travel_date, requested_class, booking_sec, npass
+  FROM bookings WHERE received_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00')
+SELECT * FROM p UNION ALL SELECT * FROM n WHERE passenger_id NOT IN (SELECT passenger_id FROM p)
+"""
+
+UPSERT_PASSENGERS_SQL = """
+SELECT passenger_id, firstname, lastname, address, age, source, dest, travel_date,
+       requested_class, booking_sec, npass, max(received_at) AS received_at
+FROM bookings GROUP BY ALL
+"""
+
+EXPORT_PASSENGERS_CSV_SQL = """
+SELECT DISTINCT ON (passenger_id) passenger_id, firstname, lastname, address, age, source, dest,
+       travel_date, requested_class, booking_sec, npass
+FROM bookings
+"""
