@@ -28,6 +28,15 @@ def names(cols: Iterable[str]) -> str:
     return ",".join(sorted(cols))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread a frame with fewer partitions than task slots before a pass that
+    emits many rows per input row; a wide input is left as it is."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def _key(cols: Sequence[str]) -> Column:
     """Grouping key of a column set: its values as text (injective per column)."""
     return F.array(*[F.col(c).cast("string") for c in cols])
@@ -67,7 +76,8 @@ def group_stats(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[
         h1 = F.array(*[F.xxhash64(c) for c in key_cols], F.lit(0).cast("long"))
         h2 = F.array(*[F.hash(c) for c in key_cols], F.lit(0))
         picked = [F.col(f"_e._i{j}") for j in range(width)]
-        keyed = (df.select(h1.alias("_h1"), h2.alias("_h2"), F.explode(catalog).alias("_e"), *columns)
+        keyed = (_spread(df).select(h1.alias("_h1"), h2.alias("_h2"), F.explode(catalog).alias("_e"),
+                                    *columns)
                  .select(F.col("_e._sid").alias("_sid"),
                          F.struct(F.xxhash64(*[F.element_at("_h1", i) for i in picked]).alias("a"),
                                   F.hash(*[F.element_at("_h2", i) for i in picked]).alias("b")).alias("_k"),
@@ -77,6 +87,33 @@ def group_stats(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[
         *[_constant(c).alias(f"_c{i}") for i, c in enumerate(columns)])
 
 
+def fingerprint_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> dict[int, tuple[int, int]]:
+    """For each set: (distinct 64-bit fingerprints, largest fingerprint count).
+
+    Cheap screening for many sets at once: each column is hashed once per
+    row (with its null flag, so positions stay apart), and each emitted
+    (set index, fingerprint) row combines the hashes of the set's columns,
+    picked through a literal catalog of positions.  A repeat found here may,
+    with probability about rows^2 / 2^65, be two different combinations, so
+    callers use it only to rule sets out on small samples.
+    """
+    cols = sorted({c for st in sets for c in st})
+    pos = {c: i + 1 for i, c in enumerate(cols)}
+    width = max(len(st) for st in sets)
+    blank = len(cols) + 1
+    catalog = F.array(*[F.struct(F.lit(i).alias("_sid"), *[
+        F.lit(pos[st[j]] if j < len(st) else blank).alias(f"_i{j}") for j in range(width)])
+        for i, st in enumerate(sets)])
+    hashes = F.array(*[F.xxhash64(F.col(c), F.col(c).isNull()) for c in cols], F.lit(0).cast("long"))
+    prints = (_spread(df).select(hashes.alias("_h"), F.explode(catalog).alias("_e"))
+              .select(F.col("_e._sid").alias("_sid"),
+                      F.xxhash64(*[F.element_at("_h", F.col(f"_e._i{j}")) for j in range(width)])
+                      .alias("_fp")))
+    counts = (prints.groupBy("_sid", "_fp").count()
+              .groupBy("_sid").agg(F.count(F.lit(1)).alias("g"), F.max("count").alias("m")))
+    return {r["_sid"]: (r["g"], r["m"]) for r in counts.collect()}
+
+
 def set_group_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> dict[int, tuple[int, int]]:
     """For each set: (distinct value combinations, largest combination count)."""
     stats = group_stats(df, sets, [])
@@ -198,7 +235,7 @@ def _by_pivot(sets: Sequence[Sequence[str]], prof: dict[str, tuple[int, int]]) -
 
 
 def unique_sets(df: DataFrame, sets: Sequence[Sequence[str]], prof: dict[str, tuple[int, int]],
-                sample_rows: int = 200_000) -> list[bool]:
+                sample_rows: int = 2_000) -> list[bool]:
     """Whether each column set identifies every row.
 
     On a large table a sample of rows first rules out every set that
@@ -209,11 +246,11 @@ def unique_sets(df: DataFrame, sets: Sequence[Sequence[str]], prof: dict[str, tu
     n = df.count()
     result = [False] * len(sets)
     todo = list(range(len(sets)))
-    if n <= sample_rows:
+    if n <= 2 * sample_rows:
         counts = set_group_counts(df, sets)
         return [counts.get(i, (0, 1))[1] <= 1 for i in range(len(sets))]
     sample = df.sample(False, min(1.0, sample_rows / n), seed=17)
-    counts = set_group_counts(sample, [sets[i] for i in todo])
+    counts = fingerprint_counts(sample, [sets[i] for i in todo])
     todo = [i for j, i in enumerate(todo) if counts.get(j, (0, 1))[1] <= 1]
     for pivot, members in _by_pivot([sets[i] for i in todo], prof).items():
         chosen = [todo[j] for j in members]

@@ -28,13 +28,22 @@ def profile(df: DataFrame) -> DataFrame:
         F.lit(len(cols)).cast("int").alias("column_count"))
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column.
+def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct non-null values per column.
 
-    ``rsd`` is the relative standard deviation of each estimate.
+    With ``lg_config_k`` = 14 the relative standard error is about 0.8%;
+    small cardinalities are counted exactly by the sketch's list mode.  The
+    sketches merge map-side, so one scan and one tiny shuffle suffice.
+    Types the sketch does not take directly are hashed through their text.
     """
     columns = list(columns or df.columns)
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_d{i}")
+    kinds = dict(df.dtypes)
+
+    def value(c):
+        col = F.col(f"`{c}`")
+        return col if kinds[c] in ("string", "bigint", "int", "binary") else col.cast("string")
+
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(value(c), lg_config_k)).alias(f"_d{i}")
                    for i, c in enumerate(columns)])
     return est.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("bigint").alias("approx_distinct"))
