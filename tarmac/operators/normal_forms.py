@@ -88,19 +88,24 @@ def _holding_nonkey_fds(df: DataFrame, fds: Sequence[FD]) -> tuple[list[tuple[FD
 
 def check_3nf(df: DataFrame, keys: Sequence[Sequence[str]], fds: Sequence[FD]) -> DataFrame:
     """Per left side X: non-prime columns A (not in X) with X -> A declared and
-    holding, while X is not a superkey of the rows."""
+    holding on the rows, while X is not a superkey of the rows.
+
+    Each declared right-side column is tested on its own, so one column
+    that breaks the dependency does not hide the others.
+    """
     spark = df.sparkSession
     prime = {c for k in keys for c in k}
-    holding, n = _holding_nonkey_fds(df, fds)
+    singles = [(tuple(lhs), (a,)) for lhs, rhs in fds for a in rhs
+               if a not in prime and a not in lhs]
+    schema = "lhs string, rhs_columns string"
+    if not singles:
+        return spark.createDataFrame([], schema)
+    n = df.count()
     found: dict[str, set[str]] = {}
-    for (lhs, rhs), groups in holding:
-        if groups >= n:
-            continue
-        bad = {a for a in rhs if a not in prime and a not in lhs}
-        if bad:
-            found.setdefault(names(lhs), set()).update(bad)
-    rows = [(lhs, names(cols)) for lhs, cols in found.items()]
-    return spark.createDataFrame(rows, "lhs string, rhs_columns string")
+    for r in validate_fds(df, singles).collect():
+        if r["holds"] and r["groups"] < n:
+            found.setdefault(r["lhs"], set()).add(r["rhs"])
+    return spark.createDataFrame([(lhs, names(cols)) for lhs, cols in found.items()], schema)
 
 
 def check_bcnf(df: DataFrame, fds: Sequence[FD]) -> DataFrame:

@@ -98,3 +98,11 @@ def test_fd_error_is_share_of_rows_to_delete(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c")], "k int, v string")
     got = dep.fd_error(df, [(("k",), ("v",))]).first()
     assert abs(got["est_error"] - 0.25) < 1e-9
+
+
+def test_3nf_tests_each_declared_column(spark):
+    # code -> name holds but code -> flag does not; the violation on name still shows.
+    df = spark.createDataFrame([(1, "a", "A", True), (2, "a", "A", False), (3, "b", "B", True)],
+                               "id int, code string, name string, flag boolean")
+    got = {(r["lhs"], r["rhs_columns"]) for r in nf.check_3nf(df, [["id"]], [(("code",), ("name", "flag"))]).collect()}
+    assert got == {("code", "name")}
