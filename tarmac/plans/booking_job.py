@@ -12,7 +12,7 @@ from tarmac.functions.seats import CabinLayout, read_layout
 from tarmac.operators import allocation as alloc
 from tarmac.sources.code_list import airports_from_lines
 from tarmac.sources.store import TableStore
-from tarmac.tables import BOOKING_FIELDS, read_table, unique_bookings
+from tarmac.tables import ALLOCATION_FIELDS, BOOKING_FIELDS, read_table, unique_bookings
 
 
 class BookingInputs:
@@ -33,7 +33,7 @@ class BookingInputs:
 
     @cached_property
     def unique(self) -> DataFrame:
-        return unique_bookings(self.bookings)
+        return unique_bookings(self.bookings.select(*ALLOCATION_FIELDS))
 
     @cached_property
     def layout(self) -> CabinLayout:
@@ -69,7 +69,7 @@ def _store(spark: SparkSession, data_dir: str, job: str, store: TableStore | Non
 
 def passengers_of(bookings: DataFrame) -> DataFrame:
     """The passengers table: one row per booking id with the ten booking fields as given."""
-    return unique_bookings(bookings).select("passenger_id", *BOOKING_FIELDS)
+    return unique_bookings(bookings.select("passenger_id", *BOOKING_FIELDS))
 
 
 def load_passengers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -109,7 +109,7 @@ def oversold_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings whose class or party size the allocation cannot use."""
-    b = unique_bookings(read_table(spark, data_dir, "bookings"))
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), "requested_class", "npass")
     bad_class = class_key().isNull()
     bad_npass = F.col("npass").isNull() | (F.col("npass") < 1)
     reason = (F.when(bad_class & bad_npass, F.lit("both"))
@@ -120,14 +120,14 @@ def invalid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How requested class is spelled and which class each spelling counts as."""
-    b = unique_bookings(read_table(spark, data_dir, "bookings"))
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), "requested_class")
     return b.groupBy("requested_class").agg(F.count(F.lit(1)).alias("bookings")).select(
         "requested_class", class_key().alias("normalized"), "bookings")
 
 
 def party_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of party sizes by class (unknown classes as 'invalid')."""
-    b = unique_bookings(read_table(spark, data_dir, "bookings"))
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), "requested_class", "npass")
     return b.groupBy(class_or_invalid().alias("class"), "npass").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum(F.coalesce(F.col("npass"), F.lit(0))).cast("bigint").alias("seats"))
@@ -135,7 +135,7 @@ def party_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and seats asked per hour of booking time and class."""
-    b = unique_bookings(read_table(spark, data_dir, "bookings"))
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), "booking_sec", "requested_class", "npass")
     return b.groupBy(F.floor(F.col("booking_sec") / 3600).cast("int").alias("hour"),
                      class_or_invalid().alias("class")).agg(
         F.count(F.lit(1)).alias("bookings"),
@@ -144,7 +144,7 @@ def booking_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking records that arrived after their travel day had ended (UTC)."""
-    return late_rows(unique_bookings(read_table(spark, data_dir, "bookings")))
+    return late_rows(unique_bookings(read_table(spark, data_dir, "bookings"), "travel_date", "received_at"))
 
 
 def late_rows(bookings: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     fields; a huge copy group stays one row on the group side and adaptive
     execution splits it on the booking side.
     """
-    b = unique_bookings(read_table(spark, data_dir, "bookings")).select("passenger_id", *BOOKING_FIELDS)
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), *BOOKING_FIELDS)
     groups = (b.groupBy(*BOOKING_FIELDS)
               .agg(F.min("passenger_id").alias("group_id"), F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") >= 2))
@@ -191,7 +191,7 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str,
 def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport codes used by bookings that the airports table does not know."""
     airports = airports_from_lines(read_table(spark, data_dir, "airport_codes"))
-    b = unique_bookings(read_table(spark, data_dir, "bookings"))
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), "source", "dest")
     used = b.select(F.explode(F.array(
         F.struct(F.lit("source").alias("role"), F.col("source").alias("code")),
         F.struct(F.lit("dest").alias("role"), F.col("dest").alias("code")))).alias("u")

@@ -20,7 +20,8 @@ def demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 14)
     Columns: source, dest, travel_date, seats_known, forecast_seats,
     actual_seats, abs_error.
     """
-    b = unique_bookings(read_table(spark, data_dir, "bookings")).where(
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), "source", "dest", "travel_date",
+                        "requested_class", "npass", "received_at").where(
         flight_key_present() & is_valid_booking())
     lead = F.datediff(F.col("travel_date"), F.to_date("received_at"))
     per_day = b.groupBy("source", "dest", "travel_date").agg(
@@ -45,7 +46,8 @@ def checkin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     chk = read_table(spark, data_dir, "stored_checkins").groupBy("reservation_id").agg(
         F.bool_or("check_in").alias("check_in"))
     res = read_table(spark, data_dir, "stored_reservations")
-    book = unique_bookings(read_table(spark, data_dir, "bookings")).select(
+    book = unique_bookings(read_table(spark, data_dir, "bookings"), "age", "npass", "booking_sec",
+                           "travel_date", "received_at", "requested_class").select(
         "passenger_id", "age", "npass", "booking_sec", "travel_date", "received_at",
         class_or_invalid().alias("requested"))
     joined = (res.join(chk, "reservation_id")

@@ -75,7 +75,8 @@ def denormalize(seats: DataFrame, flights: DataFrame, reservations: DataFrame,
     r = reservations.select(
         F.col("flight_id").alias("_rf"), F.col("seat_number").alias("_rn"),
         F.lower("seat_class").alias("_rc"), "reservation_id", "passenger_id")
-    b = unique_bookings(bookings).select(
+    b = unique_bookings(bookings, "firstname", "lastname", "address", "age", "booking_sec",
+                        "npass", "requested_class").select(
         F.col("passenger_id").alias("_bp"), "firstname", "lastname", "address", "age",
         "booking_sec", "npass", "requested_class")
     s = seats.withColumn("_sc", F.lower("seat_class"))

@@ -25,7 +25,7 @@ def approx_distinct_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_booking_time_quantiles(spark: SparkSession, data_dir: str,
                                   quantiles=BOOKING_TIME_QUANTILES) -> DataFrame:
     """Estimated booking-time quantiles per requested class."""
-    b = unique_bookings(read_table(spark, data_dir, "bookings")).select(
+    b = unique_bookings(read_table(spark, data_dir, "bookings"), "requested_class", "booking_sec").select(
         class_or_invalid().alias("class"), "booking_sec")
     out = approx_quantiles(b, "class", "booking_sec", quantiles)
     return out.select("class", "q", F.col("booking_sec").cast("int").alias("booking_sec"))

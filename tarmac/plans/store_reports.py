@@ -152,7 +152,7 @@ def passenger_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("seats"),
         F.sort_array(F.collect_list(
             F.concat(F.lower("seat_class"), F.lit(":"), F.col("seat_number")))).alias("seat_labels"))
-    b = unique_bookings(_t(spark, data_dir, "bookings")).select("passenger_id", "npass")
+    b = unique_bookings(_t(spark, data_dir, "bookings"), "npass")
     return (per.join(b, "passenger_id", "left")
             .withColumn("seated_as_booked", F.col("seats") == F.col("npass")))
 

@@ -11,6 +11,10 @@ BOOKING_FIELDS = [
     "travel_date", "requested_class", "booking_sec", "npass",
 ]
 
+# Booking columns the allocation reads.
+ALLOCATION_FIELDS = ["passenger_id", "source", "dest", "travel_date", "requested_class",
+                     "booking_sec", "npass"]
+
 PASSENGERS_SCHEMA = T.StructType([
     T.StructField("passenger_id", T.LongType()),
     T.StructField("firstname", T.StringType()),
@@ -72,11 +76,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def unique_bookings(bookings: DataFrame) -> DataFrame:
-    """One row per passenger_id.
+def unique_bookings(bookings: DataFrame, *columns: str) -> DataFrame:
+    """One row per passenger_id, with ``columns`` (all columns when none are named).
 
-    Rows that share a passenger_id are re-sent copies of one record, so any
-    of them represents the booking.  The aggregate combines map-side before
-    its shuffle, so a re-sent burst costs no more than one row per task.
+    Rows that share a passenger_id are re-sent exact copies of one record,
+    so removing repeated rows leaves one row per booking.  The rows are
+    hashed on passenger_id and de-duplicated by a hash aggregate on the row
+    (no sort), which leaves the result partitioned by passenger_id for the
+    joins on it that follow.  Name the columns a job needs so that only
+    those are shuffled.
     """
-    return bookings.dropDuplicates(["passenger_id"])
+    if columns:
+        keep = ["passenger_id"] + [c for c in columns if c != "passenger_id"]
+        bookings = bookings.select(*keep)
+    return bookings.repartition("passenger_id").distinct()
