@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tarmac.operators import dependencies as dep
 from tarmac.operators import normal_forms as nf
+from tarmac.operators.joins import left_join_nullable
 from tarmac.operators.profiling import profile
 from tarmac.plans.booking_job import _store
 from tarmac.sources.store import TableStore, csv_reader
@@ -80,10 +81,10 @@ def denormalize(seats: DataFrame, flights: DataFrame, reservations: DataFrame,
         F.col("passenger_id").alias("_bp"), "firstname", "lastname", "address", "age",
         "booking_sec", "npass", "requested_class")
     s = seats.withColumn("_sc", F.lower("seat_class"))
-    wide = (s.join(f, "flight_id")
+    held = (s.join(f, "flight_id")
             .join(r, (F.col("flight_id") == F.col("_rf")) & (F.col("seat_number") == F.col("_rn"))
-                  & (F.col("_sc") == F.col("_rc")), "left")
-            .join(b, F.col("passenger_id") == F.col("_bp"), "left"))
+                  & (F.col("_sc") == F.col("_rc")), "left"))
+    wide = left_join_nullable(held, b, F.col("passenger_id") == F.col("_bp"), "passenger_id")
     return wide.select(*WIDE_SCHEMA.fieldNames())
 
 
@@ -267,10 +268,11 @@ def load_normalized_tables(spark: SparkSession, data_dir: str, store: TableStore
 def rejoin(tables: dict[str, DataFrame]) -> DataFrame:
     """Left-join the four normalized tables back into wide rows."""
     s, f = tables["seats_norm"], tables["flights_norm"]
-    r, p = tables["reservations_norm"], tables["passengers_norm"]
-    joined = (s.join(f, "flight_id", "left")
-              .join(r, "reservation_id", "left")
-              .join(p, "passenger_id", "left"))
+    r = tables["reservations_norm"].withColumnRenamed("reservation_id", "_rr")
+    p = tables["passengers_norm"].withColumnRenamed("passenger_id", "_pp")
+    joined = left_join_nullable(s.join(f, "flight_id", "left"), r,
+                                F.col("reservation_id") == F.col("_rr"), "reservation_id")
+    joined = left_join_nullable(joined, p, F.col("passenger_id") == F.col("_pp"), "passenger_id")
     return joined.select(*WIDE_SCHEMA.fieldNames())
 
 
