@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.booking import class_key, class_or_invalid, is_valid_booking, valid_npass
 from tarmac.operators import allocation as alloc
+from tarmac.operators.cleaning import drop_incomplete_rows as drop_incomplete
 from tarmac.plans.booking_job import BookingInputs, mark_reserved_seats
 from tarmac.sources.code_list import airports_from_lines
 from tarmac.tables import BOOKING_FIELDS, read_table, unique_bookings
@@ -185,7 +186,7 @@ def distinct_projection(spark: SparkSession, data_dir: str,
 def drop_incomplete_rows(spark: SparkSession, data_dir: str,
                          columns: tuple[str, ...] = ("source", "dest", "travel_date", "requested_class", "npass")) -> DataFrame:
     """Bookings rows that have every field the allocation needs."""
-    return read_table(spark, data_dir, "bookings").dropna(how="any", subset=list(columns))
+    return drop_incomplete(read_table(spark, data_dir, "bookings"), columns)
 
 
 def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:

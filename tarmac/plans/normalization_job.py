@@ -13,7 +13,8 @@ from tarmac.operators import normal_forms as nf
 from tarmac.operators.joins import left_join_nullable
 from tarmac.operators.profiling import profile
 from tarmac.plans.booking_job import _store
-from tarmac.sources.store import TableStore, csv_reader
+from tarmac.sources.catalog import create_database, load_csv_table
+from tarmac.sources.store import TableStore
 from tarmac.tables import read_table, unique_bookings
 
 WIDE_SCHEMA = T.StructType([
@@ -252,16 +253,12 @@ def load_normalized_tables(spark: SparkSession, data_dir: str, store: TableStore
     st = _store(spark, data_dir, "normalization", store)
     write_norm_tables(spark, data_dir, st)
     db = _database(st)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{st.root}/database'")
+    create_database(spark, db, f"{st.root}/database")
     loaded = {}
-    for name, schema in ((n, norm_schema(n)) for n in NORM_TABLES):
-        rows = csv_reader(spark, schema).csv(st.current_path(name))
-        st.write(f"{name}_loaded", rows)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.sql(f"CREATE TABLE {db}.{name} ({columns}) USING parquet "
-                  f"LOCATION '{st.current_path(name + '_loaded')}'")
-        loaded[name] = spark.table(f"{db}.{name}")
+    for name in NORM_TABLES:
+        target = st.table_dir(f"{name}_loaded")
+        loaded[name] = load_csv_table(spark, st.current_path(name), f"{db}.{name}",
+                                      norm_schema(name), target)
     return _counts(loaded)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.cleaning import preview
 from tarmac.tables import read_table, unique_bookings
 
 STORED_TABLES = ("stored_flights", "stored_seats", "stored_reservations", "stored_checkins", "bookings")
@@ -62,7 +63,7 @@ def count_reserved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservation_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` stored reservations with the smallest ids (a per-task top-n, then a merge)."""
-    return _t(spark, data_dir, "stored_reservations").orderBy("reservation_id").limit(n)
+    return preview(_t(spark, data_dir, "stored_reservations"), n, ["reservation_id"])
 
 
 def table_row_counts(spark: SparkSession, data_dir: str,

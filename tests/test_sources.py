@@ -108,3 +108,16 @@ def test_store_ignores_uncommitted_versions(spark):
     assert st.current_path("t") is None
     st.write("t", spark.range(2).select(F.col("id")))
     assert st.current_path("t").endswith("v00002")
+
+
+def test_catalog_load_and_scan(spark):
+    from tarmac.sources.catalog import create_database, load_csv_table, scan_table
+    from tarmac.sources.csv_io import read_csv, write_csv
+    root = tempfile.mkdtemp(prefix="cat-")
+    df = spark.createDataFrame([(1, "a,b"), (2, None)], "id bigint, note string")
+    write_csv(df, f"{root}/csv")
+    assert sorted(map(tuple, read_csv(spark, f"{root}/csv", df.schema).collect()), key=str) == \
+        sorted(map(tuple, df.collect()), key=str)
+    create_database(spark, "tarmac_test_db", f"{root}/db")
+    load_csv_table(spark, f"{root}/csv", "tarmac_test_db.notes", df.schema, f"{root}/notes")
+    assert [r[0] for r in scan_table(spark, "tarmac_test_db.notes", ["id"]).orderBy("id").collect()] == [1, 2]
