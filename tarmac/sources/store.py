@@ -21,7 +21,7 @@ from tarmac.session import default_store_root
 
 # Bumped whenever the files a job writes change shape, so that a store left
 # by an older release is never reused.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def _fs(spark: SparkSession, path: str):
