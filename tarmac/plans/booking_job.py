@@ -212,7 +212,7 @@ def reservation_run(spark: SparkSession, data_dir: str, store: TableStore | None
     return out
 
 
-# Reference statements in DuckDB SQL over tables registered under their own
+# DuckDB statements that state what each query returns, over tables registered under their own
 # names; tests compare each stage with its statement.
 
 DERIVE_FLIGHTS_SQL = """

@@ -201,7 +201,7 @@ def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(airports, counts["code"] == airports["iata_code"], "left_anti")
 
 
-# Reference statements in DuckDB SQL over tables registered under their own
+# DuckDB statements that state what each query returns, over tables registered under their own
 # names; tests compare each report with its statement.
 
 _UNIQUE_BOOKINGS = "(SELECT DISTINCT ON (passenger_id) * FROM bookings)"

@@ -311,7 +311,7 @@ def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | No
     return load_normalized_tables(spark, data_dir, st)
 
 
-# Reference statements in DuckDB SQL over tables registered under their own
+# DuckDB statements that state what each query returns, over tables registered under their own
 # names; tests compare each query with its statement.
 
 EXPORT_WIDE_TABLE_SQL = """

@@ -193,7 +193,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Reference statements in DuckDB SQL over tables registered under their own
+# DuckDB statements that state what each query returns, over tables registered under their own
 # names; tests compare each report with its statement.
 
 SEAT_AVAILABILITY_SQL = """

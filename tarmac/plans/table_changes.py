@@ -101,7 +101,7 @@ def run_sql(spark: SparkSession, data_dir: str, text: str = SAMPLE_QUERY,
     return spark.sql(text, args=args)
 
 
-# Reference statements in DuckDB SQL over tables registered under their own
+# DuckDB statements that state what each query returns, over tables registered under their own
 # names; tests compare each change with its statement.
 
 UPDATE_SEATS_SQL = """

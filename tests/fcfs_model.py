@@ -1,5 +1,5 @@
 """A plain sequential model of first come, first served allocation, used as
-the brute-force reference in tests."""
+a brute-force check in tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each report equals its reference DuckDB statement on the sf0.01 tables."""
+"""Each report equals its DuckDB statement on the sf0.01 tables."""
 
 import pytest
 
