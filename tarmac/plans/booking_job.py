@@ -268,3 +268,68 @@ SELECT reservation_id, passenger_id, flight_id, h % 2 = 0 AS check_in,
             - to_hours(CAST(1 + (h // 2) % 4 AS BIGINT)) END AS check_in_ts
 FROM r
 """
+
+# The sequential model of the allocation: a recursive statement that serves
+# one booking per flight per step, carrying the free seats of each class.
+# It also returns the booking fields the summaries need.
+ALLOCATION_SQL = f"""
+WITH RECURSIVE
+f AS ({DERIVE_FLIGHTS_SQL}),
+m AS (
+  SELECT b.passenger_id, f.flight_id, b.source, b.dest, b.travel_date, b.booking_sec, b.npass,
+         b.requested_class, lower(b.requested_class) AS cls,
+         coalesce(lower(b.requested_class) IN ('economy', 'business', 'first') AND b.npass >= 1, false) AS valid
+  FROM (SELECT DISTINCT ON (passenger_id) * FROM bookings) b
+  JOIN f ON b.source = f.origin AND b.dest = f.destination AND b.travel_date = f.travel_date),
+q AS (
+  SELECT flight_id, passenger_id, cls, npass AS n,
+         row_number() OVER (PARTITION BY flight_id ORDER BY booking_sec ASC NULLS FIRST, passenger_id) AS rn
+  FROM m WHERE valid),
+s(flight_id, rn, fr, br, er, passenger_id, gf, gb, ge, tgt) AS (
+  SELECT DISTINCT flight_id, 0, 50, 100, 150, NULL::BIGINT, 0, 0, 0, NULL::VARCHAR FROM q
+  UNION ALL
+  SELECT flight_id, rn, fr - gf, br - gb, er - ge, passenger_id, gf, gb, ge, tgt FROM (
+    SELECT x.*,
+      CASE WHEN tgt IS NULL THEN least(n - least(n, er) - least(n - least(n, er), br), fr)
+           WHEN tgt = 'first' THEN n ELSE 0 END AS gf,
+      CASE WHEN tgt IS NULL THEN least(n - least(n, er), br) WHEN tgt = 'business' THEN n ELSE 0 END AS gb,
+      CASE WHEN tgt IS NULL THEN least(n, er) WHEN tgt = 'economy' THEN n ELSE 0 END AS ge
+    FROM (
+      SELECT s.flight_id, q.rn, s.fr, s.br, s.er, q.passenger_id, q.n,
+        CASE
+          WHEN q.cls = 'first' AND s.fr >= q.n THEN 'first'
+          WHEN q.cls = 'business' AND s.br >= q.n THEN 'business'
+          WHEN q.cls = 'economy' AND s.er >= q.n THEN 'economy'
+          WHEN q.cls = 'economy' AND s.fr >= q.n THEN 'first'
+          WHEN q.cls = 'economy' AND s.br >= q.n THEN 'business'
+          WHEN q.cls = 'business' AND s.fr >= q.n THEN 'first'
+          WHEN q.cls = 'business' AND s.er >= q.n THEN 'economy'
+          WHEN q.cls = 'first' AND s.br >= q.n THEN 'business'
+          WHEN q.cls = 'first' AND s.er >= q.n THEN 'economy'
+        END AS tgt
+      FROM s JOIN q ON q.flight_id = s.flight_id AND q.rn = s.rn + 1) x) y),
+a AS (
+  SELECT m.*, s.gf, s.gb, s.ge, s.tgt FROM m LEFT JOIN s ON s.passenger_id = m.passenger_id AND s.rn > 0)
+SELECT passenger_id, flight_id,
+  CASE WHEN NOT valid THEN 'invalid'
+       WHEN tgt = cls THEN 'requested'
+       WHEN tgt IS NOT NULL AND (CASE tgt WHEN 'first' THEN 3 WHEN 'business' THEN 2 ELSE 1 END)
+            > (CASE cls WHEN 'first' THEN 3 WHEN 'business' THEN 2 ELSE 1 END) THEN 'upgraded'
+       WHEN tgt IS NOT NULL THEN 'downgraded'
+       WHEN gf + gb + ge = npass THEN 'split'
+       WHEN gf + gb + ge > 0 THEN 'partial'
+       ELSE 'cancelled' END AS outcome,
+  CAST(coalesce(gf, 0) AS INTEGER) AS first_seats, CAST(coalesce(gb, 0) AS INTEGER) AS business_seats,
+  CAST(coalesce(ge, 0) AS INTEGER) AS economy_seats,
+  source, dest, travel_date, requested_class, npass, valid
+FROM a
+"""
+
+_COLS = "passenger_id, flight_id, outcome, first_seats, business_seats, economy_seats"
+
+ALLOCATE_SEATS_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL})"
+ALLOCATE_REQUESTED_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome = 'requested'"
+ALLOCATE_UPGRADED_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome = 'upgraded'"
+ALLOCATE_DOWNGRADED_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome = 'downgraded'"
+ALLOCATE_SPLIT_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome IN ('split', 'partial')"
+ALLOCATE_CANCELLED_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome = 'cancelled'"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.booking import class_key, class_or_invalid, is_valid_booking, valid_npass
 from tarmac.operators import allocation as alloc
 from tarmac.operators.cleaning import drop_incomplete_rows as drop_incomplete
-from tarmac.plans.booking_job import BookingInputs, mark_reserved_seats
+from tarmac.plans.booking_job import ALLOCATION_SQL, BookingInputs, mark_reserved_seats
 from tarmac.sources.code_list import airports_from_lines
 from tarmac.tables import BOOKING_FIELDS, read_table, unique_bookings
 
@@ -293,3 +293,42 @@ d AS (
 SELECT f.flight_id, f.origin, f.destination, f.travel_date, d.demand, d.demand - 300 AS excess
 FROM f JOIN d USING (flight_id) WHERE d.demand > 300
 """
+
+_VALID_N = "CASE WHEN valid THEN npass ELSE 0 END"
+_GRANTED_SQL = "first_seats + business_seats + economy_seats"
+
+OUTCOME_COUNTS_PER_FLIGHT_SQL = f"""
+SELECT flight_id, outcome, count(*) AS bookings, CAST(sum({_VALID_N}) AS BIGINT) AS seats_asked,
+       CAST(sum({_GRANTED_SQL}) AS BIGINT) AS seats_granted
+FROM ({ALLOCATION_SQL}) GROUP BY flight_id, outcome
+"""
+
+ROUTE_DEMAND_VS_CAPACITY_SQL = f"""
+SELECT source AS origin, dest AS destination, count(DISTINCT flight_id) AS flights,
+       count(*) AS bookings, CAST(sum({_VALID_N}) AS BIGINT) AS seats_asked,
+       CAST(sum({_GRANTED_SQL}) AS BIGINT) AS seats_granted,
+       CAST(sum({_VALID_N}) - sum({_GRANTED_SQL}) AS BIGINT) AS seats_unserved,
+       count(*) FILTER (WHERE outcome = 'cancelled') AS cancelled
+FROM ({ALLOCATION_SQL}) GROUP BY source, dest
+"""
+
+CLASS_TRANSITION_MATRIX_SQL = f"""
+WITH a AS (SELECT * FROM ({ALLOCATION_SQL}) WHERE valid),
+g AS (
+  SELECT lower(requested_class) AS requested, 'first' AS granted, first_seats AS seats FROM a
+  UNION ALL SELECT lower(requested_class), 'business', business_seats FROM a
+  UNION ALL SELECT lower(requested_class), 'economy', economy_seats FROM a)
+SELECT requested, granted, CAST(sum(seats) AS BIGINT) AS seats, count(*) AS bookings
+FROM g WHERE seats > 0 GROUP BY ALL
+"""
+
+DAILY_ALLOCATION_SUMMARY_SQL = f"""
+WITH per AS (
+  SELECT flight_id, travel_date, count(*) AS bookings, sum({_VALID_N}) AS asked,
+         sum({_GRANTED_SQL}) AS granted, count(*) FILTER (WHERE outcome = 'cancelled') AS cancelled
+  FROM ({ALLOCATION_SQL}) GROUP BY flight_id, travel_date)
+SELECT travel_date, count(*) AS flights, CAST(sum(bookings) AS BIGINT) AS bookings,
+       CAST(sum(asked) AS BIGINT) AS seats_asked, CAST(sum(granted) AS BIGINT) AS seats_granted,
+       count(*) FILTER (WHERE granted >= 300) AS sold_out, CAST(sum(cancelled) AS BIGINT) AS cancelled
+FROM per GROUP BY travel_date
+"""

@@ -10,6 +10,16 @@ from tarmac.plans import table_changes as tc
 from tests.compare import assert_same, duck
 
 CASES = [
+    (bj.allocate_seats, bj.ALLOCATE_SEATS_SQL),
+    (bj.allocate_requested, bj.ALLOCATE_REQUESTED_SQL),
+    (bj.allocate_upgraded, bj.ALLOCATE_UPGRADED_SQL),
+    (bj.allocate_downgraded, bj.ALLOCATE_DOWNGRADED_SQL),
+    (bj.allocate_split, bj.ALLOCATE_SPLIT_SQL),
+    (bj.allocate_cancelled, bj.ALLOCATE_CANCELLED_SQL),
+    (br.outcome_counts_per_flight, br.OUTCOME_COUNTS_PER_FLIGHT_SQL),
+    (br.route_demand_vs_capacity, br.ROUTE_DEMAND_VS_CAPACITY_SQL),
+    (br.class_transition_matrix, br.CLASS_TRANSITION_MATRIX_SQL),
+    (br.daily_allocation_summary, br.DAILY_ALLOCATION_SUMMARY_SQL),
     (br.class_spelling_report, br.CLASS_SPELLING_REPORT_SQL),
     (br.party_size_distribution, br.PARTY_SIZE_DISTRIBUTION_SQL),
     (br.booking_volume_by_hour, br.BOOKING_VOLUME_BY_HOUR_SQL),
@@ -65,7 +75,7 @@ def test_matches_sql(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:12], ids=[q.__name__ for q, _ in CASES[:12]])
+@pytest.mark.parametrize("query,sql", CASES[:22], ids=[q.__name__ for q, _ in CASES[:22]])
 def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same(query(spark, odd), duck(odd), sql)
