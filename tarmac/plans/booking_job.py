@@ -333,3 +333,52 @@ ALLOCATE_UPGRADED_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome =
 ALLOCATE_DOWNGRADED_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome = 'downgraded'"
 ALLOCATE_SPLIT_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome IN ('split', 'partial')"
 ALLOCATE_CANCELLED_SQL = f"SELECT {_COLS} FROM ({ALLOCATION_SQL}) WHERE outcome = 'cancelled'"
+
+# Seat position p (1..300) runs first (rows of ABCDE), business (ABCDE),
+# economy (ABCDEF); a label is the row number then the letter.
+BUILD_SEAT_INVENTORY_SQL = f"""
+WITH f AS ({DERIVE_FLIGHTS_SQL}),
+p AS (
+  SELECT p, CASE WHEN p <= 50 THEN 'first' WHEN p <= 150 THEN 'business' ELSE 'economy' END AS c,
+         CASE WHEN p <= 50 THEN p WHEN p <= 150 THEN p - 50 ELSE p - 150 END AS k
+  FROM range(1, 301) t(p))
+SELECT CAST((f.flight_id - 1) * 300 + p.p AS BIGINT) AS seat_id, f.flight_id, p.c AS seat_class,
+       CAST((k - 1) // (CASE WHEN c = 'economy' THEN 6 ELSE 5 END) + 1 AS VARCHAR)
+         || substr(CASE WHEN c = 'economy' THEN 'ABCDEF' ELSE 'ABCDE' END,
+                   CAST((k - 1) % (CASE WHEN c = 'economy' THEN 6 ELSE 5 END) + 1 AS INTEGER), 1)
+         AS seat_number,
+       false AS is_reserved
+FROM f, p
+"""
+
+BUILD_RESERVATIONS_SQL = f"""
+WITH a AS (SELECT * FROM ({ALLOCATION_SQL})),
+b AS (SELECT DISTINCT ON (passenger_id) passenger_id, booking_sec FROM bookings),
+g AS (
+  SELECT a.passenger_id, a.flight_id, a.travel_date, b.booking_sec, c.seat_class, c.class_pos, c.granted
+  FROM a JOIN b USING (passenger_id),
+  LATERAL (VALUES ('economy', 0, a.economy_seats), ('business', 1, a.business_seats),
+                  ('first', 2, a.first_seats)) c(seat_class, class_pos, granted)
+  WHERE c.granted > 0),
+o AS (
+  SELECT *, coalesce(sum(granted) OVER (PARTITION BY flight_id, seat_class
+            ORDER BY booking_sec ASC NULLS FIRST, passenger_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM g),
+s AS (
+  SELECT o.*, before + i AS k FROM o, range(1, 301) t(i) WHERE i <= granted)
+SELECT CAST(row_number() OVER (ORDER BY travel_date, booking_sec ASC NULLS FIRST, passenger_id,
+                               class_pos, k) AS BIGINT) AS reservation_id,
+       passenger_id, flight_id, seat_class,
+       CAST((k - 1) // (CASE WHEN seat_class = 'economy' THEN 6 ELSE 5 END) + 1 AS VARCHAR)
+         || substr(CASE WHEN seat_class = 'economy' THEN 'ABCDEF' ELSE 'ABCDE' END,
+                   CAST((k - 1) % (CASE WHEN seat_class = 'economy' THEN 6 ELSE 5 END) + 1 AS INTEGER), 1)
+         AS seat_number
+FROM s
+"""
+
+MARK_RESERVED_SEATS_SQL = f"""
+WITH seats AS ({BUILD_SEAT_INVENTORY_SQL}),
+held AS (SELECT DISTINCT flight_id, seat_class, seat_number FROM ({BUILD_RESERVATIONS_SQL}))
+SELECT s.seat_id, s.flight_id, s.seat_class, s.seat_number, h.flight_id IS NOT NULL AS is_reserved
+FROM seats s LEFT JOIN held h USING (flight_id, seat_class, seat_number)
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tarmac.functions.booking import class_key, class_or_invalid, is_valid_booking, valid_npass
 from tarmac.operators import allocation as alloc
 from tarmac.operators.cleaning import drop_incomplete_rows as drop_incomplete
-from tarmac.plans.booking_job import ALLOCATION_SQL, BookingInputs, mark_reserved_seats
+from tarmac.plans.booking_job import (
+    ALLOCATION_SQL, MARK_RESERVED_SEATS_SQL, BookingInputs, mark_reserved_seats,
+)
 from tarmac.sources.code_list import airports_from_lines
 from tarmac.tables import BOOKING_FIELDS, read_table, unique_bookings
 
@@ -332,3 +334,10 @@ SELECT travel_date, count(*) AS flights, CAST(sum(bookings) AS BIGINT) AS bookin
        count(*) FILTER (WHERE granted >= 300) AS sold_out, CAST(sum(cancelled) AS BIGINT) AS cancelled
 FROM per GROUP BY travel_date
 """
+
+SEAT_MAP_PER_FLIGHT_SQL = f"""
+SELECT flight_id, seat_class, count(*) FILTER (WHERE NOT is_reserved) AS free_seats,
+       count(*) FILTER (WHERE is_reserved) AS reserved_seats,
+       coalesce(list(seat_number ORDER BY seat_id) FILTER (WHERE NOT is_reserved), []) AS free_labels
+FROM ({MARK_RESERVED_SEATS_SQL}) GROUP BY flight_id, seat_class
+"""

@@ -20,6 +20,10 @@ CASES = [
     (br.route_demand_vs_capacity, br.ROUTE_DEMAND_VS_CAPACITY_SQL),
     (br.class_transition_matrix, br.CLASS_TRANSITION_MATRIX_SQL),
     (br.daily_allocation_summary, br.DAILY_ALLOCATION_SUMMARY_SQL),
+    (bj.build_seat_inventory, bj.BUILD_SEAT_INVENTORY_SQL),
+    (bj.build_reservations, bj.BUILD_RESERVATIONS_SQL),
+    (bj.mark_reserved_seats, bj.MARK_RESERVED_SEATS_SQL),
+    (br.seat_map_per_flight, br.SEAT_MAP_PER_FLIGHT_SQL),
     (br.class_spelling_report, br.CLASS_SPELLING_REPORT_SQL),
     (br.party_size_distribution, br.PARTY_SIZE_DISTRIBUTION_SQL),
     (br.booking_volume_by_hour, br.BOOKING_VOLUME_BY_HOUR_SQL),
@@ -75,7 +79,7 @@ def test_matches_sql(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:22], ids=[q.__name__ for q, _ in CASES[:22]])
+@pytest.mark.parametrize("query,sql", CASES[:26], ids=[q.__name__ for q, _ in CASES[:26]])
 def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same(query(spark, odd), duck(odd), sql)
