@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tarmac.functions.booking import CLASS_ORDER, flight_key_present
 from tarmac.functions.seats import STANDARD_LAYOUT, CabinLayout
 from tarmac.streaming.sinks import (
-    append_new_keys, latest_state, merge_latest, read_batches, stream_source_path,
+    append_batches, latest_rows, read_batches, stream_source_path, upsert_batches,
 )
 from tarmac.tables import BOOKINGS_SCHEMA
 
@@ -68,11 +68,12 @@ def ingest_bookings(spark: SparkSession, source: str, table: str, checkpoint: st
                     files_per_batch: int | None = None) -> DataFrame:
     """Append arriving bookings to ``table``, one row per passenger_id.
 
-    A copy that arrives in a later batch, after a restart or late, adds
-    nothing.  Returns the table's rows.
+    The stream drops ids it has seen (kept in its state store, with no
+    watermark), so a copy that arrives in a later batch, after a restart or
+    late, adds nothing.  Returns the table's rows.
     """
-    _run(booking_stream(spark, source, files_per_batch),
-         append_new_keys(table, ["passenger_id"], BOOKINGS_SCHEMA), checkpoint)
+    rows = booking_stream(spark, source, files_per_batch).dropDuplicates(["passenger_id"])
+    _run(rows, append_batches(table, BOOKINGS_SCHEMA), checkpoint)
     return read_batches(spark, table, BOOKINGS_SCHEMA)
 
 
@@ -82,9 +83,10 @@ def late_arrivals(spark: SparkSession, source: str, table: str, checkpoint: str,
     arrival_day = F.to_date("received_at")
     late = (booking_stream(spark, source, files_per_batch)
             .where(F.col("travel_date").isNotNull() & (arrival_day > F.col("travel_date")))
+            .dropDuplicates(["passenger_id"])
             .select("passenger_id", "travel_date", "received_at",
                     F.datediff(arrival_day, F.col("travel_date")).cast("int").alias("days_late")))
-    _run(late, append_new_keys(table, ["passenger_id"], LATE_SCHEMA), checkpoint)
+    _run(late, append_batches(table, LATE_SCHEMA), checkpoint)
     return read_batches(spark, table, LATE_SCHEMA)
 
 
@@ -94,17 +96,16 @@ def route_counts_hourly(spark: SparkSession, source: str, table: str, checkpoint
 
     Copies of a booking count once: the stream drops repeated passenger_ids
     (kept in state, with no watermark, so a late copy is still recognised).
-    The running counts live in the stream's state store; each batch merges
-    the groups it changed into the table.
+    The running counts live in the stream's state store; each batch writes
+    the groups it changed, and the newest row per group is the count.
     """
     rows = booking_stream(spark, source, files_per_batch).dropDuplicates(["passenger_id"])
     counts = (rows.groupBy("source", "dest", F.window("received_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("bookings"),
                    F.sum(F.when(F.col("npass") >= 1, F.col("npass")).otherwise(0)).cast("bigint").alias("seats"))
               .select("source", "dest", F.col("w.start").alias("window_start"), "bookings", "seats"))
-    _run(counts, merge_latest(table, ["source", "dest", "window_start"], ROUTE_HOUR_SCHEMA),
-         checkpoint, output_mode="update")
-    return latest_state(spark, table, ROUTE_HOUR_SCHEMA)
+    _run(counts, upsert_batches(table, ROUTE_HOUR_SCHEMA), checkpoint, output_mode="update")
+    return latest_rows(spark, table, ROUTE_HOUR_SCHEMA, ["source", "dest", "window_start"])
 
 
 def _serve_flight(layout: CabinLayout):
@@ -113,19 +114,15 @@ def _serve_flight(layout: CabinLayout):
 
     def step(key, batches, state: GroupState):
         if state.exists:
-            f, b, e, seated = state.get
+            f, b, e = state.get
             free = {"first": f, "business": b, "economy": e}
-            seated = set(seated)
         else:
             free = dict(capacity)
-            seated = set()
         out = []
         for pdf in batches:
             pdf = pdf.assign(_t=pdf["booking_sec"].fillna(-1)).sort_values(["_t", "passenger_id"])
             for row in pdf.itertuples(index=False):
                 pid = int(row.passenger_id)
-                if pid in seated:
-                    continue
                 cls = row.requested_class.lower() if isinstance(row.requested_class, str) else None
                 n = None if pd.isna(row.npass) else int(row.npass)
                 grant = {c: 0 for c in CLASS_ORDER}
@@ -148,11 +145,9 @@ def _serve_flight(layout: CabinLayout):
                         outcome = "split" if left == 0 else "partial" if taken else "cancelled"
                     for c in CLASS_ORDER:
                         free[c] -= grant[c]
-                    if sum(grant.values()):
-                        seated.add(pid)
                 out.append((pid, key[0], key[1], key[2], outcome,
                             grant["first"], grant["business"], grant["economy"]))
-        state.update((free["first"], free["business"], free["economy"], sorted(seated)))
+        state.update((free["first"], free["business"], free["economy"]))
         yield pd.DataFrame(out, columns=SERVED_SCHEMA.fieldNames())
 
     return step
@@ -162,15 +157,16 @@ def allocate_stream(spark: SparkSession, source: str, table: str, checkpoint: st
                     layout: CabinLayout = STANDARD_LAYOUT, files_per_batch: int | None = None) -> DataFrame:
     """Serve bookings first come, first served as they arrive, flight by flight.
 
-    Each flight keeps its free seats per class and the ids it has seated in
-    the stream's state (at most one id per seat), so later batches continue
-    from the seats earlier ones left; a re-sent copy of a seated booking is
-    skipped.  Inside a batch a flight's bookings are served in queue order.
-    Within one batch the result equals the batch allocation.
+    Each flight keeps its free seats per class in the stream's state, so
+    later batches continue from the seats earlier ones left; re-sent copies
+    are dropped before they reach a flight.  Inside a batch a flight's
+    bookings are served in queue order, so within one batch the result
+    equals the batch allocation.
     """
-    rows = booking_stream(spark, source, files_per_batch).where(flight_key_present())
+    rows = (booking_stream(spark, source, files_per_batch).where(flight_key_present())
+            .dropDuplicates(["passenger_id"]))
     served = rows.groupBy("source", "dest", "travel_date").applyInPandasWithState(
-        _serve_flight(layout), SERVED_SCHEMA,
-        "f int, b int, e int, seated array<bigint>", "append", GroupStateTimeout.NoTimeout)
-    _run(served, append_new_keys(table, ["passenger_id"], SERVED_SCHEMA), checkpoint)
+        _serve_flight(layout), SERVED_SCHEMA, "f int, b int, e int", "append",
+        GroupStateTimeout.NoTimeout)
+    _run(served, append_batches(table, SERVED_SCHEMA), checkpoint)
     return read_batches(spark, table, SERVED_SCHEMA)

@@ -2,8 +2,9 @@
 
 Each micro-batch writes its rows to its own ``batch_id=<N>`` folder with
 overwrite, so a batch that Spark replays after a failure rewrites the same
-folder instead of adding a second copy.  Checks against earlier output read
-only folders of earlier batches, which keeps a replay's answer unchanged.
+folder instead of adding a second copy.  A replayed batch gets the same
+rows because the stream's state is restored to the version before it.
+Work per batch grows with the batch, not with the table.
 """
 
 from __future__ import annotations
@@ -44,63 +45,34 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def append_new_keys(table: str, key: Sequence[str], schema: StructType
-                    ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending rows whose key no earlier batch wrote.
-
-    Repeats inside a batch enter once.  Earlier keys are looked up only for
-    the keys of this batch (a semi-join whose small side is the batch).
-    """
-    key = list(key)
+def append_batches(table: str, schema: StructType) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's rows to its own folder."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.select(*schema.fieldNames()).dropDuplicates(key)
-        earlier = read_batches(spark, table, schema, before=batch_id).select(*key)
-        seen = earlier.join(fresh.select(*key), key, "left_semi")
-        write_batch(fresh.join(seen, key, "left_anti"), table, batch_id)
+        write_batch(batch.select(*schema.fieldNames()), table, batch_id)
 
     return run
 
 
-def merge_latest(table: str, key: Sequence[str], schema: StructType
-                 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for update-mode aggregates.
-
-    Each batch writes a full new state of the (aggregate-sized) table: the
-    previous batch's state with the updated groups replaced.  Keys compare
-    null-safely, so a null group is a group.
-    """
-    key = list(key)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(*schema.fieldNames())
-        previous = latest_state(spark, table, schema, before=batch_id)
-        cond = None
-        for k in key:
-            term = previous[k].eqNullSafe(updates[k])
-            cond = term if cond is None else cond & term
-        kept = previous.join(updates, cond, "left_anti")
-        write_batch(kept.unionByName(updates), table, batch_id)
+def upsert_batches(table: str, schema: StructType) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for update-mode output: each batch writes
+    the rows it changed; :func:`latest_rows` reads the newest row per key."""
+    return append_batches(table, schema)
 
-    return run
 
+def latest_rows(spark: SparkSession, table: str, schema: StructType, key: Sequence[str]) -> DataFrame:
+    """The newest row per key across the batches of an :func:`upsert_batches` table.
 
-def latest_state(spark: SparkSession, table: str, schema: StructType,
-                 before: int | None = None) -> DataFrame:
-    """The newest batch state of a :func:`merge_latest` table."""
-    fs, jpath = _fs(spark, table)
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], schema)
-    ids = []
-    for status in fs.listStatus(jpath):
-        leaf = status.getPath().getName()
-        if leaf.startswith("batch_id=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(leaf.split("=", 1)[1])
-            if before is None or n < before:
-                ids.append(n)
-    if not ids:
+    Null keys form their own groups.  The newest row is chosen with a
+    combinable aggregate, so a key updated in every batch costs one partial
+    row per task.
+    """
+    key = list(key)
+    values = [c for c in schema.fieldNames() if c not in key]
+    try:
+        rows = spark.read.schema(
+            StructType(schema.fields + [StructField("batch_id", LongType())])).parquet(table)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/batch_id={max(ids)}")
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*key, "_v.*").select(*schema.fieldNames())
