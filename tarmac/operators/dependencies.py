@@ -6,8 +6,10 @@ differ in A; null is an ordinary value that equals null, as in ``groupBy``.
 Many column sets are tested in one pass: every row is emitted once per set
 with the set's values as a grouping key, and each group records, per
 column, whether the column is constant in it:
-``count(c) = 0 OR (count(c) = count(*) AND min(c) <=> max(c))``.
-All of these aggregates combine map-side, so a group that holds a third of
+``count(c) = 0 OR (count(c) = count(*) AND min(c) <=> max(c))``, where a
+text or other variable-width column is compared through two independent
+hashes of its value (96 bits) so that every buffer is fixed-width and the
+pass stays a hash aggregate.  All of these aggregates combine map-side, so a group that holds a third of
 the table (for instance every free seat's null booking fields) is reduced
 before its shuffle instead of being gathered in one task.
 """
@@ -19,6 +21,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FD = tuple[tuple[str, ...], tuple[str, ...]]
 
@@ -37,15 +40,59 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _labels(values: Sequence[str]) -> Column:
+    """Literal array of strings, written as one SQL expression so that
+    building it costs one call however many values there are."""
+    return F.expr("array(" + ", ".join(_text(v) for v in values) + ")")
+
+
+def _catalog(sets: Sequence[Sequence[str]], pos: dict[str, int], width: int, blank: int) -> Column:
+    """Literal array of (``_sid``, ``_i0`` .. ``_i<width-1>``) column positions,
+    one struct per set, padded with ``blank``; one SQL expression however
+    many sets there are."""
+    items = []
+    for i, st in enumerate(sets):
+        fields = [f"'_sid', {i}"] + [f"'_i{j}', {pos[st[j]] if j < len(st) else blank}"
+                                     for j in range(width)]
+        items.append("named_struct(" + ", ".join(fields) + ")")
+    return F.expr("array(" + ", ".join(items) + ")")
+
+
 def _key(cols: Sequence[str]) -> Column:
     """Grouping key of a column set: its values as text (injective per column)."""
     return F.array(*[F.col(c).cast("string") for c in cols])
 
 
-def _constant(c: str) -> Column:
-    v = F.col(c)
-    return ((F.count(v) == 0)
-            | ((F.count(v) == F.count(F.lit(1))) & F.min(v).eqNullSafe(F.max(v))))
+_FIXED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _checked(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Column], list[Column]]:
+    """Columns to carry per emitted row, and per group whether each is constant.
+
+    Fixed-width values are carried as they are; any other value travels as
+    two hashes computed once per input row (null kept as null), so the
+    emitted rows and the aggregate buffers are fixed-width.
+    """
+    carried, flags = {}, []
+    for i, c in enumerate(columns):
+        dtype = df.schema[c].dataType
+        v = F.col(c)
+        a = F.col(f"_v{i}")
+        if isinstance(dtype, _FIXED) and not isinstance(dtype, T.DecimalType):
+            carried[f"_v{i}"] = v
+            same = F.min(a).eqNullSafe(F.max(a))
+        else:
+            carried[f"_v{i}"] = F.when(v.isNotNull(), F.xxhash64(v))
+            carried[f"_w{i}"] = F.when(v.isNotNull(), F.hash(v))
+            b = F.col(f"_w{i}")
+            same = (F.min(a) == F.max(a)) & (F.min(b) == F.max(b))
+        flags.append(((F.count(a) == 0) | ((F.count(a) == F.count(F.lit(1))) & same)).alias(f"_c{i}"))
+    return carried, flags
 
 
 def group_stats(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[str]) -> DataFrame:
@@ -63,28 +110,26 @@ def group_stats(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[
     not grow with their number.
     """
     sets = [list(s) for s in sets]
+    carried, flags = _checked(df, columns)
     if len(sets) == 1:
-        keyed = df.select(F.lit(0).alias("_sid"), F.struct(*sets[0]).alias("_k"), *columns)
+        keyed = df.select(F.lit(0).alias("_sid"), F.struct(*sets[0]).alias("_k"),
+                          *[e.alias(n) for n, e in carried.items()])
     else:
         key_cols = sorted({c for s in sets for c in s})
         pos = {c: i + 1 for i, c in enumerate(key_cols)}
         width = max(len(s) for s in sets)
         blank = len(key_cols) + 1
-        catalog = F.array(*[F.struct(F.lit(i).alias("_sid"), *[
-            F.lit(pos[s[j]] if j < len(s) else blank).alias(f"_i{j}") for j in range(width)])
-            for i, s in enumerate(sets)])
+        catalog = _catalog(sets, pos, width, blank)
         h1 = F.array(*[F.xxhash64(c) for c in key_cols], F.lit(0).cast("long"))
         h2 = F.array(*[F.hash(c) for c in key_cols], F.lit(0))
         picked = [F.col(f"_e._i{j}") for j in range(width)]
         keyed = (_spread(df).select(h1.alias("_h1"), h2.alias("_h2"), F.explode(catalog).alias("_e"),
-                                    *columns)
+                                    *[e.alias(n) for n, e in carried.items()])
                  .select(F.col("_e._sid").alias("_sid"),
                          F.struct(F.xxhash64(*[F.element_at("_h1", i) for i in picked]).alias("a"),
                                   F.hash(*[F.element_at("_h2", i) for i in picked]).alias("b")).alias("_k"),
-                         *columns))
-    return keyed.groupBy("_sid", "_k").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[_constant(c).alias(f"_c{i}") for i, c in enumerate(columns)])
+                         *carried))
+    return keyed.groupBy("_sid", "_k").agg(F.count(F.lit(1)).alias("_n"), *flags)
 
 
 def fingerprint_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> dict[int, tuple[int, int]]:
@@ -101,9 +146,7 @@ def fingerprint_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> dict[int
     pos = {c: i + 1 for i, c in enumerate(cols)}
     width = max(len(st) for st in sets)
     blank = len(cols) + 1
-    catalog = F.array(*[F.struct(F.lit(i).alias("_sid"), *[
-        F.lit(pos[st[j]] if j < len(st) else blank).alias(f"_i{j}") for j in range(width)])
-        for i, st in enumerate(sets)])
+    catalog = _catalog(sets, pos, width, blank)
     hashes = F.array(*[F.xxhash64(F.col(c), F.col(c).isNull()) for c in cols], F.lit(0).cast("long"))
     prints = (_spread(df).select(hashes.alias("_h"), F.explode(catalog).alias("_e"))
               .select(F.col("_e._sid").alias("_sid"),
@@ -163,7 +206,7 @@ def attribute_closure(df: DataFrame, attr_sets: Sequence[Sequence[str]]) -> Data
     """For each set X: every column X determines (X included), as (attrs, column_name)."""
     sets = [sorted(s) for s in attr_sets]
     det = determined_columns(df, sets)
-    labels = F.element_at(F.array(*[F.lit(names(s)) for s in sets]), F.col("_sid") + 1)
+    labels = F.element_at(_labels([names(s) for s in sets]), F.col("_sid") + 1)
     return det.select(labels.alias("attrs"), "column_name")
 
 
@@ -175,7 +218,7 @@ def partial_dependencies(df: DataFrame, key: Sequence[str]) -> DataFrame:
         return df.sparkSession.createDataFrame([], "lhs string, rhs string")
     outside = [c for c in df.columns if c not in key]
     det = determined_columns(df, subsets, outside)
-    labels = F.element_at(F.array(*[F.lit(names(s)) for s in subsets]), F.col("_sid") + 1)
+    labels = F.element_at(_labels([names(s) for s in subsets]), F.col("_sid") + 1)
     return det.select(labels.alias("lhs"), F.col("column_name").alias("rhs"))
 
 

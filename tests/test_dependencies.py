@@ -106,3 +106,40 @@ def test_3nf_tests_each_declared_column(spark):
                                "id int, code string, name string, flag boolean")
     got = {(r["lhs"], r["rhs_columns"]) for r in nf.check_3nf(df, [["id"]], [(("code",), ("name", "flag"))]).collect()}
     assert got == {("code", "name")}
+
+
+def _determines_brute(rows, cols, lhs, rhs):
+    seen = {}
+    for r in rows:
+        k = tuple(r[cols.index(c)] for c in lhs)
+        v = r[cols.index(rhs)]
+        if seen.setdefault(k, v) != v:
+            return False
+    return True
+
+
+def test_determined_columns_match_brute_force_on_mixed_types(spark):
+    import datetime
+    from itertools import combinations
+    day = datetime.date(2024, 1, 1)
+    rows = []
+    for i in range(80):
+        rows.append((
+            None if i % 9 == 0 else f"n{i % 6}",
+            None if i % 11 == 0 else i % 4,
+            (i % 5) / 2.0,
+            day + datetime.timedelta(days=i % 3),
+            f"n{i % 6}" if i % 13 else "",
+            i % 2 == 0,
+        ))
+    rows += rows[:5]
+    cols = ["s", "k", "x", "d", "t", "b"]
+    df = spark.createDataFrame(rows, "s string, k int, x double, d date, t string, b boolean")
+    sets = [[c] for c in cols] + [list(p) for p in combinations(cols, 2)]
+    got = {(sid, r) for sid, r in
+           ((row["_sid"], row["column_name"]) for row in dep.determined_columns(df, sets).collect())}
+    for sid, lhs in enumerate(sets):
+        for c in cols:
+            assert ((sid, c) in got) == _determines_brute(rows, cols, lhs, c), (lhs, c)
+    single = {row["column_name"] for row in dep.determined_columns(df, [["s"]]).collect()}
+    assert single == {c for c in cols if _determines_brute(rows, cols, ["s"], c)}
