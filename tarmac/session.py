@@ -11,6 +11,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Small-in-bytes stages can still be CPU-heavy (the per-flight seat fold,
+    # the many-set dependency passes); keep them spread over the task slots
+    # instead of merging them into one task by size.  Large inputs are far
+    # above this floor, so it changes nothing at scale.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
