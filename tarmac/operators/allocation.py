@@ -127,12 +127,17 @@ def _fold_sql(layout: CabinLayout) -> str:
 def _serve_candidates(matched: DataFrame, layout: CabinLayout) -> DataFrame:
     """Fold the bookings that can still get a seat; one row per such booking."""
     limit = layout.total
-    order = Window.partitionBy("flight_id").orderBy(*queue_order())
-    candidates = (matched.where(is_valid_booking())
-                  .select("flight_id", "passenger_id", "booking_sec",
-                          class_key().alias("cls"), F.col("npass").alias("n"))
+    # Invalid bookings sort after every valid one and are dropped after the
+    # top-k, so the ranks of valid bookings are their queue positions among
+    # valid bookings, and the input plan stays the same as the one the
+    # outcomes are joined to (its shuffle is computed once and reused).
+    order = Window.partitionBy("flight_id").orderBy(
+        (~F.col("_valid")).asc(), *queue_order())
+    candidates = (matched.select("flight_id", "passenger_id", "booking_sec",
+                                 class_key().alias("cls"), F.col("npass").alias("n"),
+                                 is_valid_booking().alias("_valid"))
                   .withColumn("_rn", F.row_number().over(order))
-                  .where(F.col("_rn") <= limit))
+                  .where((F.col("_rn") <= limit) & F.col("_valid")))
     queues = candidates.groupBy("flight_id").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("_rn").alias("rn"), F.col("passenger_id").alias("pid"),
