@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.dependencies import (
-    FD, determined_columns, names, set_group_counts, validate_fds,
-)
+from tarmac.operators.dependencies import FD, group_stats, names, validate_fds
 
 
 def check_1nf(df: DataFrame, delimiters: dict[str, str] | None = None) -> DataFrame:
@@ -61,15 +59,19 @@ def check_2nf(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
                     subsets.append(s)
     if not subsets or not non_prime:
         return spark.createDataFrame([], schema)
-    n = df.count()
-    counts = set_group_counts(df, subsets)
-    det = determined_columns(df, subsets, non_prime).collect()
+    stats = group_stats(df, subsets, non_prime)
+    per_set = stats.groupBy("_sid").agg(
+        F.count(F.lit(1)).alias("_g"), F.sum("_n").alias("_rows"),
+        *[F.bool_and(f"_c{i}").alias(f"_a{i}") for i in range(len(non_prime))]).collect()
     rows = []
-    for r in det:
+    for r in per_set:
         s = subsets[r["_sid"]]
-        for k in keys:
-            if set(s) < set(k):
-                rows.append((names(k), names(s), r["column_name"], n - counts[r["_sid"]][0]))
+        for i, column in enumerate(non_prime):
+            if not r[f"_a{i}"]:
+                continue
+            for k in keys:
+                if set(s) < set(k):
+                    rows.append((names(k), names(s), column, r["_rows"] - r["_g"]))
     return spark.createDataFrame(rows, schema)
 
 
@@ -117,6 +119,14 @@ def check_bcnf(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     return spark.createDataFrame(rows, "lhs string, rhs string, groups bigint, total_rows bigint")
 
 
+def _is_superkey(df: DataFrame, cols: Sequence[str]) -> bool:
+    """Whether ``cols`` identify every distinct row of ``df`` (null equal to null),
+    from one aggregate over the distinct rows."""
+    r = df.distinct().agg(F.count(F.lit(1)).alias("rows"),
+                          F.count_distinct(F.struct(*cols)).alias("groups")).first()
+    return r["groups"] == r["rows"]
+
+
 def decompose(df: DataFrame, fds: Sequence[FD]) -> list[list[str]]:
     """Split ``df``'s columns without loss until no declared FD violates.
 
@@ -142,9 +152,7 @@ def decompose(df: DataFrame, fds: Sequence[FD]) -> list[list[str]]:
                     continue
                 if len(moved) == len([c for c in part if c not in lhs]):
                     continue
-                projected = df.select(*part).distinct()
-                groups = set_group_counts(projected, [list(lhs)])[0][0]
-                if groups == projected.count():
+                if _is_superkey(df.select(*part), lhs):
                     continue
                 first = [c for c in part if c in lhs or c in moved]
                 rest = [c for c in part if c not in moved]
