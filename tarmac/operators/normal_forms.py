@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,10 +75,12 @@ def check_2nf(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _holding_nonkey_fds(df: DataFrame, fds: Sequence[FD]) -> tuple[list[tuple[FD, int]], int]:
+def _holding_nonkey_fds(df: DataFrame, fds: Sequence[FD],
+                        checked: Sequence[Row] | None = None) -> tuple[list[tuple[FD, int]], int]:
     """Declared FDs that hold on the rows, with their distinct left combinations."""
     n = df.count()
-    checked = validate_fds(df, fds).collect()
+    if checked is None:
+        checked = validate_fds(df, fds).collect()
     by_name = {(r["lhs"], r["rhs"]): r for r in checked}
     out = []
     for lhs, rhs in fds:
@@ -110,10 +112,13 @@ def check_3nf(df: DataFrame, keys: Sequence[Sequence[str]], fds: Sequence[FD]) -
     return spark.createDataFrame([(lhs, names(cols)) for lhs, cols in found.items()], schema)
 
 
-def check_bcnf(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
-    """Declared, holding, non-trivial FDs whose left side is not a superkey of the rows."""
+def check_bcnf(df: DataFrame, fds: Sequence[FD], checked: Sequence[Row] | None = None) -> DataFrame:
+    """Declared, holding, non-trivial FDs whose left side is not a superkey of the rows.
+
+    ``checked`` may pass rows of :func:`validate_fds` for ``fds`` already collected.
+    """
     spark = df.sparkSession
-    holding, n = _holding_nonkey_fds(df, fds)
+    holding, n = _holding_nonkey_fds(df, fds, checked)
     rows = [(names(lhs), names(rhs), groups, n) for (lhs, rhs), groups in holding
             if not set(rhs) <= set(lhs) and groups < n]
     return spark.createDataFrame(rows, "lhs string, rhs string, groups bigint, total_rows bigint")
@@ -127,18 +132,20 @@ def _is_superkey(df: DataFrame, cols: Sequence[str]) -> bool:
     return r["groups"] == r["rows"]
 
 
-def decompose(df: DataFrame, fds: Sequence[FD]) -> list[list[str]]:
+def decompose(df: DataFrame, fds: Sequence[FD], checked: Sequence[Row] | None = None) -> list[list[str]]:
     """Split ``df``'s columns without loss until no declared FD violates.
 
     A violating FD X -> Y (holding, X not a superkey of its part) splits
     the part into X plus Y and the part minus Y; X stays in both, so the
     parts rejoin on X.  FDs whose right side holds no other determinant go
     first.  Superkey tests are made on each part's distinct rows.
+    ``checked`` may pass rows of :func:`validate_fds` for ``fds`` already collected.
     """
     determinants = {c for lhs, _ in fds for c in lhs}
     ordered = sorted(fds, key=lambda fd: (bool(set(fd[1]) & determinants - set(fd[0])),))
-    holding = {names(r["lhs"].split(",")) + "->" + r["rhs"]
-               for r in validate_fds(df, fds).collect() if r["holds"]}
+    if checked is None:
+        checked = validate_fds(df, fds).collect()
+    holding = {names(r["lhs"].split(",")) + "->" + r["rhs"] for r in checked if r["holds"]}
     parts = [list(df.columns)]
     changed = True
     while changed:

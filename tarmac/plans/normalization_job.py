@@ -295,16 +295,18 @@ def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | No
     export_wide_table(spark, data_dir, st)
     wide = wide_table(spark, data_dir, st)
     keys = _keys(wide)
+    validated = dep.validate_fds(wide, DECLARED_FDS)
+    checked = validated.collect()
     verdicts = {
         "profile": profile(wide),
-        "validate_fds": dep.validate_fds(wide, DECLARED_FDS),
+        "validate_fds": spark.createDataFrame(checked, validated.schema),
         "candidate_keys": spark.createDataFrame([(",".join(k), len(k)) for k in keys],
                                                 "key_columns string, size int"),
         "check_1nf": nf.check_1nf(wide, DEFAULT_DELIMITERS),
         "check_2nf": nf.check_2nf(wide, keys),
         "check_3nf": nf.check_3nf(wide, keys, DECLARED_FDS),
-        "check_bcnf": nf.check_bcnf(wide, DECLARED_FDS),
-        "decompose": nf.decomposition_report(wide, nf.decompose(wide, DECLARED_FDS)),
+        "check_bcnf": nf.check_bcnf(wide, DECLARED_FDS, checked),
+        "decompose": nf.decomposition_report(wide, nf.decompose(wide, DECLARED_FDS, checked)),
     }
     if report is not None:
         report.extend(verdicts.items())
