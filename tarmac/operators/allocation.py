@@ -129,8 +129,8 @@ def _serve_candidates(matched: DataFrame, layout: CabinLayout) -> DataFrame:
     limit = layout.total
     # Invalid bookings sort after every valid one and are dropped after the
     # top-k, so the ranks of valid bookings are their queue positions among
-    # valid bookings, and the input plan stays the same as the one the
-    # outcomes are joined to (its shuffle is computed once and reused).
+    # valid bookings, and no validity filter is pushed under the
+    # de-duplication of the input.
     order = Window.partitionBy("flight_id").orderBy(
         (~F.col("_valid")).asc(), *queue_order())
     candidates = (matched.select("flight_id", "passenger_id", "booking_sec",
