@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import bpe, packing, sharding, token_store, vector_search
+from tarmac.llm import bpe, language, packing, quality, sharding, token_store, vector_search
 from tarmac.llm.storage import new_folder
 
 
@@ -46,3 +46,24 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     token_store.write_tokens(documents(spark, data_dir), path, vocabulary("word_bpe_49k.json"))
     return token_store.read_tokens(spark, path)
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, learning from three documents in four."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents with ``wanted``: labelled as good."""
+    labels = (spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id")
+              .agg(F.min("quality").alias("wanted")))
+    return docs.select("doc_id", "text").join(labels, "doc_id", "left").withColumn("wanted", F.col("wanted") == 1)
+
+
+def select_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to good ones and say which are kept."""
+    docs = with_quality(spark, documents(spark, data_dir), data_dir)
+    return quality.resample(docs, F.col("wanted"))
