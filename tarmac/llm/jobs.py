@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import bpe, language, packing, quality, sharding, token_store, vector_search
+from tarmac.llm import bpe, language, near_duplicates, packing, quality, sharding, token_store, vector_search
 from tarmac.llm.storage import new_folder
 
 
@@ -67,3 +67,8 @@ def select_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to good ones and say which are kept."""
     docs = with_quality(spark, documents(spark, data_dir), data_dir)
     return quality.resample(docs, F.col("wanted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and one to keep of each."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir), size=3, percent=85)
