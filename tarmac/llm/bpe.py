@@ -52,7 +52,7 @@ def byte_letters() -> dict[str, int]:
 class BytePairTransducer:
     """Encoder and decoder for one vocabulary file of the tokenizers library."""
 
-    def __init__(self, path: str, cached_units: int = 500_000):
+    def __init__(self, path: str, cached_units: int = 1_200_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         letters, vocab = byte_letters(), spec["model"]["vocab"]
@@ -75,8 +75,8 @@ class BytePairTransducer:
         self._special_split = re.compile(
             "(" + "|".join(re.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")"
         ) if self.special else None
-        self._units: dict[str, tuple[bytes, str]] = {}
-        self._pieces: dict[str, list[int]] = {}
+        self._units: dict[str, bytes] = {}
+        self.decimal = {i: str(i) for i in self.token_bytes}
         self._cached_units = cached_units
 
     def merge(self, data: bytes) -> list[int]:
@@ -109,30 +109,22 @@ class BytePairTransducer:
             size = max(STEP, done) + self.lookahead
         yield self.merge(piece[at:])
 
-    def _piece(self, piece: str) -> list[int]:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            if len(self._pieces) >= self._cached_units // 2:
-                self._pieces.clear()
-            ids = self._pieces[piece] = self.merge(piece.encode("utf-8", "surrogatepass"))
-        return ids
-
-    def _unit(self, unit: str) -> tuple[bytes, str]:
-        ids = [i for piece in PIECES.findall(unit) for i in self._piece(piece)]
+    def _unit(self, unit: str) -> bytes:
         if len(self._units) >= self._cached_units:
             self._units.clear()
-        found = self._units[unit] = array("I", ids).tobytes(), ",".join(map(str, ids))
+        ids = [i for piece in PIECES.findall(unit) for i in self.merge(piece.encode("utf-8", "surrogatepass"))]
+        found = self._units[unit] = array("I", ids).tobytes()
         return found
 
-    def encode(self, text: str | None, units_at_once: int = 4096) -> Iterator[tuple[array, str]]:
-        """Blocks of token ids and the same ids in decimal, joined by commas."""
+    def encode(self, text: str | None, units_at_once: int = 4096) -> Iterator[array]:
+        """Blocks of token ids."""
         if not text:
             return
         parts = self._special_split.split(text) if self._special_split else [text]
         cached, unit = self._units.get, self._unit
         for n, part in enumerate(parts):
             if n % 2:
-                yield array("I", [self.special[part]]), str(self.special[part])
+                yield array("I", [self.special[part]])
                 continue
             units = UNITS.findall(part)
             for at in range(0, len(units), units_at_once):
@@ -141,12 +133,11 @@ class BytePairTransducer:
                     for u in block:
                         for piece in PIECES.finditer(u):
                             for ids in self.stream(piece[0].encode("utf-8", "surrogatepass")):
-                                yield array("I", ids), ",".join(map(str, ids))
+                                yield array("I", ids)
                     continue
-                found = [cached(u) or unit(u) for u in block]
                 ids = array("I")
-                ids.frombytes(b"".join([f[0] for f in found]))
-                yield ids, ",".join([f[1] for f in found])
+                ids.frombytes(b"".join([cached(u) or unit(u) for u in block]))
+                yield ids
 
     def decoder(self) -> "TextDecoder":
         return TextDecoder(self.token_bytes)
@@ -197,12 +188,13 @@ def encode_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
     """
     def start():
         coder = transducer(vocabulary)
+        decimal = coder.decimal.__getitem__
 
         def digest(value: str | None) -> tuple:
             ids_sha, text_sha = hashlib.sha256(), hashlib.sha256()
             decoder, n = coder.decoder(), 0
-            for ids, decimal in coder.encode(value):
-                ids_sha.update((("," if n else "") + decimal).encode())
+            for ids in coder.encode(value):
+                ids_sha.update((("," if n else "") + ",".join(map(decimal, ids))).encode())
                 text_sha.update(decoder.feed(ids).encode())
                 n += len(ids)
             text_sha.update(decoder.feed((), final=True).encode())

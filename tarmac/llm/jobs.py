@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import bpe, language, near_duplicates, packing, quality, sharding, token_store, vector_search
+from tarmac.llm import bpe, language, maxent_lm, near_duplicates, packing, quality, sharding, sketches, token_store, vector_search
 from tarmac.llm.storage import new_folder
 
 
@@ -72,3 +72,16 @@ def select_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, and one to keep of each."""
     return near_duplicates.near_duplicates(documents(spark, data_dir), size=3, percent=85)
+
+
+def fingerprint_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and measure their likeness."""
+    return sketches.compare_versions(documents(spark, data_dir))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learning from six documents in seven."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = maxent_lm.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

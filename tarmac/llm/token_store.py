@@ -15,15 +15,14 @@ equal keys are stored one after another.  An empty table gives an empty store.
 
 from __future__ import annotations
 
-import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tarmac.llm.texts import map_texts
+from tarmac.llm.word_ids import spaced_words, unit_coder
 
 #: Bits that one entry of the rank directory covers.
 BLOCK = 512
@@ -77,39 +76,6 @@ class DirectCodes:
         return ids
 
 
-class WordCoder(dict):
-    """Token ids of the words between spaces, remembered as bytes.
-
-    The vocabulary's split rule never joins characters across white space, so a
-    text's ids are those of its words in order.
-    """
-
-    def __init__(self, path: str, words: int = 700_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self.tokenizer, self.words = Tokenizer.from_file(path), words
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.words:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
-
-
-@lru_cache(maxsize=2)
-def word_coder(path: str) -> WordCoder:
-    """One coder per worker process and vocabulary."""
-    return WordCoder(path)
-
-
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1,
                  segment_tokens: int = 1 << 20, key: str = "doc_id", text: str = "text") -> None:
     """Encode every text and write the ids to ``path`` in ascending key order.
@@ -124,18 +90,18 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1,
     cuts = sorted(set(cuts))
 
     def start():
-        coder = word_coder(vocabulary)
+        coder = unit_coder(vocabulary, spaced_words)
         end = np.array([end_id], coder.kind).tobytes()
-        return lambda texts: (None, {"ids": [coder.encode(t) + end for t in texts]})
+        return lambda texts: (None, {"ids": [ids + end for ids in coder.encode(texts)]})
 
     def segments(batches):
-        width = word_coder(vocabulary).kind
+        width = unit_coder(vocabulary, spaced_words).kind
         number, at, keys, parts, size = 0, None, [], [], 0
 
         def segment():
             ids = np.frombuffer(b"".join(parts), width)
             chunks, goes_on, ranks = DirectCodes.pack(ids)
-            lengths = np.array([len(p) // width().itemsize for p in parts], np.int64).tobytes()
+            lengths = np.array([len(p) // width.itemsize for p in parts], np.int64).tobytes()
             return pa.RecordBatch.from_pylist([dict(
                 range_no=at, segment_no=number, keys=keys, lengths=lengths, n_tokens=len(ids),
                 chunks=chunks, goes_on=goes_on, ranks=ranks)], schema=schema)
@@ -146,7 +112,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1,
                                 ("n_tokens", pa.int64()), *((n, pa.list_(pa.binary()))
                                                             for n in ("chunks", "goes_on", "ranks"))])
             for k, ids, range_no in zip(*(c.to_pylist() for c in batch.columns)):
-                if parts and (range_no != at or size >= segment_tokens * width().itemsize):
+                if parts and (range_no != at or size >= segment_tokens * width.itemsize):
                     yield segment()
                     number, keys, parts, size = number + 1, [], [], 0
                 at = range_no

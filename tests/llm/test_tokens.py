@@ -28,7 +28,7 @@ def test_transducer_equals_the_tokenizers_library_on_random_texts(byte_vocabular
     texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(500)]
     texts += ["".join(random.choices("aethinors"[:n], k=4000)) for n in range(1, 10)]
     for text in texts:
-        ids = [i for block, _ in coder.encode(text) for i in block]
+        ids = [i for block in coder.encode(text) for i in block]
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
         assert coder.decoder().feed(ids, final=True) == text
 
