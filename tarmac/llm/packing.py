@@ -13,14 +13,15 @@ are packed as often as they occur.  An empty table gives an empty result.
 from __future__ import annotations
 
 import zlib
-from array import array
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tarmac.llm.bpe import transducer
+from tarmac.llm.bpe import UNITS
 from tarmac.llm.texts import map_texts
+from tarmac.llm.word_ids import unit_coder
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
@@ -63,15 +64,12 @@ def cut(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0,
         key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens: the key, piece, start, length, CRC-32 of the ids."""
     def start():
-        coder = transducer(vocabulary)
+        coder = unit_coder(vocabulary, UNITS.findall)
 
         def pieces(texts: list) -> tuple:
             rows = []
-            for row, value in enumerate(texts):
-                ids = array("I")
-                for block, _ in coder.encode(value):
-                    ids.extend(block)
-                ids.append(end_id)
+            for row, found in enumerate(coder.encode(texts)):
+                ids = np.append(np.frombuffer(found, coder.kind), end_id).astype("<u4")
                 data, begin, piece = memoryview(ids.tobytes()), 0, 0
                 end = len(ids) % capacity or capacity
                 while begin < len(ids):
