@@ -7,9 +7,9 @@ soon as the posterior probability that it reaches the threshold falls below ``mi
 Pairs that survive are verified on their full sets.
 
 A group of thousands of copies is not spelled out in pairs.  First every candidate meets
-one centre per band, which joins dense groups into components at linear cost.  Then
-only candidates in different components are compared, in blocks, so no link between
-components is lost.
+one centre per band, which joins dense groups into components at linear cost.  Then all
+candidates in different components are compared, in blocks that give only the links that
+join components, so none of these is lost.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.  A
 text with fewer words than a shingle is one shingle; one without words, or null, has an
@@ -139,71 +139,106 @@ def describe(docs: DataFrame, size: int, percent: int, miss: float, key: str, te
                      key, text).withColumnRenamed(key, "id")
 
 
-def compare(members: DataFrame, percent: int, miss: float, across: bool) -> DataFrame:
-    """Candidate pairs (a, b, matches) that survive the comparison of signatures.
+def by_group(rows: DataFrame, group, schema: str) -> DataFrame:
+    """What ``group`` yields for each run of rows with equal bucket, i and j.
 
-    ``members`` has bucket, members (their number), id, component, n and signature.
-    Without ``across`` each member of a block meets the block's first; with it, every
-    two members of different components meet.  Large buckets are cut into blocks.
+    Runs are bounded by two blocks; an Arrow batch holds many of them, or cuts one.
     """
-    needed = least_matches(percent / 100, miss)
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id", "bucket"), blocks).cast("int")
-    rows = members.withColumn("i", own)
-    if across:
-        other = F.explode(F.sequence(F.lit(0), blocks - 1))
-        rows = (rows.withColumn("other", other).withColumn("j", F.greatest("i", "other"))
-                .withColumn("i", F.least("i", "other")))
-    else:
-        rows = rows.withColumn("j", F.col("i"))
+    def edges(table: pa.Table) -> list[int]:
+        keys = np.stack([table[c].to_numpy() for c in ("bucket", "i", "j")])
+        return [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
 
     def run(batches):
         rest = None
         for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            edges = _edges(table)
-            # the last group may go on in the next batch
-            rest = table.slice(edges[-2]).to_batches()[0] if len(edges) > 1 else None
-            yield from _pairs(table, edges[:-1])
+            if batch.num_rows:
+                table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+                ends = edges(table)
+                yield from group(table.slice(0, ends[-2]), ends[:-1])
+                rest = table.slice(ends[-2])  # may go on in the next batch
         if rest is not None:
-            yield from _pairs(pa.Table.from_batches([rest]), [0, rest.num_rows])
+            yield from group(rest, [0, rest.num_rows])
 
-    def _edges(table: pa.Table) -> list[int]:
-        if not table.num_rows:
-            return [0]
-        groups = np.stack([table[c].to_numpy() for c in ("bucket", "i", "j")])
-        return [0, *(np.flatnonzero((groups[:, 1:] != groups[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
+    return (rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", F.xxhash64("id", "bucket"))
+            .mapInArrow(run, schema))
+
+
+def signatures(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+
+
+def own_block(members: DataFrame) -> DataFrame:
+    """Members with ``blocks``, into how many their bucket is cut, and their own one, ``i``."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    return members.withColumn("blocks", blocks).withColumn("i", F.pmod(F.xxhash64("id", "bucket"), "blocks").cast("int"))
+
+
+def meet_centres(members: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Pairs (a, b, matches) of a block's first member with others that may be near it."""
+    needed = least_matches(percent / 100, miss)
+
+    def group(table: pa.Table, edges: list[int]):
+        if table.num_rows:
+            ids, n, sig, found = table["id"].to_numpy(), table["n"].to_numpy(), signatures(table), []
+            for start, stop in zip(edges, edges[1:]):
+                others = np.arange(start + 1, stop)
+                others = others[100 * np.minimum(n[start], n[others]) >= percent * np.maximum(n[start], n[others])]
+                rows, matches = likely(sig[start], sig[others], needed)
+                found.append((np.full(len(rows), ids[start]), ids[others[rows]], matches))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "matches"])
 
-    def _pairs(table: pa.Table, edges: list[int]):
-        if len(edges) < 2:
+    rows = own_block(members).withColumn("j", F.col("i"))
+    return by_group(rows.select("bucket", "i", "j", "id", "n", "signature"), group, "a long, b long, matches long")
+
+
+def link_across(members: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) between members of different components, verified on their full sets.
+
+    Every two blocks of a bucket meet.  A link joins two components at once, so a block
+    gives a spanning forest and never all its pairs.  A pair is compared in the first
+    band that it shares.
+    """
+    needed = least_matches(percent / 100, miss)
+
+    def group(table: pa.Table, edges: list[int]):
+        if not table.num_rows:
             return
-        ids, component, n = (table[c].to_numpy() for c in ("id", "component", "n"))
-        signatures = np.frombuffer(b"".join(table["signature"].slice(0, edges[-1]).to_pylist()), np.uint8).reshape(-1, HASHES)
-        found = []
+        ids, n, sig = table["id"].to_numpy(), table["n"].to_numpy(), signatures(table)
+        component, bucket, found = table["component"].to_numpy().copy(), table["bucket"].to_numpy(), []
+        own = np.stack(table["buckets"].to_numpy())
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
         for start, stop in zip(edges, edges[1:]):
-            for one in range(start, stop - 1 if across else min(start + 1, stop - 1)):
+            for one in range(start, stop - 1):
                 others = np.arange(one + 1, stop)
-                near = 100 * np.minimum(n[one], n[others]) >= percent * np.maximum(n[one], n[others])
-                others = others[near & (component[others] != component[one])]
+                others = others[(100 * np.minimum(n[one], n[others]) >= percent * np.maximum(n[one], n[others]))
+                                & (component[others] != component[one])]
+                others = others[likely(sig[one], sig[others], needed)[0]]
+                shared = own[others] == own[one]
+                others = others[own[one][shared.argmax(axis=1)] == bucket[one]] if len(others) else others
                 if len(others):
-                    rows, matches = likely(signatures[one], signatures[others], needed)
-                    found.append((np.full(len(rows), ids[one]), ids[others[rows]], matches))
+                    values = np.concatenate([sets[o] for o in others])
+                    place = np.minimum(np.searchsorted(sets[one], values), n[one] - 1)
+                    starts = np.cumsum(n[others]) - n[others]
+                    both = np.add.reduceat(sets[one][place] == values, starts, dtype=np.int64)
+                    for other in others[100 * both >= percent * (n[one] + n[others] - both)]:
+                        if component[other] != component[one]:
+                            found.append((ids[one], ids[other]))
+                            inside = component[start:stop]
+                            inside[inside == component[other]] = component[one]
         if found:
-            a, b, matches = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(matches)], ["a", "b", "matches"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(x)) for x in zip(*found)], ["a", "b"])
 
-    return (rows.select("bucket", "i", "j", "id", "component", "n", "signature").repartition("bucket", "i", "j")
-            .sortWithinPartitions("bucket", "i", "j", F.xxhash64("id", "bucket"))
-            .mapInArrow(run, "a long, b long, matches long"))
+    rows = own_block(members).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("j", F.greatest("i", "other")).withColumn("i", F.least("i", "other"))
+    return by_group(rows.select("bucket", "i", "j", "id", "component", "n", "signature", "buckets", "shingles"),
+                    group, "a long, b long")
 
 
-def verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough.
+def full_sets(ids: DataFrame, docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
+    """``id`` and ``shingles`` of the texts that ``ids`` names, and of few others.
 
-    Only texts that a pair names are made into sets; a bitmap of fixed size finds them
-    while the texts are read, so the other texts are never shuffled.
+    A bitmap of fixed size finds them while the texts are read, so texts are never shuffled.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
     # Spark's bitmaps count places from 1
     parts = (ids.select((slot + 1).alias("s")).groupBy(F.bitmap_bucket_number("s").alias("part"))
@@ -223,6 +258,12 @@ def verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, key: str,
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(sets, pa.binary())],
                                                  ["id", "shingles"])
 
+    return written(docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"))
+                   .withColumn("s", slot).mapInArrow(wanted, "id long, shingles binary"), "shingles")
+
+
+def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     def similar(batches):
         for batch in batches:
             keep = []
@@ -233,9 +274,6 @@ def verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, key: str,
                     keep.append(row)
             yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
-    sets = (docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"))
-            .withColumn("s", slot).mapInArrow(wanted, "id long, shingles binary"))
-    sets = written(sets, "shingles")
     return (pairs.select("a", "b").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
 
@@ -254,20 +292,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: flo
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = written(banded.join(shared, "bucket").join(texts.select("id", "n", "signature"), "id"), "members")
 
-    # each text meets one centre per band, and goes on with the two it matches best
-    met = compare(members.withColumn("component", F.col("id")), percent, miss, across=False)
+    # each text meets one centre per band, and is verified against the two it matches best
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("matches"), "a"))
-    met = written(met.groupBy("a", "b").agg(F.max("matches").alias("matches")).withColumn("best", best)
-                  .where("best <= 2"), "pairs")
-    links = written(verify(met, docs, size, percent, key, text), "links")
-    found = connected_components(links)
-
-    # what is left between components
-    labelled = (members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    met = (meet_centres(members, percent, miss).groupBy("a", "b").agg(F.max("matches").alias("matches"))
+           .withColumn("best", best).where("best <= 2"))
+    met = written(met, "pairs")
+    sets = full_sets(met.select(F.explode(F.array("a", "b")).alias("id")), docs, size, key, text)
+    links = written(verify(met, sets, percent), "links")
+
+    # what shares a bucket and is in different components still
+    labelled = (members.join(connected_components(links), "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
     open_ = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = compare(labelled.join(open_.select("bucket"), "bucket"), percent, miss, across=True)
-    rest = written(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = links.union(verify(rest, docs, size, percent, key, text))
+    rest = written(labelled.join(open_.select("bucket"), "bucket"), "open")
+    sets = full_sets(rest.select("id"), docs, size, key, text)
+    links = links.union(link_across(rest.join(sets, "id").join(texts.select("id", "buckets"), "id"), percent, miss))
     found = connected_components(links)
 
     groups = (described.where("n > 0").groupBy("d1", "d2").agg(F.min("id").alias("id")).join(found, "id", "left")
