@@ -17,8 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-#: A paragraph: the start of a line, or up to 128 further characters of it.
-PARAGRAPH = r"(?m)^[^\n]{1,24}|[^\n]{1,128}"
+#: A paragraph: the start of a line, or up to 192 further characters of it.
+PARAGRAPH = r"(?m)^[^\n]{1,24}|[^\n]{1,192}"
 #: Cells of a fingerprint, and of the sketches that are tried one after another.
 PRINT_CELLS, CELLS = 12, (24, 96, 384)
 #: Digests of both versions that one part holds on average.
@@ -35,62 +35,71 @@ def entries(found: Column, sign: int) -> Column:
     return F.transform(found, lambda d: F.struct(F.lit(sign).alias("n"), d.alias("d"), F.xxhash64(d, F.lit(1)).alias("h")))
 
 
-def in_cell(entry: Column, cell: Column, cells: int) -> Column:
-    """Whether a cell is one of the entry's three, one in each third of the sketch."""
+def once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def placed(entry: Column, cells: int) -> Column:
+    """An entry with its three cells, one in each third of a sketch."""
     third = cells // 3
-    turn = F.floor(cell / third).cast("int")
-    bits = F.when(turn == 0, F.shiftright(entry["h"], 0)).when(turn == 1, F.shiftright(entry["h"], 16)).otherwise(
-        F.shiftright(entry["h"], 32))
-    return bits.bitwiseAND(F.lit(third - 1)) == cell - turn * third
+    place = lambda turn: (F.shiftright(entry["h"], 16 * turn).bitwiseAND(F.lit(third - 1)) + turn * third).cast("int")
+    return F.struct(entry["n"].alias("n"), entry["d"].alias("d"), entry["h"].alias("h"),
+                    *[place(turn).alias(f"p{turn}") for turn in range(3)])
 
 
-def add(cell: Column, entry: Column, times: int) -> Column:
-    return F.struct(cell["c"].alias("c"), (cell["n"] + entry["n"] * times).alias("n"),
-                    cell["d"].bitwiseXOR(entry["d"]).alias("d"), cell["h"].bitwiseXOR(entry["h"]).alias("h"))
+def with_entries(cell: Column, found: Column, times: int) -> Column:
+    """A cell after adding (1) or taking out (-1) those placed entries that belong in it."""
+    own = F.filter(found, lambda e: (e["p0"] == cell["c"]) | (e["p1"] == cell["c"]) | (e["p2"] == cell["c"]))
+    return F.aggregate(own, cell, lambda to, e: F.struct(
+        to["c"].alias("c"), (to["n"] + e["n"] * times).alias("n"),
+        to["d"].bitwiseXOR(e["d"]).alias("d"), to["h"].bitwiseXOR(e["h"]).alias("h")))
 
 
 def sketch(found: Column, cells: int) -> Column:
     """The cells of a sketch over signed entries."""
-    zero = lambda c: F.struct(c.alias("c"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("h"))
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda c: F.aggregate(
-        found, zero(c), lambda cell, e: F.when(in_cell(e, c, cells), add(cell, e, 1)).otherwise(cell)))
+    zero = F.lit(0).cast("long")
+    empty = F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda c: F.struct(
+        c.alias("c"), F.lit(0).alias("n"), zero.alias("d"), zero.alias("h")))
+    return once(F.transform(found, lambda e: placed(e, cells)),
+                lambda entries_: F.transform(empty, lambda c: with_entries(c, entries_, 1)))
 
 
 def peel(difference: Column, cells: int) -> Column:
     """Number of differing digests in a subtracted sketch; null if peeling gets stuck."""
-    full = lambda c: (c["n"] != 0) | (c["d"] != 0) | (c["h"] != 0)
+    full = lambda c: (c["n"] != 0) | (c["d"] != 0)
     single = lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["d"], F.lit(1)) == c["h"])
 
-    def round_(state: Column, _: Column) -> Column:
-        free = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: F.struct(c["n"].alias("n"), c["d"].alias("d"), c["h"].alias("h"))))
-        # an array of one element names the freed digests, so that they are found once
-        return F.transform(F.array(free), lambda out: F.struct(
-            F.filter(F.transform(state["cells"], lambda c: F.aggregate(
-                out, c, lambda cell, e: F.when(in_cell(e, c["c"], cells), add(cell, e, -1)).otherwise(cell))), full).alias("cells"),
-            (state["found"] + F.size(out)).alias("found")))[0]
+    def take_out(state: Column, _: Column) -> Column:
+        free = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: placed(c, cells)))
+        return once(free, lambda out: F.struct(
+            F.filter(F.transform(state["cells"], lambda c: with_entries(c, out, -1)), full).alias("cells"),
+            (state["found"] + F.size(out)).alias("found")))
 
     start = F.struct(F.filter(difference, full).alias("cells"), F.lit(0).alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(8)), start,
-                      lambda s, i: F.when(F.size(s["cells"]) == 0, s).otherwise(round_(s, i)))
-    return F.transform(F.array(end), lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))[0]
+                      lambda s, i: F.when(F.size(s["cells"]) == 0, s).otherwise(take_out(s, i)))
+    return once(end, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
+
+
+def differing(own: Column) -> Column:
+    """Number of digests that only one version has, from the smallest sketch that gives them."""
+    return F.coalesce(
+        *[peel(sketch(own, cells), cells) for cells in CELLS],
+        # two digests that share all their cells in the largest sketch are compared directly
+        F.size(F.filter(own, lambda e: ~F.exists(own, lambda x: (x["d"] == e["d"]) & (x["n"] != e["n"])))))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Similarity (0 to 1) of two digest sets, from the differences their sketches give."""
+    def compare(both: Column) -> Column:
+        parts = F.greatest(F.ceil(F.size(both) / PART), F.lit(1)).cast("int")
+        found = F.aggregate(F.sequence(F.lit(0), parts - 1), F.lit(0), lambda s, part: s + once(
+            F.filter(both, lambda e: F.pmod(e["d"], parts) == part), differing))
+        return once(found, lambda d: (F.size(both) - d) / (F.size(both) + d))
+
     both = F.concat(entries(one, 1), entries(other, -1))
-    parts = F.greatest(F.ceil(F.size(both) / PART), F.lit(1)).cast("int")
-
-    def differing(part: Column) -> Column:
-        inside = F.filter(both, lambda e: F.pmod(e["d"], parts) == part)
-        tried = lambda own: F.coalesce(
-            *[peel(sketch(own, cells), cells) for cells in CELLS],
-            # two digests that share all their cells in the largest sketch are compared directly
-            F.size(F.filter(own, lambda e: ~F.exists(own, lambda x: (x["d"] == e["d"]) & (x["n"] != e["n"])))))
-        return F.transform(F.array(inside), tried)[0]
-
-    total = F.size(one) + F.size(other)
-    found = F.aggregate(F.sequence(F.lit(0), parts - 1), F.lit(0), lambda s, part: s + differing(part))
-    return F.when(total == 0, 1.0).otherwise(F.transform(F.array(found), lambda d: (total - d) / (total + d))[0])
+    return once(both, lambda b: F.when(F.size(b) == 0, 1.0).otherwise(compare(b)))
 
 
 def fingerprint(found: Column) -> Column:
