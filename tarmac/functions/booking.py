@@ -58,3 +58,8 @@ def queue_order(booking_sec: str = "booking_sec", passenger_id: str = "passenger
 def flight_key_present(source: str = "source", dest: str = "dest",
                        travel_date: str = "travel_date") -> Column:
     return F.col(source).isNotNull() & F.col(dest).isNotNull() & F.col(travel_date).isNotNull()
+
+
+def utc_day(at: Column | str) -> Column:
+    """Day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))

@@ -77,10 +77,12 @@ def read_layout(cabin_layouts: DataFrame, layout_id: int = 1) -> CabinLayout:
     rows = (cabin_layouts.where(F.col("layout_id") == layout_id)
             .select("seat_class", "class_rank", "seat_rows", "seat_letters")
             .dropDuplicates(["seat_class"])
-            .limit(len(CLASS_RANK))
             .collect())
     if not rows:
         raise ValueError(f"cabin layout {layout_id} not found")
+    unknown = sorted(r["seat_class"] for r in rows if r["seat_class"].lower() not in CLASS_RANK)
+    if unknown:
+        raise ValueError(f"cabin layout {layout_id} has classes that no booking can be served in: {unknown}")
     return CabinLayout(tuple(
         CabinClass(r["seat_class"].lower(), int(r["class_rank"]), int(r["seat_rows"]),
                    r["seat_letters"]) for r in rows))

@@ -31,15 +31,6 @@ def names(cols: Iterable[str]) -> str:
     return ",".join(sorted(cols))
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread a frame with fewer partitions than task slots before a pass that
-    emits many rows per input row; a wide input is left as it is."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def _text(value: str) -> str:
     """A SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -123,7 +114,7 @@ def group_stats(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[
         h1 = F.array(*[F.xxhash64(c) for c in key_cols], F.lit(0).cast("long"))
         h2 = F.array(*[F.hash(c) for c in key_cols], F.lit(0))
         picked = [F.col(f"_e._i{j}") for j in range(width)]
-        keyed = (_spread(df).select(h1.alias("_h1"), h2.alias("_h2"), F.explode(catalog).alias("_e"),
+        keyed = (df.select(h1.alias("_h1"), h2.alias("_h2"), F.explode(catalog).alias("_e"),
                                     *[e.alias(n) for n, e in carried.items()])
                  .select(F.col("_e._sid").alias("_sid"),
                          F.struct(F.xxhash64(*[F.element_at("_h1", i) for i in picked]).alias("a"),
@@ -148,7 +139,7 @@ def fingerprint_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> dict[int
     blank = len(cols) + 1
     catalog = _catalog(sets, pos, width, blank)
     hashes = F.array(*[F.xxhash64(F.col(c), F.col(c).isNull()) for c in cols], F.lit(0).cast("long"))
-    prints = (_spread(df).select(hashes.alias("_h"), F.explode(catalog).alias("_e"))
+    prints = (df.select(hashes.alias("_h"), F.explode(catalog).alias("_e"))
               .select(F.col("_e._sid").alias("_sid"),
                       F.xxhash64(*[F.element_at("_h", F.col(f"_e._i{j}")) for j in range(width)])
                       .alias("_fp")))
@@ -198,8 +189,13 @@ def validate_fds(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     out = per_fd.groupBy("f.lhs", "f.rhs").agg(
         F.count(F.lit(1)).alias("groups"),
         F.count_if(~F.col("f.ok")).alias("violating_groups"))
-    return out.select("lhs", "rhs", "groups", "violating_groups",
-                      (F.col("violating_groups") == 0).alias("holds"))
+    # an empty table has no groups, but every dependency holds on it
+    asked = df.sparkSession.createDataFrame(
+        sorted({(names(lhs), names(rhs)) for lhs, rhs in fds}), "lhs string, rhs string")
+    count = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return (asked.join(out, ["lhs", "rhs"], "left")
+            .select("lhs", "rhs", count("groups"), count("violating_groups"))
+            .withColumn("holds", F.col("violating_groups") == 0))
 
 
 def attribute_closure(df: DataFrame, attr_sets: Sequence[Sequence[str]]) -> DataFrame:
@@ -251,11 +247,6 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int
     return {c: found.get(i, (0, 0)) for i, c in enumerate(columns)}
 
 
-def column_cardinalities(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Exact distinct values per column, null counted as one value."""
-    return {c: g for c, (g, _) in column_profile(df, columns).items()}
-
-
 def repeated_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows whose value in ``column`` occurs more than once (null equal to null).
 
@@ -281,18 +272,15 @@ def unique_sets(df: DataFrame, sets: Sequence[Sequence[str]], prof: dict[str, tu
                 sample_rows: int = 2_000) -> list[bool]:
     """Whether each column set identifies every row.
 
-    On a large table a sample of rows first rules out every set that
+    A sample of rows first rules out every set that
     repeats inside it (a repeat among sampled rows is a repeat in the
     table), and the rest are tested only on the rows whose pivot value
-    repeats, one pass per pivot.  A small table is tested in one pass.
+    repeats, one pass per pivot.
     """
     n = df.count()
     result = [False] * len(sets)
     todo = list(range(len(sets)))
-    if n <= 2 * sample_rows:
-        counts = set_group_counts(df, sets)
-        return [counts.get(i, (0, 1))[1] <= 1 for i in range(len(sets))]
-    sample = df.sample(False, min(1.0, sample_rows / n), seed=17)
+    sample = df.sample(False, min(1.0, sample_rows / max(n, 1)), seed=17)
     counts = fingerprint_counts(sample, [sets[i] for i in todo])
     todo = [i for j, i in enumerate(todo) if counts.get(j, (0, 1))[1] <= 1]
     for pivot, members in _by_pivot([sets[i] for i in todo], prof).items():
@@ -362,15 +350,8 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
             if all(c in implied for c in cols):
                 continue
             todo.append(s)
-        n = df.count()
-        groups = (_by_pivot(todo, prof) if n > 200_000
-                  else {"": list(range(len(todo)))} if todo else {})
-        for pivot, members in groups.items():
+        for pivot, members in _by_pivot(todo, prof).items():
             sets = [todo[j] for j in members]
-            if not pivot:
-                for r in determined_columns(df, sets).collect():
-                    found.setdefault(sets[r["_sid"]], set()).add(r["column_name"])
-                continue
             if prof[pivot][1] == 0:
                 for st in sets:
                     found[st] = set(cols)

@@ -188,18 +188,12 @@ def reservation_run(spark: SparkSession, data_dir: str, store: TableStore | None
     layout = inputs.layout
     matched = alloc.match_flights(passengers, flights)
 
-    def fresh_seats():
-        return alloc.build_seat_inventory(flights, layout)
-
     def reservations_of():
         return alloc.build_reservations(alloc.allocate(matched, layout), matched, layout)
 
     reservations = st.materialize("reservations", reservations_of)
-    if not st.has_rows("seats_marked"):
-        seats = st.materialize("seats", fresh_seats)
-        st.write("seats", alloc.mark_reserved(seats, reservations, match_class=True))
-        st.write("seats_marked", spark.range(1).select(F.lit(True).alias("done")))
-    seats = st.read("seats")
+    seats = st.materialize("seats", lambda: alloc.mark_reserved(
+        alloc.build_seat_inventory(flights, layout), reservations, match_class=True))
     checkins = st.materialize("checkins", lambda: alloc.derive_checkins(reservations, flights, seed))
     counts = [(name, df) for name, df in [
         ("passengers", passengers), ("airports", airports), ("flights", flights),

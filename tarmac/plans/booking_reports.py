@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.booking import class_key, class_or_invalid, is_valid_booking, valid_npass
+from tarmac.functions.booking import class_key, class_or_invalid, is_valid_booking, utc_day, valid_npass
 from tarmac.operators import allocation as alloc
 from tarmac.operators.cleaning import drop_incomplete_rows as drop_incomplete
 from tarmac.plans.booking_job import (
@@ -152,7 +152,7 @@ def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows(bookings: DataFrame) -> DataFrame:
     """Rows received on a UTC day after their travel date, with whole days late."""
-    arrival_day = F.to_date(F.col("received_at"))
+    arrival_day = utc_day(F.col("received_at"))
     return (bookings.where(F.col("travel_date").isNotNull()
                            & (arrival_day > F.col("travel_date")))
             .select("passenger_id", "travel_date", "received_at",

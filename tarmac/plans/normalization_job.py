@@ -4,6 +4,8 @@ them."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -245,7 +247,8 @@ def normalize_bookings(spark: SparkSession, data_dir: str, store: TableStore | N
 
 
 def _database(st: TableStore) -> str:
-    return "tarmac_" + "".join(ch if ch.isalnum() else "_" for ch in st.root.split("/")[-2])[:40]
+    """A database name of the store's own: a digest of its whole path."""
+    return "tarmac_" + hashlib.sha256(st.root.encode()).hexdigest()[:24]
 
 
 def load_normalized_tables(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

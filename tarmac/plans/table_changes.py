@@ -15,7 +15,7 @@ from tarmac.tables import BOOKINGS_SCHEMA, PASSENGERS_SCHEMA, read_table
 
 # Bookings received before this instant form the existing passengers table
 # in the insert example; later ones are the rows to insert.
-INSERT_CUTOFF = "2025-06-01 00:00:00"
+INSERT_CUTOFF = "2025-06-01 00:00:00+00:00"
 
 
 def update_seats(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -60,15 +60,12 @@ def insert_passengers(spark: SparkSession, data_dir: str, cutoff: str = INSERT_C
 def upsert_passengers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge booking records into an initially empty passengers table by passenger_id.
 
-    The merge runs twice over the same records to show that it is
-    repeatable; the second pass changes nothing.
+    Merging the same records again changes nothing.
     """
     st = _store(spark, data_dir, "upsert_passengers", store)
     incoming = read_table(spark, data_dir, "bookings").select(*BOOKINGS_SCHEMA.fieldNames())
     target = st.write("passengers", spark.createDataFrame([], BOOKINGS_SCHEMA))
-    for _ in range(2):
-        target = st.write("passengers", upsert_rows(target, incoming, ["passenger_id"], "received_at"))
-    return target
+    return st.write("passengers", upsert_rows(target, incoming, ["passenger_id"], "received_at"))
 
 
 def export_passengers_csv(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

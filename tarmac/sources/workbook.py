@@ -58,7 +58,7 @@ def read_spreadsheet_xml(spark: SparkSession, path: str) -> DataFrame:
 def _integer(text: Column) -> Column:
     """Integer value of the text, also of a whole-number decimal such as '34.0'."""
     d = text.try_cast("double")
-    whole = (d == F.floor(d)) & (d >= -2147483648) & (d <= 2147483647)
+    whole = text.rlike(r"^\s*[+-]?\d+(\.0*)?\s*$") & (d >= -2147483648) & (d <= 2147483647)
     return F.when(whole, d.cast("long").cast("int"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tarmac.functions.booking import CLASS_ORDER, flight_key_present
+from tarmac.functions.booking import CLASS_ORDER, flight_key_present, utc_day
 from tarmac.functions.seats import STANDARD_LAYOUT, CabinLayout
 from tarmac.streaming.sinks import (
     append_batches, latest_rows, read_batches, stream_source_path, upsert_batches,
@@ -80,7 +80,7 @@ def ingest_bookings(spark: SparkSession, source: str, table: str, checkpoint: st
 def late_arrivals(spark: SparkSession, source: str, table: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
     """Quarantine records received on a UTC day after their travel date, once per id."""
-    arrival_day = F.to_date("received_at")
+    arrival_day = utc_day(F.col("received_at"))
     late = (booking_stream(spark, source, files_per_batch)
             .where(F.col("travel_date").isNotNull() & (arrival_day > F.col("travel_date")))
             .dropDuplicates(["passenger_id"])
@@ -119,34 +119,35 @@ def _serve_flight(layout: CabinLayout):
         else:
             free = dict(capacity)
         out = []
-        for pdf in batches:
-            pdf = pdf.assign(_t=pdf["booking_sec"].fillna(-1)).sort_values(["_t", "passenger_id"])
-            for row in pdf.itertuples(index=False):
-                pid = int(row.passenger_id)
-                cls = row.requested_class.lower() if isinstance(row.requested_class, str) else None
-                n = None if pd.isna(row.npass) else int(row.npass)
-                grant = {c: 0 for c in CLASS_ORDER}
-                if cls not in CLASS_ORDER or n is None or n < 1:
-                    outcome = "invalid"
+        # a flight's rows can come in several chunks, and the queue runs over all of them
+        queue = pd.concat(list(batches))
+        queue = queue.assign(_t=queue["booking_sec"].fillna(-1)).sort_values(["_t", "passenger_id"])
+        for row in queue.itertuples(index=False):
+            pid = int(row.passenger_id)
+            cls = row.requested_class.lower() if isinstance(row.requested_class, str) else None
+            n = None if pd.isna(row.npass) else int(row.npass)
+            grant = {c: 0 for c in CLASS_ORDER}
+            if cls not in CLASS_ORDER or n is None or n < 1:
+                outcome = "invalid"
+            else:
+                i = CLASS_ORDER.index(cls)
+                order = [cls] + CLASS_ORDER[i + 1:][::-1] + CLASS_ORDER[:i][::-1]
+                whole = next((c for c in order if free[c] >= n), None)
+                if whole is not None:
+                    grant[whole] = n
+                    outcome = ("requested" if whole == cls else
+                               "upgraded" if CLASS_ORDER.index(whole) > i else "downgraded")
                 else:
-                    i = CLASS_ORDER.index(cls)
-                    order = [cls] + CLASS_ORDER[i + 1:][::-1] + CLASS_ORDER[:i][::-1]
-                    whole = next((c for c in order if free[c] >= n), None)
-                    if whole is not None:
-                        grant[whole] = n
-                        outcome = ("requested" if whole == cls else
-                                   "upgraded" if CLASS_ORDER.index(whole) > i else "downgraded")
-                    else:
-                        left = n
-                        for c in CLASS_ORDER:
-                            grant[c] = min(left, free[c])
-                            left -= grant[c]
-                        taken = n - left
-                        outcome = "split" if left == 0 else "partial" if taken else "cancelled"
+                    left = n
                     for c in CLASS_ORDER:
-                        free[c] -= grant[c]
-                out.append((pid, key[0], key[1], key[2], outcome,
-                            grant["first"], grant["business"], grant["economy"]))
+                        grant[c] = min(left, free[c])
+                        left -= grant[c]
+                    taken = n - left
+                    outcome = "split" if left == 0 else "partial" if taken else "cancelled"
+                for c in CLASS_ORDER:
+                    free[c] -= grant[c]
+            out.append((pid, key[0], key[1], key[2], outcome,
+                        grant["first"], grant["business"], grant["economy"]))
         state.update((free["first"], free["business"], free["economy"]))
         yield pd.DataFrame(out, columns=SERVED_SCHEMA.fieldNames())
 
