@@ -330,9 +330,7 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
     """All minimal FDs X -> A with 1 to ``max_lhs`` columns on the left.
 
     Sets containing a unique column are skipped above size one, since that
-    column alone already determines everything.  Each level is tested on
-    the rows whose pivot value repeats (see :func:`repeated_rows`), only for
-    the columns that smaller sets do not already determine.
+    column alone already determines everything.  Each level is one pass.
     """
     spark = df.sparkSession
     cols = sorted(df.columns)
@@ -350,14 +348,9 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
             if all(c in implied for c in cols):
                 continue
             todo.append(s)
-        for pivot, members in _by_pivot(todo, prof).items():
-            sets = [todo[j] for j in members]
-            if prof[pivot][1] == 0:
-                for st in sets:
-                    found[st] = set(cols)
-                continue
-            for r in determined_columns(repeated_rows(df, pivot), sets).collect():
-                found.setdefault(sets[r["_sid"]], set()).add(r["column_name"])
+        if todo:
+            for r in determined_columns(df, todo).collect():
+                found.setdefault(todo[r["_sid"]], set()).add(r["column_name"])
     rows = []
     for s, dets in found.items():
         below = set()
