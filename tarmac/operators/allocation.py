@@ -89,11 +89,12 @@ def _preference(cls: str) -> list[str]:
     return list(reversed(CLASS_ORDER[i + 1:])) + list(reversed(CLASS_ORDER[:i]))
 
 
-def _fold_sql(layout: CabinLayout) -> str:
+def _fold_sql() -> str:
     """The per-flight fold as a Spark SQL higher-order expression.
 
-    The state holds the free seats per class and the grants so far; each
-    step serves one booking ``x`` (fields pid, cls, n) in queue order.
+    The state starts from the columns first_left, business_left and economy_left
+    and holds the free seats per class and the grants so far; each step serves one
+    booking ``x`` (fields pid, cls, n) in queue order.
     """
     free = {"first": "acc.f", "business": "acc.b", "economy": "acc.e"}
     branches = []
@@ -118,15 +119,23 @@ def _fold_sql(layout: CabinLayout) -> str:
         "'out', concat(acc.out, array(named_struct("
         "'passenger_id', x.pid, 'gf', g.gf, 'gb', g.gb, 'ge', g.ge, 'target', t))))), 1)), 1)")
     start = (
-        f"named_struct('f', {layout.capacity('first')}, 'b', {layout.capacity('business')}, "
-        f"'e', {layout.capacity('economy')}, 'out', cast(array() as "
+        "named_struct('f', first_left, 'b', business_left, 'e', economy_left, 'out', cast(array() as "
         "array<struct<passenger_id:bigint,gf:int,gb:int,ge:int,target:string>>))")
     return f"aggregate(queue, {start}, (acc, x) -> {step}, acc -> acc.out)"
 
 
-def _serve_candidates(matched: DataFrame, layout: CabinLayout) -> DataFrame:
+def seats_left(free: DataFrame) -> DataFrame:
+    """Free seats per class of each flight that has any, from one row per free seat."""
+    return free.groupBy("flight_id").agg(*[
+        F.count_if(F.col("seat_class") == c).cast("int").alias(f"{c}_left") for c in CLASS_ORDER])
+
+
+def _serve_candidates(matched: DataFrame, layout: CabinLayout, left: DataFrame | None) -> DataFrame:
     """Fold the bookings that can still get a seat; one row per such booking."""
     limit = layout.total
+    if left is not None:
+        most = left.agg(F.max(sum(F.col(f"{c}_left") for c in CLASS_ORDER))).first()[0]
+        limit = max(limit, most or 0)
     # Invalid bookings sort after every valid one and are dropped after the
     # top-k, so the ranks of valid bookings are their queue positions among
     # valid bookings, and no validity filter is pushed under the
@@ -142,20 +151,28 @@ def _serve_candidates(matched: DataFrame, layout: CabinLayout) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(
             F.col("_rn").alias("rn"), F.col("passenger_id").alias("pid"),
             F.col("cls"), F.col("n")))).alias("queue"))
-    served = queues.select("flight_id", F.inline(F.expr(_fold_sql(layout))))
-    return served
+    whole = {f"{c}_left": F.lit(layout.capacity(c)) for c in CLASS_ORDER}
+    if left is None:
+        queues = queues.withColumns(whole)
+    else:
+        queues = queues.join(left, "flight_id", "left").withColumns(
+            {name: F.coalesce(F.col(name), seats).cast("int") for name, seats in whole.items()})
+    return queues.select("flight_id", F.inline(F.expr(_fold_sql())))
 
 
 def allocate(matched: DataFrame, layout: CabinLayout = STANDARD_LAYOUT,
-             keep: tuple[str, ...] = ()) -> DataFrame:
+             keep: tuple[str, ...] = (), left: DataFrame | None = None) -> DataFrame:
     """Serve every matched booking; one row per booking with its outcome.
 
     ``matched`` holds one row per passenger_id with ``flight_id`` attached
     (see :func:`match_flights`).  Columns: passenger_id, flight_id, outcome,
     first_seats, business_seats, economy_seats, then the ``keep`` columns of
     ``matched``.
+
+    ``left`` gives the seats still free on flights that were served before, as
+    :func:`seats_left` does; a flight that it does not list has the whole cabin.
     """
-    served = _serve_candidates(matched, layout)
+    served = _serve_candidates(matched, layout, left)
     cls = class_key()
     total = F.col("gf") + F.col("gb") + F.col("ge")
     outcome = (
@@ -195,37 +212,62 @@ def build_seat_inventory(flights: DataFrame, layout: CabinLayout = STANDARD_LAYO
                     F.lit(False).alias("is_reserved")))
 
 
-def build_reservations(allocation: DataFrame, matched: DataFrame,
-                       layout: CabinLayout = STANDARD_LAYOUT) -> DataFrame:
-    """One reservation per granted seat, with its seat label.
+def free_seats(seats: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Seats that nobody holds: flight_id, seat_class in lower case, seat_number, seat_id.
 
-    Inside a flight and class, free seats go out in seat position order to
-    the grants in queue order.  ``reservation_id`` numbers the seats by global
-    queue order (travel date, booking time with unknown first, booking id),
-    then class from economy up, then seat position.  Only granted bookings
-    are windowed by flight, and a flight has at most ``capacity`` of them.
+    Rows that name one seat (flight, class ignoring case, label) are that seat, under
+    their lowest seat_id.  It is free if every such row says so and no reservation
+    names it.  Rows without a flight, class or label are no seat.
+    """
+    key = ["flight_id", "seat_class", "seat_number"]
+    named = seats.withColumn("seat_class", F.lower("seat_class")).dropna(subset=key)
+    unreserved = F.coalesce(~F.col("is_reserved"), F.lit(False))
+    return (named.groupBy(*key).agg(F.min("seat_id").alias("seat_id"), F.bool_and(unreserved).alias("_free"))
+            .where("_free").drop("_free")
+            .join(reservations.withColumn("seat_class", F.lower("seat_class")).select(*key), key, "left_anti"))
+
+
+def granted_seats(allocation: DataFrame, layout: CabinLayout = STANDARD_LAYOUT,
+                  free: DataFrame | None = None) -> DataFrame:
+    """One row per granted seat, with its label.
+
+    ``allocation`` also holds travel_date and booking_sec.  Inside a flight and
+    class, seats go out in seat position order to the grants in queue order:
+    from the whole cabin, or from the ``free`` seats (see :func:`free_seats`)
+    by seat_id.  Only granted bookings are windowed by flight, and a flight has
+    at most as many of them as seats.
     """
-    grants = (allocation.where((F.col("first_seats") + F.col("business_seats")
-                                + F.col("economy_seats")) > 0)
-              .join(matched.select("passenger_id", "travel_date", "booking_sec"), "passenger_id"))
-    per_class = grants.select(
+    per_class = allocation.select(
         "passenger_id", "flight_id", "travel_date", "booking_sec",
-        F.explode(F.array(*[
+        F.inline(F.array(*[
             F.struct(F.lit(c).alias("seat_class"), F.lit(i).alias("class_pos"),
                      F.col(f"{c}_seats").alias("granted"))
-            for i, c in enumerate(CLASS_ORDER)])).alias("g"))
-    per_class = per_class.select("*", "g.*").drop("g").where(F.col("granted") > 0)
+            for i, c in enumerate(CLASS_ORDER)]))).where(F.col("granted") > 0)
     before = (Window.partitionBy("flight_id", "seat_class").orderBy(*queue_order())
               .rowsBetween(Window.unboundedPreceding, -1))
-    offset = F.coalesce(F.sum("granted").over(before), F.lit(0))
-    seats = (per_class.withColumn("_first_idx", offset + 1)
+    start = F.coalesce(F.sum("granted").over(before), F.lit(0)) + 1
+    seats = (per_class.withColumn("_first_idx", start)
              .select("passenger_id", "flight_id", "travel_date", "booking_sec",
                      "seat_class", "class_pos",
                      F.explode(F.sequence(F.col("_first_idx"),
                                           F.col("_first_idx") + F.col("granted") - 1)).alias("_idx")))
-    seats = seats.withColumn("seat_number", seat_label(layout, F.col("seat_class"), F.col("_idx")))
+    if free is None:
+        return seats.withColumn("seat_number", seat_label(layout, F.col("seat_class"), F.col("_idx")))
+    place = F.row_number().over(Window.partitionBy("flight_id", "seat_class").orderBy("seat_id"))
+    numbered = free.select("flight_id", "seat_class", "seat_number", place.cast("long").alias("_idx"))
+    return seats.join(numbered, ["flight_id", "seat_class", "_idx"])
+
+
+def build_reservations(allocation: DataFrame, layout: CabinLayout = STANDARD_LAYOUT,
+                       free: DataFrame | None = None) -> DataFrame:
+    """One numbered reservation per granted seat (see :func:`granted_seats`).
+
+    ``reservation_id`` numbers the seats by global queue order (travel date,
+    booking time with unknown first, booking id), then class from economy up,
+    then seat position.
+    """
     numbered = dense_ids(
-        seats,
+        granted_seats(allocation, layout, free),
         [F.col("travel_date").asc_nulls_first(), F.col("booking_sec").asc_nulls_first(),
          F.col("passenger_id").asc(), F.col("class_pos").asc(), F.col("_idx").asc()],
         "reservation_id")

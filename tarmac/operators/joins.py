@@ -11,10 +11,10 @@ def left_join_nullable(left: DataFrame, right: DataFrame, on: Column, left_key:
 
     A null key never matches, yet a shuffle join hashes every null-key row to
     the same task, so a column that is null for a third of the rows makes one
-    task do a third of the work.  Rows with a null key skip the join and get
-    null right-side columns instead; only the rest are shuffled.
+    task do a third of the work.  A second join key spreads those rows by a
+    hash of their values; it is 0 for all others and on the right side.
     """
-    present = left.where(F.col(left_key).isNotNull()).join(right, on, "left")
-    missing = left.where(F.col(left_key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
-    return present.unionByName(missing)
+    spread = F.when(F.col(left_key).isNull(), F.xxhash64(*left.columns)).otherwise(F.lit(0))
+    joined = left.withColumn("_spread", spread).join(
+        right.withColumn("_zero", F.lit(0).cast("long")), on & (F.col("_spread") == F.col("_zero")), "left")
+    return joined.drop("_spread", "_zero")

@@ -14,6 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def append_rows(target: DataFrame, rows: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Add all ``rows`` (INSERT).  Columns that they lack take their default, else null."""
+    defaults = defaults or {}
+    return target.unionByName(rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in target.schema.fields]))
+
+
 def insert_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``rows`` whose key is not yet in ``target`` (INSERT IGNORE).
 

@@ -57,7 +57,12 @@ class BookingInputs:
 
     @cached_property
     def reservations(self) -> DataFrame:
-        return alloc.build_reservations(self.allocation, self.matched, self.layout)
+        return reservations_of(self.matched, self.layout)
+
+
+def reservations_of(matched: DataFrame, layout: CabinLayout) -> DataFrame:
+    """Serve matched bookings and number the seats they get."""
+    return alloc.build_reservations(alloc.allocate(matched, layout, ("travel_date", "booking_sec")), layout)
 
 
 def _store(spark: SparkSession, data_dir: str, job: str, store: TableStore | None) -> TableStore:
@@ -110,6 +115,17 @@ def booking_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         "passenger_id", "flight_id", "queue_pos", "earlier_demand")
 
 
+def queue_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking with a flight, listed as served: by travel day, booking time and id."""
+    inputs = BookingInputs(spark, data_dir)
+    named = unique_bookings(inputs.bookings, "firstname", "lastname", "source", "dest", "travel_date",
+                            "requested_class", "booking_sec", "npass")
+    queue = alloc.booking_queue(alloc.match_flights(named, inputs.flights))
+    return queue.select("flight_id", "queue_pos", "passenger_id", "firstname", "lastname", "source", "dest",
+                        "travel_date", "requested_class", "booking_sec", "npass").orderBy(
+        "travel_date", F.col("booking_sec").asc_nulls_first(), "passenger_id")
+
+
 def allocate_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats granted per class and the outcome of every booking with a flight."""
     return BookingInputs(spark, data_dir).allocation
@@ -187,11 +203,7 @@ def reservation_run(spark: SparkSession, data_dir: str, store: TableStore | None
     flights = st.materialize("flights", lambda: inputs.flights)
     layout = inputs.layout
     matched = alloc.match_flights(passengers, flights)
-
-    def reservations_of():
-        return alloc.build_reservations(alloc.allocate(matched, layout), matched, layout)
-
-    reservations = st.materialize("reservations", reservations_of)
+    reservations = st.materialize("reservations", lambda: reservations_of(matched, layout))
     seats = st.materialize("seats", lambda: alloc.mark_reserved(
         alloc.build_seat_inventory(flights, layout), reservations, match_class=True))
     checkins = st.materialize("checkins", lambda: alloc.derive_checkins(reservations, flights, seed))

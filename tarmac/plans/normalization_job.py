@@ -280,19 +280,22 @@ def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rejoined normalized tables with the wide table as multisets."""
     wide = wide_table(spark, data_dir)
     back = rejoin({name: project_norm(wide, name) for name in NORM_TABLES})
-    counts = (wide.count(), back.count(), wide.exceptAll(back).count(), back.exceptAll(wide).count())
-    return spark.createDataFrame(
-        [(*counts, counts[2] == 0 and counts[3] == 0)],
-        "wide_rows bigint, rejoined_rows bigint, missing_rows bigint, extra_rows bigint, lossless boolean")
-
-
-def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                      report: list | None = None) -> DataFrame:
+    sides = wide.withColumns({"w": F.lit(1), "b": F.lit(0)}).unionByName(
+        back.withColumns({"w": F.lit(0), "b": F.lit(1)}))
+    copies = sides.groupBy(*wide.columns).agg(F.sum("w").alias("w"), F.sum("b").alias("b"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    return copies.agg(
+        total("w").alias("wide_rows"), total("b").alias("rejoined_rows"),
+        total(F.greatest(F.col("w") - F.col("b"), F.lit(0))).alias("missing_rows"),
+        total(F.greatest(F.col("b") - F.col("w"), F.lit(0))).alias("extra_rows"),
+    ).withColumn("lossless", F.expr("missing_rows = 0 AND extra_rows = 0"))
+
+
+def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run the whole analysis and return rows per loaded table.
 
-    Verdicts (profile, dependencies, keys, normal forms, decomposition) are
-    computed on the executors and appended to ``report`` as small
-    DataFrames, one per check, for the caller to show or store.
+    The verdict of each check (profile, dependencies, keys, normal forms,
+    decomposition) becomes a table ``verdict_<check>`` of the store.
     """
     st = _store(spark, data_dir, "normalization", store)
     export_wide_table(spark, data_dir, st)
@@ -311,8 +314,8 @@ def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | No
         "check_bcnf": nf.check_bcnf(wide, DECLARED_FDS, checked),
         "decompose": nf.decomposition_report(wide, nf.decompose(wide, DECLARED_FDS, checked)),
     }
-    if report is not None:
-        report.extend(verdicts.items())
+    for name, verdict in verdicts.items():
+        st.write(f"verdict_{name}", verdict)
     return load_normalized_tables(spark, data_dir, st)
 
 

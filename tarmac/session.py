@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoint files go when nothing refers to them any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (ids already seen, seats left per flight) can outgrow
     # executor memory; RocksDB keeps it on local disk, checkpointed remotely.
@@ -61,10 +63,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, setting a local one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is.  A session without one (a laptop or a test) gets a fresh folder.
+    is; without it a cluster session fails, as executors would write to their own
+    disks.  A local session without one (a laptop or a test) gets a fresh folder.
     """
     found = checkpoint_dir(spark)
     if not found:
+        if not spark.sparkContext.master.partition("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         found = tempfile.mkdtemp(prefix="tarmac-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(found)

@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.session import default_store_root
@@ -39,8 +40,14 @@ class TableStore:
 
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str) -> "TableStore":
-        """The store holding the outputs derived from the tables in ``data_dir``."""
-        digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        """The store holding the outputs derived from the tables in ``data_dir``.
+
+        Names, sizes and times of the input files are part of its name, so outputs
+        of earlier files are never taken for those of changed ones.
+        """
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+                 .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+        digest = hashlib.sha1(f"{data_dir.rstrip('/')} {tuple(files)}".encode()).hexdigest()[:12]
         return cls(spark, default_store_root(spark, f"input-{digest}-l{LAYOUT_VERSION}"))
 
     def table_dir(self, name: str) -> str:

@@ -9,16 +9,15 @@ that arrives days after its travel date still counts.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarmac.functions.booking import CLASS_ORDER, flight_key_present, utc_day
 from tarmac.functions.seats import STANDARD_LAYOUT, CabinLayout
+from tarmac.operators.allocation import allocate
 from tarmac.streaming.sinks import (
-    append_batches, latest_rows, read_batches, stream_source_path, upsert_batches,
+    append_batches, latest_rows, read_batches, stream_source_path, upsert_batches, write_batch,
 )
 from tarmac.tables import BOOKINGS_SCHEMA
 
@@ -108,66 +107,28 @@ def route_counts_hourly(spark: SparkSession, source: str, table: str, checkpoint
     return latest_rows(spark, table, ROUTE_HOUR_SCHEMA, ["source", "dest", "window_start"])
 
 
-def _serve_flight(layout: CabinLayout):
-    """Per-flight state machine for :func:`allocate_stream` (runs in pandas per group)."""
-    capacity = {c: layout.capacity(c) for c in CLASS_ORDER}
-
-    def step(key, batches, state: GroupState):
-        if state.exists:
-            f, b, e = state.get
-            free = {"first": f, "business": b, "economy": e}
-        else:
-            free = dict(capacity)
-        out = []
-        # a flight's rows can come in several chunks, and the queue runs over all of them
-        queue = pd.concat(list(batches))
-        queue = queue.assign(_t=queue["booking_sec"].fillna(-1)).sort_values(["_t", "passenger_id"])
-        for row in queue.itertuples(index=False):
-            pid = int(row.passenger_id)
-            cls = row.requested_class.lower() if isinstance(row.requested_class, str) else None
-            n = None if pd.isna(row.npass) else int(row.npass)
-            grant = {c: 0 for c in CLASS_ORDER}
-            if cls not in CLASS_ORDER or n is None or n < 1:
-                outcome = "invalid"
-            else:
-                i = CLASS_ORDER.index(cls)
-                order = [cls] + CLASS_ORDER[i + 1:][::-1] + CLASS_ORDER[:i][::-1]
-                whole = next((c for c in order if free[c] >= n), None)
-                if whole is not None:
-                    grant[whole] = n
-                    outcome = ("requested" if whole == cls else
-                               "upgraded" if CLASS_ORDER.index(whole) > i else "downgraded")
-                else:
-                    left = n
-                    for c in CLASS_ORDER:
-                        grant[c] = min(left, free[c])
-                        left -= grant[c]
-                    taken = n - left
-                    outcome = "split" if left == 0 else "partial" if taken else "cancelled"
-                for c in CLASS_ORDER:
-                    free[c] -= grant[c]
-            out.append((pid, key[0], key[1], key[2], outcome,
-                        grant["first"], grant["business"], grant["economy"]))
-        state.update((free["first"], free["business"], free["economy"]))
-        yield pd.DataFrame(out, columns=SERVED_SCHEMA.fieldNames())
-
-    return step
-
-
 def allocate_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                     layout: CabinLayout = STANDARD_LAYOUT, files_per_batch: int | None = None) -> DataFrame:
-    """Serve bookings first come, first served as they arrive, flight by flight.
+    """Serve bookings first come, first served as they arrive.
 
-    Each flight keeps its free seats per class in the stream's state, so
-    later batches continue from the seats earlier ones left; re-sent copies
-    are dropped before they reach a flight.  Inside a batch a flight's
-    bookings are served in queue order, so within one batch the result
-    equals the batch allocation.
+    Each batch is allocated like a whole table, from the seats that earlier
+    batches left on its flights; re-sent copies are dropped before.  A replayed
+    batch reads only the batches before it, so it grants the same seats again.
     """
+    flight = ["source", "dest", "travel_date"]
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.withColumn("flight_id", F.struct(*flight)).persist()
+        served = read_batches(batch.sparkSession, table, SERVED_SCHEMA, before=batch_id)
+        left = (served.where("outcome NOT IN ('cancelled', 'invalid')")
+                .groupBy(F.struct(*flight).alias("flight_id"))
+                .agg(*[(F.lit(layout.capacity(c)) - F.sum(f"{c}_seats")).cast("int").alias(f"{c}_left")
+                       for c in CLASS_ORDER]))
+        write_batch(allocate(arrived, layout, tuple(flight), left).select(*SERVED_SCHEMA.fieldNames()),
+                    table, batch_id)
+        arrived.unpersist()
+
     rows = (booking_stream(spark, source, files_per_batch).where(flight_key_present())
             .dropDuplicates(["passenger_id"]))
-    served = rows.groupBy("source", "dest", "travel_date").applyInPandasWithState(
-        _serve_flight(layout), SERVED_SCHEMA, "f int, b int, e int", "append",
-        GroupStateTimeout.NoTimeout)
-    _run(served, append_batches(table, SERVED_SCHEMA), checkpoint)
+    _run(rows, serve, checkpoint)
     return read_batches(spark, table, SERVED_SCHEMA)

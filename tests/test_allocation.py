@@ -116,8 +116,8 @@ def test_reservations_are_consistent(spark, sf001):
 def test_reservations_hand_out_seats_in_position_order(spark):
     rows = [(1, 1, "economy", 3, "requested", ()), (1, 2, "economy", 2, "", ())]
     matched = _matched(spark, rows).withColumn("travel_date", F.lit("2025-01-01").cast("date"))
-    alloc = A.allocate(matched, TINY)
-    res = A.build_reservations(alloc, matched, TINY).orderBy("reservation_id").collect()
+    alloc = A.allocate(matched, TINY, ("travel_date", "booking_sec"))
+    res = A.build_reservations(alloc, TINY).orderBy("reservation_id").collect()
     assert [(r["passenger_id"], r["seat_class"], r["seat_number"]) for r in res] == [
         (1, "economy", "1A"), (1, "economy", "1B"), (1, "economy", "1C"),
         (2, "first", "1A"), (2, "first", "1B")]
