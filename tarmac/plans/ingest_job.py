@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans.booking_job import _store
 from tarmac.sources.store import TableStore
-from tarmac.sources.workbook import ROWS_SCHEMA, read_spreadsheet_xml, records_from_rows
+from tarmac.sources.workbook import ROWS_SCHEMA, read_spreadsheet_xml, records_from_rows, text_records
 from tarmac.tables import read_table
 
 
@@ -33,3 +33,12 @@ def ingest_workbook_files(spark: SparkSession, path: str, store: TableStore,
                           overwrite: bool = False) -> DataFrame:
     """Typed booking records straight from spreadsheet XML workbooks under ``path``."""
     return ingest_rows(read_spreadsheet_xml(spark, path), store, overwrite)
+
+
+def convert_workbooks(spark: SparkSession, path: str, store: TableStore, overwrite: bool = False) -> DataFrame:
+    """Convert the spreadsheet XML workbooks under ``path`` to headed CSV, text as it is.
+
+    Skipped when a committed, non-empty CSV exists, unless ``overwrite`` is set.
+    """
+    records = text_records(read_spreadsheet_xml(spark, path))
+    return store.materialize("records", lambda: records, overwrite, "csv", records.schema)

@@ -78,6 +78,24 @@ def _seconds(text: Column) -> Column:
     return F.when(valid, h.cast("int") * 3600 + mi.cast("int") * 60 + s.cast("int"))
 
 
+def _filled_rows(rows: DataFrame, width: int) -> DataFrame:
+    """Rows that hold a record, with their first ``width`` cells as ``_c``."""
+    cut = F.slice("cells", 1, width)
+    cells = F.transform(cut, lambda c: F.when(c != "", c))
+    return (rows.where(F.size("cells") >= width)
+            .withColumn("_c", cells)
+            .where(~F.col("_c").eqNullSafe(F.array(*[F.lit(h) for h in HEADER])))
+            .where(F.exists("_c", lambda c: c.isNotNull())))
+
+
+def text_records(rows: DataFrame) -> DataFrame:
+    """Records of raw rows as ten text columns named by the header, text as it is.
+
+    Drops the same rows as :func:`records_from_rows`.
+    """
+    return _filled_rows(rows, len(HEADER)).select(*[F.get(F.col("_c"), i).alias(h) for i, h in enumerate(HEADER)])
+
+
 def records_from_rows(rows: DataFrame, width: int = len(HEADER)) -> DataFrame:
     """Typed booking records from raw rows.
 
@@ -85,12 +103,7 @@ def records_from_rows(rows: DataFrame, width: int = len(HEADER)) -> DataFrame:
     ``width``; repeated header rows and rows whose cells are all null or
     empty are dropped.  Empty cells become null; other text is kept as is.
     """
-    cut = F.slice("cells", 1, width)
-    cells = F.transform(cut, lambda c: F.when(c != "", c))
-    kept = (rows.where(F.size("cells") >= width)
-            .withColumn("_c", cells)
-            .where(~F.col("_c").eqNullSafe(F.array(*[F.lit(h) for h in HEADER])))
-            .where(F.exists("_c", lambda c: c.isNotNull())))
+    kept = _filled_rows(rows, width)
     c = [F.get(F.col("_c"), i) for i in range(width)]
     return kept.select(
         "workbook", "sheet", "row_no",
