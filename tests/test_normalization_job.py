@@ -35,3 +35,6 @@ def test_load_and_rerun_give_same_counts(spark, sf001, store):
     again = sorted(map(tuple, nj.normalization_run(spark, sf001, store).collect()))
     want = sorted(map(tuple, nj.normalize_bookings(spark, sf001, store).collect()))
     assert first == again == want
+    for name in ("validate_fds", "check_bcnf", "candidate_keys"):
+        verdict = getattr(nj, name)(spark, sf001)
+        assert sorted(map(tuple, store.read(f"verdict_{name}").collect())) == sorted(map(tuple, verdict.collect()))
