@@ -17,6 +17,9 @@ text, also a null or empty one, ends with an end token.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -34,8 +37,21 @@ BLOCKS = ("keys {kind}, learned array<boolean>, lengths binary, codes binary, wo
           "classes array<int>, counts array<long>, contexts array<int>, seen array<long>")
 
 
+@cache
+def ending_class(ending: bytes) -> int:
+    return xxhash.xxh32_intdigest(ending) % CLASSES
+
+
 def word_class(word: bytes) -> int:
-    return xxhash.xxh32_intdigest(word[-2:]) % CLASSES
+    return ending_class(word[-2:])
+
+
+def new_vocabulary() -> defaultdict[bytes, int]:
+    """Codes of words, given in the order in which they are first asked for."""
+    words: defaultdict[bytes, int] = defaultdict()
+    words.default_factory = words.__len__
+    words[END] = 0
+    return words
 
 
 def planes(codes: np.ndarray) -> bytes:
@@ -53,7 +69,7 @@ def read_blocks(docs: DataFrame, learn: Column, key: str, text: str) -> DataFram
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches):
-        keys, learned, lengths, codes, words, size, keytype = [], [], [], [], {END: 0}, 0, None
+        keys, learned, lengths, codes, words, size, keytype = [], [], [], [], new_vocabulary(), 0, None
 
         def block():
             tokens = np.concatenate(codes)
@@ -62,7 +78,8 @@ def read_blocks(docs: DataFrame, learn: Column, key: str, text: str) -> DataFram
             c = classes[tokens].astype(np.int32)
             # texts start as if after two end tokens; the end token before a text is real
             before, skip = previous(c, np.array(lengths), classes[0])
-            contexts, seen = np.unique(((before * CLASSES + skip) * CLASSES + c)[inside], return_counts=True)
+            times = np.bincount(((before * CLASSES + skip) * CLASSES + c)[inside])
+            contexts = np.flatnonzero(times)
             column = lambda v, t: pa.array([v], t)
             return pa.RecordBatch.from_arrays([
                 column(keys, pa.list_(keytype)), column(learned, pa.list_(pa.bool_())),
@@ -70,26 +87,24 @@ def read_blocks(docs: DataFrame, learn: Column, key: str, text: str) -> DataFram
                 column(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64), pa.list_(pa.int64())),
                 column(classes.astype(np.int32), pa.list_(pa.int32())),
                 column(np.bincount(tokens[inside], minlength=len(words)), pa.list_(pa.int64())),
-                column(contexts.astype(np.int32), pa.list_(pa.int32())), column(seen.astype(np.int64), pa.list_(pa.int64()))],
+                column(contexts.astype(np.int32), pa.list_(pa.int32())), column(times[contexts], pa.list_(pa.int64()))],
                 ["keys", "learned", "lengths", "codes", "words", "classes", "counts", "contexts", "seen"])
 
         for batch in batches:
             keytype = batch.schema.field(0).type
             for k, value, own in zip(*(batch.column(i) for i in range(3))):
-                found = (value.as_py() or "").encode("utf-8", "replace").translate(LOWER).split()
+                found = (value.as_py() or b"").translate(LOWER).split()
                 found.append(END)
-                for w in set(found).difference(words):
-                    words[w] = len(words)
                 codes.append(np.fromiter(map(words.__getitem__, found), np.int64, len(found)))
                 keys.append(k.as_py()), learned.append(bool(own.as_py())), lengths.append(len(found))
                 size += len(found)
                 if size >= BLOCK:
                     yield block()
-                    keys, learned, lengths, codes, words, size = [], [], [], [], {END: 0}, 0
+                    keys, learned, lengths, codes, words, size = [], [], [], [], new_vocabulary(), 0
         if keys:
             yield block()
 
-    return (docs.select(F.col(f"`{key}`").alias("k"), F.col(f"`{text}`").alias("t"), learn.alias("learn"))
+    return (docs.select(F.col(f"`{key}`").alias("k"), F.col(f"`{text}`").cast("binary").alias("t"), learn.alias("learn"))
             .mapInArrow(run, BLOCKS.format(kind=f"array<{kind}>")))
 
 
@@ -179,39 +194,38 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         .groupBy("x.contexts").agg(F.sum("x.seen").alias("n"))
         .select(F.floor(F.col("contexts") / CLASSES).cast("long").alias("context"),
                 (F.col("contexts") % CLASSES).alias("class"), "n"), "contexts")
-    words = (blocks.select("block", F.posexplode(F.arrays_zip("words", "classes", "counts")).alias("place", "x"))
-             .select("block", "place", "x.*"))
-    counts = written(words.groupBy("words").agg(F.first("classes").alias("class"), F.sum("counts").alias("n")), "words")
+    words = blocks.select(F.explode(F.arrays_zip("words", "classes", "counts")).alias("x")).select("x.*")
+    counts = written(words.groupBy("words").agg(F.min("classes").alias("class"), F.sum("counts").alias("n")), "words")
     sizes = np.zeros((2, CLASSES))
     for r in counts.where("n > 0").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         sizes[:, r["class"]] = r.n, r.words
     table = train(contexts).log_p(np.arange(CLASSES ** 2)) / np.log(10)
     shared = spark.sparkContext.broadcast((sizes, table))
 
-    def run(batches):
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         sizes, table = shared.value
         n, different = sizes.sum(axis=1)
         in_class = np.log10(sizes.sum(axis=0) + 1)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                keys, classes, totals = (batch.column(i)[row].values for i in (0, 3, 4))
-                lengths = np.frombuffer(batch.column(1)[row].as_py(), np.int64)
-                codes, classes, totals = from_planes(batch.column(2)[row].as_py()), classes.to_numpy(), totals.to_numpy()
-                starts, c = np.cumsum(lengths) - lengths, classes[codes]
-                before, skip = previous(c, lengths, classes[0])
-                log_count = np.log10(totals + 1)
-                base = (log_count - np.log10(n + different + 1))[codes]
-                score = (log_count - in_class[classes])[codes] + table[before * CLASSES + skip, c]
-                yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(lengths), pa.array(np.add.reduceat((totals > 0)[codes], starts, dtype=np.int64)),
-                     pa.array(np.full(len(keys), int(n))), pa.array(np.add.reduceat(base, starts)),
-                     pa.array(np.add.reduceat(score, starts))],
-                    ["k", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    totals = (words.select("block", "place", "words").join(counts.select("words", "n"), "words").groupBy("block")
-              .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "n"))), lambda x: x["n"]).alias("totals")))
+        keys, classes = (block[c].combine_chunks().flatten() for c in ("keys", "classes"))
+        lengths, codes = np.frombuffer(block["lengths"][0].as_py(), np.int64), from_planes(block["codes"][0].as_py())
+        classes, times = classes.to_numpy(), np.zeros(len(classes), np.int64)
+        if totals.num_rows:
+            times[totals["place"].to_numpy()] = totals["n"].to_numpy()
+        starts, c = np.cumsum(lengths) - lengths, classes[codes]
+        before, skip = previous(c, lengths, classes[0])
+        log_count = np.log10(times + 1)
+        base = (log_count - np.log10(n + different + 1))[codes]
+        by_model = (log_count - in_class[classes])[codes] + table[before * CLASSES + skip, c]
+        return pa.table(
+            [keys, pa.array(lengths), pa.array(np.add.reduceat((times > 0)[codes], starts, dtype=np.int64)),
+             pa.array(np.full(len(keys), int(n))), pa.array(np.add.reduceat(base, starts)),
+             pa.array(np.add.reduceat(by_model, starts))],
+            ["k", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    totals = (blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "words"))
+              .join(counts.where("n > 0").select("words", "n"), "words").select("of", "place", "n"))
     kind = docs.schema[key].dataType.simpleString()
-    return (blocks.select("block", "keys", "lengths", "codes", "classes").join(totals, "block")
-            .select("keys", "lengths", "codes", "classes", "totals")
-            .mapInArrow(run, f"k {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return (blocks.select("block", "keys", "lengths", "codes", "classes").groupBy("block")
+            .cogroup(totals.groupBy("of"))
+            .applyInArrow(score, f"k {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("k", key))
