@@ -2,43 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.booking import class_or_invalid, flight_key_present, is_valid_booking
+from tarmac.session import ensure_checkpoint_dir
 from tarmac.tables import read_table, unique_bookings
 
 
+def forecast_demand(bookings: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Forecast the seats demanded per route and travel day, ``horizon_days`` before it.
+
+    A route's booking curve (the share of its seats already booked at the
+    horizon) is learned only from its travel days that had ended before the
+    forecast was due, and from records received by the end of those days.
+    A route without such history takes the curve of all routes, and the first
+    days of all, which have none, are forecast as the seats known.
+    """
+    b = bookings.where(flight_key_present() & is_valid_booking())
+    day = F.unix_date("travel_date")
+    lead = day - F.floor(F.unix_seconds("received_at") / 86400)
+    seats_if = lambda known: F.coalesce(F.sum(F.when(known, F.col("npass"))), F.lit(0)).cast("double")
+    per_day = b.groupBy("source", "dest", "travel_date", day.alias("day")).agg(
+        seats_if(lead >= horizon_days).alias("known"), seats_if(lead >= 0).alias("in_time"),
+        F.sum("npass").cast("double").alias("actual"))
+
+    past = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -horizon_days - 1)
+    route_past = (Window.partitionBy("source", "dest").orderBy("day")
+                  .rangeBetween(Window.unboundedPreceding, -horizon_days - 1))
+    share = lambda w: F.when(F.sum("in_time").over(w) > 0, F.sum("known").over(w) / F.sum("in_time").over(w))
+    # one row per travel day
+    all_routes = (per_day.groupBy("day").agg(F.sum("known").alias("known"), F.sum("in_time").alias("in_time"))
+                  .select("day", share(past).alias("share_of_all")))
+    curve = F.coalesce(F.nullif("share", F.lit(0.0)), F.nullif("share_of_all", F.lit(0.0)), F.lit(1.0))
+    return (per_day.withColumn("share", share(route_past)).join(all_routes, "day")
+            .select("source", "dest", "travel_date", F.col("known").cast("bigint").alias("seats_known"),
+                    F.round(F.col("known") / curve, 2).alias("forecast_seats"),
+                    F.col("actual").cast("bigint").alias("actual_seats"))
+            .withColumn("abs_error", F.abs(F.col("forecast_seats") - F.col("actual_seats"))))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
-    """Forecast final seats demanded per route and travel day from bookings known
-    ``horizon_days`` before departure.
+    """Forecast of every route and travel day in the bookings, beside the final demand.
 
-    Each route's booking curve (the share of its final seats already booked
-    at the horizon) is learned from its *other* travel days, so every
-    forecast is made without its own outcome (leave one day out).  Routes
-    with no other history fall back to the curve of all routes.
     Columns: source, dest, travel_date, seats_known, forecast_seats,
     actual_seats, abs_error.
     """
-    b = unique_bookings(read_table(spark, data_dir, "bookings"), "source", "dest", "travel_date",
-                        "requested_class", "npass", "received_at").where(
-        flight_key_present() & is_valid_booking())
-    lead = F.datediff(F.col("travel_date"), F.to_date("received_at"))
-    per_day = b.groupBy("source", "dest", "travel_date").agg(
-        F.sum(F.when(lead >= horizon_days, F.col("npass")).otherwise(0)).cast("double").alias("known"),
-        F.sum("npass").cast("double").alias("actual"))
-    route = Window.partitionBy("source", "dest")
-    known_rest = F.sum("known").over(route) - F.col("known")
-    actual_rest = F.sum("actual").over(route) - F.col("actual")
-    totals = per_day.agg(F.sum("known").alias("k"), F.sum("actual").alias("a")).first()
-    global_share = (totals["k"] / totals["a"]) if totals and totals["a"] else 1.0
-    share = F.when(actual_rest > 0, known_rest / actual_rest).otherwise(F.lit(global_share))
-    forecast = F.when(share > 0, F.col("known") / share).otherwise(F.col("known"))
-    out = per_day.select("source", "dest", "travel_date",
-                         F.col("known").cast("bigint").alias("seats_known"),
-                         F.round(forecast, 2).alias("forecast_seats"),
-                         F.col("actual").cast("bigint").alias("actual_seats"))
-    return out.withColumn("abs_error", F.abs(F.col("forecast_seats") - F.col("actual_seats")))
+    return forecast_demand(unique_bookings(
+        read_table(spark, data_dir, "bookings"), "source", "dest", "travel_date", "requested_class",
+        "npass", "received_at"), horizon_days)
 
 
 def checkin_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,28 +83,50 @@ FEATURES = ["age", "npass", "booking_hour", "lead_days", "seat_first", "seat_bus
             "requested_invalid", "unknown_booking"]
 
 
+def in_test_share(test_share: float) -> Column:
+    """Whether a reservation is held out; all seats of a party are on the same side."""
+    party = F.when(F.col("passenger_id").isNotNull(), F.xxhash64("passenger_id")).otherwise(
+        F.xxhash64("reservation_id", F.lit(1)))
+    return F.pmod(party, F.lit(1000)) < int(test_share * 1000)
+
+
+def log_loss(p: Column, label: Column) -> Column:
+    """Mean surprise (natural log) of labels 0 and 1 under the predicted chance ``p``."""
+    p = F.greatest(F.least(p, F.lit(1 - 1e-9)), F.lit(1e-9))
+    return -F.avg(F.when(label == 1, F.log(p)).otherwise(F.log(1 - p)))
+
+
 def checkin_propensity(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
     """Learn the chance that a reservation checks in, and score held-out reservations.
 
     A logistic regression (trained by Spark ML on the executors) is fitted
-    on a hash-chosen training share; every reservation is scored, and the
-    ``split`` column tells training rows from held-out ones.
-    Columns: reservation_id, passenger_id, flight_id, label, p_check_in, split.
+    on a hash-chosen training share of the parties; every reservation is
+    scored, and ``split`` tells training rows from held-out ones.
+    ``test_loss`` is the log loss on the held-out rows and ``base_loss`` that
+    of giving each of them the training rows' average chance; the model has
+    learned something only where ``test_loss`` is smaller.
+    Columns: reservation_id, passenger_id, flight_id, label, p_check_in,
+    split, test_loss, base_loss.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml import Pipeline
 
+    ensure_checkpoint_dir(spark)
     data = checkin_features(spark, data_dir).where(F.col("label").isNotNull()).withColumn(
-        "split", F.when((F.abs(F.xxhash64("reservation_id")) % 1000) < int(test_share * 1000),
-                        F.lit("test")).otherwise(F.lit("train")))
+        "split", F.when(in_test_share(test_share), "test").otherwise("train")).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select("reservation_id", "passenger_id", "flight_id", "label",
-                         vector_to_array("probability")[1].alias("p_check_in"), "split")
+    train = data.where(F.col("split") == "train")
+    scored = pipeline.fit(train).transform(data).select(
+        "reservation_id", "passenger_id", "flight_id", "label",
+        vector_to_array("probability")[1].alias("p_check_in"), "split")
+    usual = F.lit(train.agg(F.avg("label")).first()[0])
+    test_loss, base_loss = scored.where(F.col("split") == "test").agg(
+        log_loss(F.col("p_check_in"), F.col("label")), log_loss(usual, F.col("label"))).first()
+    return (scored.withColumn("test_loss", F.lit(test_loss).cast("double"))
+            .withColumn("base_loss", F.lit(base_loss).cast("double")))
