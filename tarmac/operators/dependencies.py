@@ -96,7 +96,7 @@ def group_stats(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[
     pass that emits each row once per set, keyed by a 96-bit fingerprint of
     the set's values (xxhash64 and murmur3 of per-column hashes).  Two
     different value combinations share a fingerprint with probability about
-    rows^2 / 2^97, far below one in a billion for a trillion rows.  The sets
+    rows^2 / 2^97, about six in a million for a trillion rows.  The sets
     travel as a literal array of column positions, so the generated code does
     not grow with their number.
     """
