@@ -1,15 +1,20 @@
-"""A hashed maximum-entropy language model over words.
+"""A hashed class and word n-gram language model.
 
-The probability of a word is that of its class after the words before it, times that of
-the word within its class.  Classes come from a hash of a word's last letters, so unknown
+A maximum-entropy model of classes gives every word, also an unknown one, a probability
+after the classes before it: that of its class, times that of the word within its class.  Classes come from a hash of a word's last letters, so unknown
 words have one too.  A softmax over classes sums the weights of three features: the class
 before, the class two places back (a skip), and a hash of both (an n-gram).  Its weights
 are learned by gradient steps that tasks compute on their shares of the counted contexts.
 Within a class, words follow their counts, with one count kept for unknown words.
 
+Hashed word n-grams then correct this: what followed the word before, the word two places
+back (a skip), and both.  Each is mixed in with a share that depends on how often its context
+was seen.  Shares are fitted to the learned texts, leaving out the token to predict, so
+contexts that predict nothing get none.  The mixture sums to one over all words.
+
 Texts are read once.  A task turns its texts into blocks of word codes with a vocabulary of
-their own; counts of all words are then summed and joined to these vocabularies, so scoring
-needs no table of all words in memory.
+their own.  Counts of all words and n-grams are summed over the blocks and joined back to
+those that hold them, so no table of all words or n-grams has to fit in memory.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.  Each
 text, also a null or empty one, ends with an end token.
@@ -18,10 +23,12 @@ text, also a null or empty one, ends with an end token.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -33,6 +40,10 @@ PAIRS = 2048
 #: Words after which a block closes.
 BLOCK = 2_000_000
 END = b"\n"
+#: Bits of an n-gram's hash, and the least number of parts that n-grams are counted in.
+GRAM_BITS, PARTS = 44, 64
+#: Contexts get their share by the bit length of their count.
+SIZES = 64
 BLOCKS = ("keys {kind}, learned array<boolean>, lengths binary, codes binary, words array<long>, "
           "classes array<int>, counts array<long>, contexts array<int>, seen array<long>")
 
@@ -54,13 +65,13 @@ def new_vocabulary() -> defaultdict[bytes, int]:
     return words
 
 
-def planes(codes: np.ndarray) -> bytes:
-    """Codes as four runs of bytes, lowest first; the high runs compress to little."""
-    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def planes(codes: np.ndarray, width: int = 4) -> bytes:
+    """Codes as ``width`` runs of bytes, lowest first; the high runs compress to little."""
+    return codes.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def from_planes(data: bytes, width: int = 4) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def read_blocks(docs: DataFrame, learn: Column, key: str, text: str) -> DataFrame:
@@ -180,6 +191,116 @@ def train(contexts: DataFrame, rounds: int = 12) -> ClassModel:
     return model
 
 
+def gram_keys(words: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of each token after the word before it, after the one two places back, and after
+    both, every kind above the last.  The first also has an end token after each word of the
+    vocabulary."""
+    odd, other = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+    before, skip = previous(codes, lengths, 0)
+    own, end = words[codes], words[0]
+    for turn in range(3):
+        context = words[before] if turn == 0 else words[skip] if turn == 1 else words[skip] * other + words[before]
+        keys = context * odd + own
+        if turn == 0:
+            keys = np.concatenate([keys, words * odd + end])
+        yield keys >> np.uint64(66 - GRAM_BITS) | np.uint64(turn << GRAM_BITS - 2)
+
+
+def opened(block: pa.RecordBatch | pa.Table, row: int = 0) -> tuple[np.ndarray, ...]:
+    """Word hashes, codes, text lengths and, for each token, if its text is learned."""
+    words, learned = (block[c][row].values.to_numpy(zero_copy_only=False) for c in ("words", "learned"))
+    lengths = np.frombuffer(block["lengths"][row].as_py(), np.int64)
+    return words.view(np.uint64), from_planes(block["codes"][row].as_py()), lengths, np.repeat(learned.astype(bool), lengths)
+
+
+def count_grams(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often the learned texts have each n-gram of a block (``of``), in order of the
+    n-grams' hashes and cut into ``parts`` by them."""
+    limits = np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << GRAM_BITS) // parts)
+
+    def deal(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, codes, lengths, inside = opened(batch, row)
+                found = []
+                for keys in gram_keys(words, codes, lengths):
+                    keys <<= np.uint64(1)
+                    keys[:len(codes)] |= inside
+                    keys.sort()
+                    first = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=np.uint64(1 << 63)))
+                    found.append((keys[first] >> np.uint64(1), np.add.reduceat(keys & np.uint64(1), first)))
+                keys, seen = map(np.concatenate, zip(*found))
+                cuts = np.searchsorted(keys, limits)
+                pieces = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([p for p, _, _ in pieces], pa.int32()), pa.array([batch["block"][row].as_py()] * len(pieces), pa.int64()),
+                    pa.array([planes(np.diff(keys[a:b], prepend=np.uint64(0)), 8) for _, a, b in pieces], pa.binary()),
+                    pa.array([planes(seen[a:b], 8) for _, a, b in pieces], pa.binary())], ["part", "of", "grams", "seen"])
+
+    def total(pieces: pa.Table) -> pa.Table:
+        grams = [np.cumsum(from_planes(g.as_py(), 8)) for g in pieces["grams"]]
+        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        sums = np.bincount(place, np.concatenate([from_planes(s.as_py(), 8) for s in pieces["seen"]]))[place]
+        found = np.split(sums, np.cumsum([len(g) for g in grams])[:-1])
+        return pa.table([pieces["of"], pieces["part"], pa.array([planes(f, 8) for f in found], pa.binary())], ["of", "part", "seen"])
+
+    return (blocks.select("block", "words", "learned", "lengths", "codes")
+            .mapInArrow(deal, "part int, of long, grams binary, seen binary")
+            .groupBy("part").applyInArrow(total, "of long, part int, seen binary"))
+
+
+class Evidence:
+    """What the learned texts say about each token of a block."""
+
+    def __init__(self, block: pa.Table, totals: pa.Table, sizes: np.ndarray, table: np.ndarray):
+        words, codes, self.lengths, self.inside = opened(block)
+        classes, times = block["classes"][0].values.to_numpy(), np.zeros(len(words), np.int64)
+        counted = totals.filter(pc.is_valid(totals["place"]))
+        times[counted["place"].to_numpy()] = counted["n"].to_numpy()
+        grams = totals.filter(pc.is_valid(totals["part"])).sort_by("part")
+        seen = np.concatenate([from_planes(s.as_py(), 8) for s in grams["seen"]]).astype(np.int64)
+        self.seen, at = [], 0
+        for keys in gram_keys(words, codes, self.lengths):
+            different, place = np.unique(keys, return_inverse=True)
+            self.seen.append(seen[at:at + len(different)][place])
+            at += len(different)
+        self.seen[0], closing = np.split(self.seen[0], [len(codes)])
+        self.starts, self.times, self.codes = np.cumsum(self.lengths) - self.lengths, times[codes], codes
+        before, skip = previous(codes, self.lengths, 0)
+        # a word before an end token is two places before nothing; texts start after two end tokens
+        skipped = times - closing
+        skipped[0] += times[0]
+        both = np.roll(self.seen[0], 1)
+        both[self.starts] = times[0]
+        self.contexts = [times[before], skipped[skip], both]
+        c = classes[codes]
+        self.by_class = table[classes[before] * CLASSES + classes[skip], c] / (sizes.sum(axis=0) + 1)[c]
+
+    def mix(self, shares: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of all tokens with these shares.  Without shares, those that fit the
+        learned tokens best are found: returned are their sums and the number of tokens."""
+        own = shares is None
+        pick = self.inside if own else slice(None)
+        p = self.by_class[pick] * (self.times[pick] + 1 - own)
+        fitted = np.zeros((2, 3, SIZES))
+        for turn, (seen, contexts) in enumerate(zip(self.seen, self.contexts)):
+            n = contexts[pick] - own
+            q, size = (seen[pick] - own) / np.maximum(n, 1), np.frexp(n)[1]
+            if own:
+                tokens = np.bincount(size, minlength=SIZES)
+                share = np.full(SIZES, 0.2)
+                for _ in range(6):
+                    a = share[size] * q
+                    sums = np.bincount(size, a / (a + (1 - share[size]) * p), SIZES)
+                    share = sums / np.maximum(tokens, 1)
+                fitted[:, turn] = sums, tokens
+            else:
+                share = shares[turn]
+            share = np.where(np.arange(SIZES) > 0, share, 0)[size]
+            p = share * q + (1 - share) * p
+        return (fitted[0], fitted[1]) if own else (p, self.times)
+
+
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with a model of those that ``learn`` marks.
 
@@ -199,33 +320,38 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     sizes = np.zeros((2, CLASSES))
     for r in counts.where("n > 0").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         sizes[:, r["class"]] = r.n, r.words
-    table = train(contexts).log_p(np.arange(CLASSES ** 2)) / np.log(10)
+    table = np.exp(train(contexts).log_p(np.arange(CLASSES ** 2)))
     shared = spark.sparkContext.broadcast((sizes, table))
+    parts = max(PARTS, 1 << (blocks.count() - 1).bit_length()) if sizes.any() else PARTS
+    totals = written(
+        blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "words"))
+        .join(counts.where("n > 0").select("words", "n"), "words").select("of", "place", "n")
+        .unionByName(count_grams(blocks, parts), allowMissingColumns=True), "totals")
+    both = (blocks.select("block", "keys", "learned", "lengths", "codes", "words", "classes").groupBy("block")
+            .cogroup(totals.groupBy("of")))
+
+    def fit(block: pa.Table, totals: pa.Table) -> pa.Table:
+        sums, tokens = Evidence(block, totals, *shared.value).mix()
+        used = np.flatnonzero(tokens)
+        return pa.table([pa.array(used), pa.array(sums.ravel()[used]), pa.array(tokens.ravel()[used])], ["share", "sums", "tokens"])
+
+    shares = np.zeros(3 * SIZES)
+    for r in (both.applyInArrow(fit, "share long, sums double, tokens double")
+              .groupBy("share").agg((F.sum("sums") / F.sum("tokens")).alias("fitted")).collect()):
+        shares[r.share] = r.fitted
+    shares = shares.reshape(3, SIZES)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         sizes, table = shared.value
         n, different = sizes.sum(axis=1)
-        in_class = np.log10(sizes.sum(axis=0) + 1)
-        keys, classes = (block[c].combine_chunks().flatten() for c in ("keys", "classes"))
-        lengths, codes = np.frombuffer(block["lengths"][0].as_py(), np.int64), from_planes(block["codes"][0].as_py())
-        classes, times = classes.to_numpy(), np.zeros(len(classes), np.int64)
-        if totals.num_rows:
-            times[totals["place"].to_numpy()] = totals["n"].to_numpy()
-        starts, c = np.cumsum(lengths) - lengths, classes[codes]
-        before, skip = previous(c, lengths, classes[0])
-        log_count = np.log10(times + 1)
-        base = (log_count - np.log10(n + different + 1))[codes]
-        by_model = (log_count - in_class[classes])[codes] + table[before * CLASSES + skip, c]
-        return pa.table(
-            [keys, pa.array(lengths), pa.array(np.add.reduceat((times > 0)[codes], starts, dtype=np.int64)),
-             pa.array(np.full(len(keys), int(n))), pa.array(np.add.reduceat(base, starts)),
-             pa.array(np.add.reduceat(by_model, starts))],
-            ["k", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    totals = (blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "words"))
-              .join(counts.where("n > 0").select("words", "n"), "words").select("of", "place", "n"))
+        found = Evidence(block, totals, sizes, table)
+        p, times = found.mix(shares)
+        base = np.log10(times + 1) - np.log10(n + different + 1)
+        keys, add = block["keys"].combine_chunks().flatten(), lambda v: pa.array(np.add.reduceat(v, found.starts))
+        return pa.table([keys, pa.array(found.lengths), add((times > 0).astype(np.int64)), pa.array(np.full(len(keys), int(n))),
+                         add(base), add(np.log10(p))],
+                        ["k", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
     kind = docs.schema[key].dataType.simpleString()
-    return (blocks.select("block", "keys", "lengths", "codes", "classes").groupBy("block")
-            .cogroup(totals.groupBy("of"))
-            .applyInArrow(score, f"k {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return (both.applyInArrow(score, f"k {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("k", key))
