@@ -2,12 +2,13 @@
 
 A text's paragraphs are hashed, and each digest is added to three cells of a sketch: a
 count and two exclusive-or sums.  Subtracting the sketches of two versions cancels what
-they share.  A cell that holds one digest gives it away; taking that digest out of its
+what they share.  A cell that holds one digest gives it away; taking that digest out of its
 other cells frees more of them, until all differing digests are recovered.  If that gets
-stuck, the sketch is made again with more cells.
+stuck, the sketches of all versions are made again with more cells.
 
-Long texts are compared in parts: a digest decides in which part it falls, so that every
-sketch stays small.
+Fingerprints have parts: a digest decides in which part it falls, so that every sketch stays
+small.  Parts stand one after another with a comma between them; each cell is written as its
+count (4 hexadecimal digits), the digests' sum and their check sum (16 each).
 
 A null text counts as empty.  A repeated paragraph counts once.  Two empty texts are
 alike (1.0).  Keys are unique.
@@ -19,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: A paragraph: the start of a line, or up to 192 further characters of it.
 PARAGRAPH = r"(?m)^[^\n]{1,24}|[^\n]{1,192}"
-#: Cells of a fingerprint, and of the sketches that are tried one after another.
-PRINT_CELLS, CELLS = 12, (24, 96, 384)
+#: Cells of a part, tried one after another.  That two digests share all their cells in the
+#: largest has a chance of one in 2 ** 39.
+CELLS = tuple(24 * 4 ** i for i in range(6))
 #: Digests of both versions that one part holds on average.
 PART = 16
 
@@ -82,30 +84,49 @@ def peel(difference: Column, cells: int) -> Column:
     return once(end, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
 
-def differing(own: Column) -> Column:
-    """Number of digests that only one version has, from the smallest sketch that gives them."""
-    return F.coalesce(
-        *[peel(sketch(own, cells), cells) for cells in CELLS],
-        # two digests that share all their cells in the largest sketch are compared directly
-        F.size(F.filter(own, lambda e: ~F.exists(own, lambda x: (x["d"] == e["d"]) & (x["n"] != e["n"])))))
+def subtracted(one: Column, other: Column) -> Column:
+    """The cells of one sketch less those of another of the same size."""
+    return F.zip_with(one, other, lambda x, y: F.struct(
+        x["c"].alias("c"), (x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["h"].bitwiseXOR(y["h"]).alias("h")))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Similarity (0 to 1) of two digest sets, from the differences their sketches give."""
-    def compare(both: Column) -> Column:
-        parts = F.greatest(F.ceil(F.size(both) / PART), F.lit(1)).cast("int")
-        found = F.aggregate(F.sequence(F.lit(0), parts - 1), F.lit(0), lambda s, part: s + once(
-            F.filter(both, lambda e: F.pmod(e["d"], parts) == part), differing))
-        return once(found, lambda d: (F.size(both) - d) / (F.size(both) + d))
+def compared(sets: Column, others: int) -> Column:
+    """Sketches of all sets, and how many digests differ between the first and each other one:
+    in the smallest size in which all these differences can be peeled."""
+    def attempt(cells: int) -> Column:
+        return once(F.transform(sets, lambda found: sketch(found, cells)), lambda made: once(
+            F.transform(F.slice(made, 2, others), lambda other: peel(subtracted(made[0], other), cells)),
+            lambda found: F.when(~F.exists(found, lambda n: n.isNull()), F.struct(made.alias("sketches"), found.alias("differing")))))
+    return F.coalesce(*map(attempt, CELLS))
+
+
+def fingerprints(one: Column, *others: Column) -> Column:
+    """The parts of the fingerprints of some digest sets, all in the same sizes, with the
+    differences that they give between the first set and each other one."""
+    most = F.size(one) + F.greatest(*map(F.size, others), F.lit(0))
+    parts = F.pow(2, F.ceil(F.log2(F.greatest(most / PART, F.lit(1))))).cast("int")
+    return once(F.struct(parts.alias("n"), F.array(*[entries(found, 1) for found in (one, *others)]).alias("sets")), lambda all_: F.transform(
+        F.sequence(F.lit(0), all_["n"] - 1), lambda part: once(
+            F.transform(all_["sets"], lambda found: F.filter(found, lambda e: F.pmod(e["d"], all_["n"]) == part)),
+            lambda sets: compared(sets, len(others)))))
+
 
-    both = F.concat(entries(one, 1), entries(other, -1))
-    return once(both, lambda b: F.when(F.size(b) == 0, 1.0).otherwise(compare(b)))
+def printed(parts: Column, turn: int) -> Column:
+    """A fingerprint as text."""
+    return F.concat_ws(",", F.transform(parts, lambda part: F.concat_ws("", F.transform(part["sketches"][turn], lambda c: F.concat(
+        F.lpad(F.hex(c["n"].cast("long")), 4, "0"), F.lpad(F.hex(c["d"]), 16, "0"), F.lpad(F.hex(c["h"]), 16, "0"))))))
 
 
-def fingerprint(found: Column) -> Column:
-    """The smallest sketch of a digest set, as text."""
-    return F.concat_ws("", F.transform(sketch(entries(found, 1), PRINT_CELLS), lambda c: F.concat(
-        F.lpad(F.hex(c["n"].cast("long")), 4, "0"), F.lpad(F.hex(c["d"]), 16, "0"))))
+def alike(parts: Column, turn: int, both: Column) -> Column:
+    """Similarity (0 to 1) of the first digest set and another, which have ``both`` digests in
+    all, from the differences that their fingerprints give."""
+    differing = F.aggregate(parts, F.lit(0), lambda s, part: s + part["differing"][turn - 1])
+    return F.when(both == 0, 1.0).otherwise(once(differing, lambda d: (both - d) / (both + d)))
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """Similarity (0 to 1) of two digest sets, from their fingerprints."""
+    return once(fingerprints(one, other), lambda parts: alike(parts, 1, F.size(one) + F.size(other)))
 
 
 def with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -140,8 +161,10 @@ def compare_versions(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                                               F.substring("next", F.lit(1), cut)))
     rows = rows.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("t")).alias("own"),
                        digests(F.col("edited")).alias("changed"), digests(F.col("next")).alias("following"))
+    rows = rows.select("id", "n_chars", "edited_sha256", fingerprints(F.col("own"), F.col("changed"), F.col("following")).alias("parts"),
+                       *[F.size(c).alias(c) for c in ("own", "changed", "following")])
+    parts = F.col("parts")
     return rows.select(
-        F.col("id").alias(key), "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"))
+        F.col("id").alias(key), "n_chars", "edited_sha256", printed(parts, 0).alias("fingerprint"),
+        printed(parts, 1).alias("edited_fingerprint"), alike(parts, 1, F.col("own") + F.col("changed")).alias("near_edited"),
+        alike(parts, 2, F.col("own") + F.col("following")).alias("near_next"))
