@@ -5,9 +5,9 @@ kind and one from all raw texts.  A document's weight is the ratio of its
 probabilities under the two.  Rows are then drawn without replacement in proportion
 to their weights: each gets Gumbel noise on its log weight, and the top k stay.
 
-The n-grams run over the shape of the text (case, digits, punctuation, spacing, and
-whether a word repeats the one before), so they tell how a text is written and not
-what it is about or in which language.
+Some n-grams run over the shape of the text (case, digits, punctuation, spacing, and
+whether a word repeats the one before) and tell how it is written.  Others run over its
+letters and tell words from letters at random, and wording that good texts do not have.
 
 A null or empty text has no n-grams; its log weight is null and it is not kept.
 """
@@ -21,10 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tarmac.llm.language import FEATURES as LETTERS, trigram_counts
 from tarmac.llm.storage import written
 from tarmac.llm.texts import map_texts
 
 FEATURES = 1 << 13
+#: Counts by kind, each a distribution of its own: shape, letters, repeated words.
+KINDS = (slice(0, FEATURES), slice(FEATURES, FEATURES + LETTERS), slice(FEATURES + LETTERS, None))
+SIZE = FEATURES + LETTERS + 2
 #: Letters by case and digits become one sign each; other ASCII characters stay.
 SHAPES = bytes(ord("a") if b > 127 or chr(b).islower() else ord("A") if chr(b).isupper()
                else ord("0") if chr(b).isdigit() else b for b in range(256))
@@ -32,10 +36,11 @@ RUN = re.compile(rb"(.)\1+", re.S)
 BLOCK = 1 << 20
 
 
-def shape_counts(text: str | None) -> np.ndarray:
-    """Counts of the hashed n-grams of a text's shape; the last two: words that do
-    not repeat the word before them, and words that do."""
-    counts = np.zeros(FEATURES + 2, np.int64)
+def text_counts(text: str | None) -> np.ndarray:
+    """Counts of the hashed n-grams of a text's shape and of its letters; the last two:
+    words that do not repeat the word before them, and words that do."""
+    counts = np.zeros(SIZE, np.int64)
+    counts[KINDS[1]] = trigram_counts(text)
     for at in range(0, len(text or ""), BLOCK):
         part = text[at:at + BLOCK]
         shape = part.encode("utf-8", "replace").translate(SHAPES)
@@ -47,7 +52,7 @@ def shape_counts(text: str | None) -> np.ndarray:
         counts[:FEATURES] += np.bincount((code * np.uint32(2654435761)) >> np.uint32(19), minlength=FEATURES)
         words = part.split()
         again = sum(map(eq, words, words[1:]))
-        counts[FEATURES:] += len(words) - again, again
+        counts[KINDS[2]] += len(words) - again, again
     return counts
 
 
@@ -55,9 +60,9 @@ def learn(docs: DataFrame, target: Column, text: str = "text", prior: float = 40
     """Log ratio of each n-gram's probability in target rows to that in all rows."""
     def start():
         def count(texts: list) -> tuple:
-            sums = np.zeros((2, FEATURES + 2), np.int64)
+            sums = np.zeros((2, SIZE), np.int64)
             for value in texts:
-                found = shape_counts(value[1:])
+                found = text_counts(value[1:])
                 sums[0] += found
                 if value[0] == "1":
                     sums[1] += found
@@ -69,10 +74,10 @@ def learn(docs: DataFrame, target: Column, text: str = "text", prior: float = 40
         F.lit(0).alias("k"), F.concat(F.when(target, "1").otherwise("0"), F.col(f"`{text}`")).alias("t"))
     rows = (map_texts(marked, "feature int, raw long, wanted long", start, "k", "t")
             .groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("wanted").alias("wanted")).toPandas())
-    counts = np.zeros((2, FEATURES + 2))
+    counts = np.zeros((2, SIZE))
     counts[:, rows["feature"]] = rows["wanted"], rows["raw"]
-    ratio = np.empty(FEATURES + 2)
-    for part in (slice(0, FEATURES), slice(FEATURES, None)):
+    ratio = np.empty(SIZE)
+    for part in KINDS:
         wanted, raw = counts[0][part], counts[1][part] + 1
         raw /= raw.sum()
         # a rare n-gram's ratio leans towards 1: its wanted count starts from the raw model
@@ -92,10 +97,8 @@ def weigh(docs: DataFrame, ratio: np.ndarray, certainty: float = 50.0, key: str
         def mean(text: str | None) -> float | None:
             if not text:
                 return None
-            counts = shape_counts(text)
-            runs, words = counts[:FEATURES], counts[FEATURES:]
-            return float(certainty * (runs @ ratio[:FEATURES] / max(runs.sum(), 1)
-                                      + words @ ratio[FEATURES:] / max(words.sum(), 1)))
+            counts = text_counts(text)
+            return float(certainty * sum(counts[k] @ ratio[k] / max(counts[k].sum(), 1) for k in KINDS))
         return lambda texts: (None, {"log_weight": pa.array([mean(t) for t in texts], pa.float64())})
 
     return map_texts(docs, "log_weight double", start, key, text)

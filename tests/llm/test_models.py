@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -44,6 +45,19 @@ def test_quality_keeps_good_documents(spark, sf001):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+def test_quality_drops_random_letters_in_sentence_form(spark):
+    # made-up texts: the same sentence shapes, of words or of letters at random
+    chance = random.Random(1)
+    known = ["".join(chance.choices("aeioulmnrst", k=5)) for _ in range(60)]
+    noise = lambda: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=5))
+    sentence = lambda word: " ".join(word() for _ in range(8)).capitalize() + "."
+    rows = [(i, " ".join(sentence(noise if i % 5 == 0 else lambda: chance.choice(known)) for _ in range(40)), i % 5 > 0 and i % 2 == 0)
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    kept = {r.doc_id for r in quality.resample(docs, F.col("good")).where("kept").collect()}
+    assert sum(i % 5 > 0 for i in kept) > 0.95 * 240 and sum(i % 5 == 0 for i in kept) < 0.05 * 60
+
+
 def test_quality_on_odd_rows_and_a_given_size(spark, odd_docs, no_docs):
     got = quality.resample(odd_docs, F.col("doc_id") > 10, keep=5).collect()
     assert len(got) == odd_docs.count() and sum(r.kept for r in got) == 5
