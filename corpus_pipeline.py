@@ -13,9 +13,15 @@ from tarmac.llm.storage import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which one known language has the largest part by far."""
-    found = language.identify(docs, language.learn(docs))
-    kept = found.where("lang_pred != 'und' and element_at(lang_shares, lang_pred) >= 0.5")
+    """Keep documents that are for the most part in known languages, be it one or several.
+
+    If no document names its language, there is nothing to judge by and all are kept.
+    """
+    model = language.learn(docs)
+    if not set(model.languages) - {"und"}:
+        return docs
+    known = F.aggregate(F.map_values(F.map_filter("lang_shares", lambda name, _: name != "und")), F.lit(0.0), lambda s, x: s + x)
+    kept = language.identify(docs, model).where(known >= 0.5)
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

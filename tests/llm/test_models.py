@@ -145,3 +145,15 @@ def test_pipeline(spark, sf0001):
     assert kept.join(docs, "doc_id", "left_anti").count() == 0
     assert kept.join(labels.where("quality = 0"), "doc_id").count() <= 2
     assert kept.count() > 0.6 * docs.count()
+
+
+def test_pipeline_keeps_mixtures_and_unlabelled_documents(spark):
+    # made-up texts in three languages, and one that mixes them
+    texts = {"aa": "lorem abab dolor baba ", "bb": "xyzzy qwrt zzyx trwq ", "cc": "mnop nomp ponm "}
+    rows = [(i, t * 30, n) for i, (n, t) in enumerate(texts.items())]
+    rows += [(3, texts["aa"] * 12 + texts["bb"] * 10 + texts["cc"] * 13, None), (4, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    ids = lambda df: sorted(r.doc_id for r in df.collect())
+    assert ids(corpus_pipeline.known_language(spark, docs, "")) == [0, 1, 2, 3]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert ids(corpus_pipeline.known_language(spark, unlabelled, "")) == [0, 1, 2, 3, 4]
