@@ -12,6 +12,20 @@ from tarmac.llm import jobs, language, near_duplicates, packing, quality
 from tarmac.llm.storage import written
 
 
+#: Key of a row within one stage; document ids may be missing or repeated.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, stored so that it stays the same when read again."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose key is in ``kept``, without the key."""
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are for the most part in known languages, be it one or several.
 
@@ -20,22 +34,22 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.learn(docs)
     if not set(model.languages) - {"und"}:
         return docs
+    rows = numbered(docs)
     known = F.aggregate(F.map_values(F.map_filter("lang_shares", lambda name, _: name != "und")), F.lit(0.0), lambda s, x: s + x)
-    kept = language.identify(docs, model).where(known >= 0.5)
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return only(rows, language.identify(rows, model, key=ROW).where(known >= 0.5))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are written like those labelled as good."""
-    marked = jobs.with_quality(spark, docs, data_dir)
-    kept = quality.resample(marked, F.col("wanted")).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    marked = jobs.with_quality(spark, rows, data_dir, ROW)
+    return only(rows, quality.resample(marked, F.col("wanted"), key=ROW).where("kept"))
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(docs, size=5, percent=80).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    return only(rows, near_duplicates.near_duplicates(rows, size=5, percent=80, key=ROW).where("kept"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

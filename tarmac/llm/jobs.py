@@ -56,11 +56,11 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_shares")
 
 
-def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with ``wanted``: labelled as good."""
+def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str, *more: str) -> DataFrame:
+    """Documents, with the columns ``more``, and ``wanted``: labelled as good."""
     labels = (spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id")
               .agg(F.min("quality").alias("wanted")))
-    return docs.select("doc_id", "text").join(labels, "doc_id", "left").withColumn("wanted", F.col("wanted") == 1)
+    return docs.select("doc_id", "text", *more).join(labels, "doc_id", "left").withColumn("wanted", F.col("wanted") == 1)
 
 
 def select_quality(spark: SparkSession, data_dir: str) -> DataFrame:

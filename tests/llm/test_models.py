@@ -157,3 +157,14 @@ def test_pipeline_keeps_mixtures_and_unlabelled_documents(spark):
     assert ids(corpus_pipeline.known_language(spark, docs, "")) == [0, 1, 2, 3]
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert ids(corpus_pipeline.known_language(spark, unlabelled, "")) == [0, 1, 2, 3, 4]
+
+
+def test_pipeline_decides_by_row(spark, sf0001):
+    # made-up ids: one document without, and one that comes three times
+    docs = jobs.documents(spark, sf0001).join(spark.read.parquet(f"{sf0001}/labels.parquet").where("quality = 1").select("doc_id"), "doc_id")
+    one, other = docs.orderBy("doc_id").limit(2).collect()
+    odd = spark.createDataFrame([{**one.asDict(), "doc_id": None}] + [other.asDict()] * 3, docs.schema)
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.no_near_duplicates):
+        odd = stage(spark, odd, sf0001)
+        assert odd.where("doc_id is null").count() == 1
+    assert odd.count() == 2
