@@ -67,3 +67,9 @@ def test_returned_fingerprints_tell_the_difference(spark):
     for r in sketches.compare_versions(docs).collect():
         differing, both = peeled(r.fingerprint, r.edited_fingerprint)
         assert differing > 0 and abs(r.near_edited - (both - differing) / (both + differing)) < 1e-9
+
+
+def test_long_lines_are_hashed_in_pieces(spark):
+    # a made-up line: one piece of 24 characters, then five of 128
+    docs = spark.createDataFrame([("".join(chr(97 + i * i % 23) + str(i) for i in range(300))[:24 + 5 * 128],)], "t string")
+    assert docs.select(F.size(sketches.digests(F.col("t")))).first()[0] == 6
