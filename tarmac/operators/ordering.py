@@ -4,12 +4,14 @@ A window with no ``partitionBy`` (or one whose group holds a third of the
 rows) runs in a single task.  Instead the rows are range-partitioned on the
 order, each chunk is counted, the small table of chunk counts is turned into
 offsets, and positions inside a chunk are added to the chunk's offset.  No
-task sees more than one range chunk, however skewed the groups are.
+task sees more than one range chunk, however skewed the groups are.  Numbering
+all rows (``dense_ids``) needs one shuffle; numbering within groups needs a second.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,5 +76,24 @@ def positions(df: DataFrame, order: Sequence[Column | str], name: str,
 
 def dense_ids(df: DataFrame, order: Sequence[Column | str], name: str,
               partitions: int | None = None) -> DataFrame:
-    """Number all rows 1, 2, 3 ... in ``order`` (which must be unique)."""
-    return positions(df, order, name, partitions=partitions)
+    """Number all rows 1, 2, 3 ... in ``order`` (which must be unique).
+
+    The rows are sorted into range partitions, the only shuffle.  There
+    ``monotonically_increasing_id`` holds the partition in its upper bits and the
+    row's place in the lower 33, so a row's number is its place plus the rows of all
+    partitions before it.  The checkpoint in between keeps both as they are when a
+    lost task runs again.  One count per partition reaches the driver.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    sort_cols = [_sort_spec(c) for c in order]
+    placed = (df.repartitionByRange(partitions or shuffle_partitions(spark), *sort_cols)
+              .sortWithinPartitions(*sort_cols)
+              .withColumn("_place", F.monotonically_increasing_id())
+              .checkpoint())
+    chunk = F.shiftright("_place", 33).cast("int")
+    counts = dict(placed.groupBy(chunk.alias("chunk")).count().collect())
+    before = list(accumulate((counts.get(i, 0) for i in range(max(counts, default=0) + 1)), initial=0))
+    offset = F.get(F.lit(before), chunk).cast("bigint")
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn(name, offset + within + 1).drop("_place")

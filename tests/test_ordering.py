@@ -25,3 +25,19 @@ def test_dense_ids_are_one_to_n(spark):
     df = spark.range(500).select((F.col("id") * 7 % 500).alias("k"))
     ids = dense_ids(df, ["k"], "n", partitions=5)
     assert sorted((r["k"], r["n"]) for r in ids.collect()) == [(k, k + 1) for k in range(500)]
+
+
+def test_dense_ids_of_uneven_and_empty_ranges(spark):
+    # two thirds of the rows share their first key, so ranges differ in size
+    df = spark.range(900).select(F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id")).alias("k"), "id")
+    ids = dense_ids(df, [F.col("k").desc(), "id"], "n", partitions=7)
+    want = df.orderBy(F.col("k").desc(), "id").collect()
+    assert [(r.k, r.id) for r in ids.orderBy("n").collect()] == [tuple(r) for r in want]
+    assert [r.n for r in ids.orderBy("n").collect()] == list(range(1, 901))
+    assert dense_ids(df.where("id < 0"), ["k"], "n").collect() == []
+
+
+def test_dense_ids_shuffle_once(spark):
+    ids = dense_ids(spark.range(100), ["id"], "n", partitions=3)
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan and "Join" not in plan
