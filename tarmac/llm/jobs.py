@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import bpe, language, maxent_lm, near_duplicates, packing, quality, sharding, sketches, token_store, vector_search
+from tarmac.llm import (
+    bpe, filter_audit, language, manifest, maxent_lm, near_duplicates, packing, quality, sharding, simhash, sketches,
+    token_store, vector_search,
+)
 from tarmac.llm.storage import new_folder
 
 
@@ -85,3 +88,20 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = maxent_lm.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from every source, in any order of the filters."""
+    return filter_audit.audit(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on a copy of which every other one lost its line breaks."""
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return manifest.manifest(documents(spark, data_dir), ["doc_id", "source", "lang", "n_chars", "text"], "source", "doc_id", {"text": text})
+
+
+def similar_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits at most."""
+    return simhash.near_duplicates(documents(spark, data_dir))
