@@ -1,15 +1,14 @@
 """Row changes and round trips on the stored tables: INSERT, MERGE, UPDATE,
-DELETE, CSV export and ad hoc SQL."""
+DELETE and CSV export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.row_changes import delete_rows as delete_where
-from tarmac.operators.row_changes import insert_rows, update_rows, upsert_rows
+from tarmac.operators.row_changes import insert_rows, upsert_rows
 from tarmac.plans.booking_job import _store, passengers_of
-from tarmac.plans.store_reports import STORED_TABLES, with_held_flag
+from tarmac.plans.store_reports import with_held_flag
 from tarmac.sources.store import TableStore
 from tarmac.tables import BOOKINGS_SCHEMA, PASSENGERS_SCHEMA, read_table
 
@@ -21,26 +20,27 @@ INSERT_CUTOFF = "2025-06-01 00:00:00+00:00"
 def update_seats(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Mark as reserved every stored seat that a stored reservation holds.
 
-    The result is written as a new version of the seats table; the old
-    version stays readable until the new one is committed.
+    Only seats whose flag changes are written; they and a list of files are the new version
+    of the seats table, and the old one stays readable.
     """
     st = _store(spark, data_dir, "update_seats", store)
-    current = st.materialize("seats", lambda: read_table(spark, data_dir, "stored_seats"))
-    flagged = with_held_flag(current, read_table(spark, data_dir, "stored_reservations"))
-    updated = update_rows(flagged, F.col("_held"), {"is_reserved": F.lit(True)}).drop("_held")
-    return st.write("seats", updated.select(*current.columns))
+    st.materialize("seats", lambda: read_table(spark, data_dir, "stored_seats"))
+    reservations = read_table(spark, data_dir, "stored_reservations")
+    held = lambda seats: with_held_flag(seats, reservations).where("_held AND NOT is_reserved <=> true")
+    st.update("seats", held, {"is_reserved": F.lit(True)})
+    return st.read("seats")
 
 
 def delete_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Delete check-in records of reservations that never checked in.
 
-    Condition: ``check_in = false AND check_in_date IS NULL``; a row whose
-    condition is null stays.  The rest is written as a new table version.
+    A row whose condition is null stays.  The new version of the table marks the deleted
+    rows and writes none of the others.
     """
     st = _store(spark, data_dir, "delete_rows", store)
-    current = st.materialize("checkins", lambda: read_table(spark, data_dir, "stored_checkins"))
-    kept = delete_where(current, (F.col("check_in") == F.lit(False)) & F.col("check_in_date").isNull())
-    return st.write("checkins", kept)
+    st.materialize("checkins", lambda: read_table(spark, data_dir, "stored_checkins"))
+    st.delete("checkins", "check_in = false AND check_in_date IS NULL")
+    return st.read("checkins")
 
 
 def insert_passengers(spark: SparkSession, data_dir: str, cutoff: str = INSERT_CUTOFF,
@@ -76,28 +76,6 @@ def export_passengers_csv(spark: SparkSession, data_dir: str, store: TableStore
     return st.read("passengers_csv", fmt="csv", schema=PASSENGERS_SCHEMA)
 
 
-# A question a user might type at the prompt: reserved seats per stored flight.
-SAMPLE_QUERY = """
-SELECT f.flight_id, f.origin, f.destination, f.travel_date,
-       count_if(s.is_reserved) AS reserved_seats, count(s.seat_id) AS seats
-FROM stored_flights f LEFT JOIN stored_seats s ON s.flight_id = f.flight_id
-GROUP BY f.flight_id, f.origin, f.destination, f.travel_date
-"""
-
-
-def register_views(spark: SparkSession, data_dir: str, tables=STORED_TABLES) -> None:
-    """Expose the stored tables to SQL under their own names."""
-    for name in tables:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
-def run_sql(spark: SparkSession, data_dir: str, text: str = SAMPLE_QUERY,
-            args: dict | None = None) -> DataFrame:
-    """Run a SELECT typed by a user over the stored tables; errors go to the caller."""
-    register_views(spark, data_dir)
-    return spark.sql(text, args=args)
-
-
 # DuckDB statements that state what each query returns, over tables registered under their own
 # names; tests compare each change with its statement.
 

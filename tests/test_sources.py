@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.sources.code_list import airports_from_lines, read_code_list
@@ -121,3 +122,26 @@ def test_catalog_load_and_scan(spark):
     create_database(spark, "tarmac_test_db", f"{root}/db")
     load_csv_table(spark, f"{root}/csv", "tarmac_test_db.notes", df.schema, f"{root}/notes")
     assert [r[0] for r in scan_table(spark, "tarmac_test_db.notes", ["id"]).orderBy("id").collect()] == [1, 2]
+
+
+def test_a_load_shows_old_rows_until_new_ones_are_complete(spark):
+    from tarmac.sources.catalog import create_database, load_csv_table
+    from tarmac.sources.csv_io import write_csv
+    root = tempfile.mkdtemp(prefix="cat-")
+    create_database(spark, "tarmac_switch_db", f"{root}/db")
+    load = lambda csv, schema: load_csv_table(spark, f"{root}/{csv}", "tarmac_switch_db.notes", schema, f"{root}/notes")
+    first, second = spark.createDataFrame([(1, "a")], "id bigint, note string"), spark.createDataFrame([(2, "b"), (3, "c")], "id bigint, note string")
+    write_csv(first, f"{root}/first")
+    write_csv(second, f"{root}/second")
+    os.makedirs(f"{root}/broken")
+    with open(f"{root}/broken/part-0.csv", "w") as out:  # made-up damaged file: its second line has no number
+        out.write("id,note\n4,d\nfive,e\n")
+    load("first", first.schema)
+    with pytest.raises(Exception):
+        load("broken", first.schema)
+    assert [r.id for r in spark.table("tarmac_switch_db.notes").collect()] == [1]
+    load("second", first.schema)
+    assert sorted(r.id for r in spark.table("tarmac_switch_db.notes").collect()) == [2, 3]
+    write_csv(first.withColumn("more", F.lit(1)), f"{root}/wider")
+    load("wider", first.withColumn("more", F.lit(1)).schema)
+    assert [tuple(r) for r in spark.table("tarmac_switch_db.notes").collect()] == [(1, "a", 1)]
