@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators.set_counts import SetCounts, minimal_dependencies, minimal_keys
+
 FD = tuple[tuple[str, ...], tuple[str, ...]]
 
 
@@ -123,31 +125,6 @@ def group_stats(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[
     return keyed.groupBy("_sid", "_k").agg(F.count(F.lit(1)).alias("_n"), *flags)
 
 
-def fingerprint_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> dict[int, tuple[int, int]]:
-    """For each set: (distinct 64-bit fingerprints, largest fingerprint count).
-
-    Cheap screening for many sets at once: each column is hashed once per
-    row (with its null flag, so positions stay apart), and each emitted
-    (set index, fingerprint) row combines the hashes of the set's columns,
-    picked through a literal catalog of positions.  A repeat found here may,
-    with probability about rows^2 / 2^65, be two different combinations, so
-    callers use it only to rule sets out on small samples.
-    """
-    cols = sorted({c for st in sets for c in st})
-    pos = {c: i + 1 for i, c in enumerate(cols)}
-    width = max(len(st) for st in sets)
-    blank = len(cols) + 1
-    catalog = _catalog(sets, pos, width, blank)
-    hashes = F.array(*[F.xxhash64(F.col(c), F.col(c).isNull()) for c in cols], F.lit(0).cast("long"))
-    prints = (df.select(hashes.alias("_h"), F.explode(catalog).alias("_e"))
-              .select(F.col("_e._sid").alias("_sid"),
-                      F.xxhash64(*[F.element_at("_h", F.col(f"_e._i{j}")) for j in range(width)])
-                      .alias("_fp")))
-    counts = (prints.groupBy("_sid", "_fp").count()
-              .groupBy("_sid").agg(F.count(F.lit(1)).alias("g"), F.max("count").alias("m")))
-    return {r["_sid"]: (r["g"], r["m"]) for r in counts.collect()}
-
-
 def set_group_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> dict[int, tuple[int, int]]:
     """For each set: (distinct value combinations, largest combination count)."""
     stats = group_stats(df, sets, [])
@@ -237,129 +214,16 @@ def transitive_dependencies(df: DataFrame, key: Sequence[str], fds: Sequence[FD]
     return checked.where(F.col("holds") & (F.col("groups") < F.lit(n))).select("lhs", "rhs")
 
 
-def column_profile(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, int]]:
-    """Per column: (distinct values with null as one value, rows whose value repeats)."""
-    stats = group_stats(df, [[c] for c in columns], [])
-    rows = stats.groupBy("_sid").agg(
-        F.count(F.lit(1)).alias("g"),
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("d")).collect()
-    found = {r["_sid"]: (r["g"], r["d"]) for r in rows}
-    return {c: found.get(i, (0, 0)) for i, c in enumerate(columns)}
-
-
-def repeated_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose value in ``column`` occurs more than once (null equal to null).
-
-    A row outside this set is alone in its group for any column set that
-    contains ``column``, so it can neither break uniqueness nor a dependency
-    of such a set; tests may skip it without changing their answer.
-    """
-    dup = (df.groupBy(column).agg(F.count(F.lit(1)).alias("_m"))
-           .where(F.col("_m") > 1).select(F.col(column).alias("_dv")))
-    return df.join(dup, F.col(column).eqNullSafe(F.col("_dv")), "left_semi")
-
-
-def _by_pivot(sets: Sequence[Sequence[str]], prof: dict[str, tuple[int, int]]) -> dict[str, list[int]]:
-    """Group set indexes by their column with the fewest repeated rows."""
-    groups: dict[str, list[int]] = {}
-    for i, st in enumerate(sets):
-        pivot = min(st, key=lambda c: (prof[c][1], c))
-        groups.setdefault(pivot, []).append(i)
-    return groups
-
-
-def unique_sets(df: DataFrame, sets: Sequence[Sequence[str]], prof: dict[str, tuple[int, int]],
-                sample_rows: int = 2_000) -> list[bool]:
-    """Whether each column set identifies every row.
+def candidate_keys(df: DataFrame, max_size: int = 3, counts: SetCounts | None = None) -> DataFrame:
+    """All minimal column sets of up to ``max_size`` columns that identify every row."""
+    keys = minimal_keys(counts or SetCounts(df), max_size)
+    return df.sparkSession.createDataFrame([(names(k), len(k)) for k in keys], "key_columns string, size int")
 
-    A sample of rows first rules out every set that
-    repeats inside it (a repeat among sampled rows is a repeat in the
-    table), and the rest are tested only on the rows whose pivot value
-    repeats, one pass per pivot.
-    """
-    n = df.count()
-    result = [False] * len(sets)
-    todo = list(range(len(sets)))
-    sample = df.sample(False, min(1.0, sample_rows / max(n, 1)), seed=17)
-    counts = fingerprint_counts(sample, [sets[i] for i in todo])
-    todo = [i for j, i in enumerate(todo) if counts.get(j, (0, 1))[1] <= 1]
-    for pivot, members in _by_pivot([sets[i] for i in todo], prof).items():
-        chosen = [todo[j] for j in members]
-        if prof[pivot][1] == 0:
-            for i in chosen:
-                result[i] = True
-            continue
-        counts = set_group_counts(repeated_rows(df, pivot), [sets[i] for i in chosen])
-        for j, i in enumerate(chosen):
-            result[i] = counts.get(j, (0, 1))[1] <= 1
-    return result
 
-
-def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
-    """All minimal column sets of up to ``max_size`` columns that identify every row.
-
-    Level by level: a set is tested only if no found key lies inside it and
-    the product of its columns' distinct counts reaches the row count (a
-    necessary condition); survivors go through :func:`unique_sets`.
-    """
-    spark = df.sparkSession
-    schema = "key_columns string, size int"
-    cols = list(df.columns)
-    n = df.count()
-    if n == 0 or df.distinct().count() < n:
-        return spark.createDataFrame([], schema)
-    prof = column_profile(df, cols)
-    keys: list[tuple[str, ...]] = [(c,) for c in cols if prof[c][0] == n]
-    for size in range(2, max_size + 1):
-        todo = []
-        for s in combinations(sorted(cols), size):
-            if any(set(k) <= set(s) for k in keys):
-                continue
-            bound = 1
-            for c in s:
-                bound *= prof[c][0]
-            if bound >= n:
-                todo.append(s)
-        if todo:
-            keys += [s for s, ok in zip(todo, unique_sets(df, todo, prof)) if ok]
-    rows = [(names(k), len(k)) for k in keys]
-    return spark.createDataFrame(rows, schema)
-
-
-def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
-    """All minimal FDs X -> A with 1 to ``max_lhs`` columns on the left.
-
-    Sets containing a unique column are skipped above size one, since that
-    column alone already determines everything.  Each level is one pass.
-    """
-    spark = df.sparkSession
-    cols = sorted(df.columns)
-    found: dict[tuple[str, ...], set[str]] = {}
-    prof = column_profile(df, cols)
-    for size in range(1, max_lhs + 1):
-        todo = []
-        for s in combinations(cols, size):
-            if size > 1 and any(prof[c][1] == 0 for c in s):
-                continue
-            implied = set(s)
-            for sub_size in range(1, size):
-                for sub in combinations(s, sub_size):
-                    implied |= found.get(sub, set())
-            if all(c in implied for c in cols):
-                continue
-            todo.append(s)
-        if todo:
-            for r in determined_columns(df, todo).collect():
-                found.setdefault(todo[r["_sid"]], set()).add(r["column_name"])
-    rows = []
-    for s, dets in found.items():
-        below = set()
-        for sub_size in range(1, len(s)):
-            for sub in combinations(s, sub_size):
-                below |= found.get(sub, set())
-        for a in sorted(dets - set(s) - below):
-            rows.append((names(s), a))
-    return spark.createDataFrame(rows, "lhs string, rhs string")
+def fd_discovery(df: DataFrame, max_lhs: int = 2, counts: SetCounts | None = None) -> DataFrame:
+    """All minimal FDs X -> A with 1 to ``max_lhs`` columns on the left."""
+    found = minimal_dependencies(counts or SetCounts(df), max_lhs)
+    return df.sparkSession.createDataFrame([(names(lhs), a) for lhs, rhs in found.items() for a in sorted(rhs)], "lhs string, rhs string")
 
 
 def fd_error(df: DataFrame, fds: Sequence[FD]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.operators.dependencies import FD, group_stats, names, validate_fds
+from tarmac.operators.set_counts import SetCounts
 
 
 def check_1nf(df: DataFrame, delimiters: dict[str, str] | None = None) -> DataFrame:
@@ -124,58 +125,44 @@ def check_bcnf(df: DataFrame, fds: Sequence[FD], checked: Sequence[Row] | None =
     return spark.createDataFrame(rows, "lhs string, rhs string, groups bigint, total_rows bigint")
 
 
-def _is_superkey(df: DataFrame, cols: Sequence[str]) -> bool:
-    """Whether ``cols`` identify every distinct row of ``df`` (null equal to null),
-    from one aggregate over the distinct rows."""
-    r = df.distinct().agg(F.count(F.lit(1)).alias("rows"),
-                          F.count_distinct(F.struct(*cols)).alias("groups")).first()
-    return r["groups"] == r["rows"]
-
-
-def decompose(df: DataFrame, fds: Sequence[FD], checked: Sequence[Row] | None = None) -> list[list[str]]:
+def decompose(df: DataFrame, fds: Sequence[FD], counts: SetCounts | None = None) -> list[list[str]]:
     """Split ``df``'s columns without loss until no declared FD violates.
 
     A violating FD X -> Y (holding, X not a superkey of its part) splits
     the part into X plus Y and the part minus Y; X stays in both, so the
     parts rejoin on X.  FDs whose right side holds no other determinant go
-    first.  Superkey tests are made on each part's distinct rows.
-    ``checked`` may pass rows of :func:`validate_fds` for ``fds`` already collected.
+    first.  A part keeps its distinct rows, so X is its superkey if both have as
+    many distinct combinations.
     """
-    determinants = {c for lhs, _ in fds for c in lhs}
-    ordered = sorted(fds, key=lambda fd: (bool(set(fd[1]) & determinants - set(fd[0])),))
-    if checked is None:
-        checked = validate_fds(df, fds).collect()
-    holding = {names(r["lhs"].split(",")) + "->" + r["rhs"] for r in checked if r["holds"]}
-    parts = [list(df.columns)]
-    changed = True
-    while changed:
-        changed = False
-        for i, part in enumerate(parts):
-            for lhs, rhs in ordered:
-                if names(lhs) + "->" + names(rhs) not in holding:
-                    continue
-                moved = [c for c in rhs if c in part and c not in lhs]
-                if not set(lhs) <= set(part) or not moved:
-                    continue
-                if len(moved) == len([c for c in part if c not in lhs]):
-                    continue
-                if _is_superkey(df.select(*part), lhs):
-                    continue
-                first = [c for c in part if c in lhs or c in moved]
-                rest = [c for c in part if c not in moved]
-                parts[i:i + 1] = [first, rest]
-                changed = True
-                break
-            if changed:
-                break
-    return parts
-
-
-def decomposition_report(df: DataFrame, parts: Sequence[Sequence[str]]) -> DataFrame:
+    counts = counts or SetCounts(df)
+    sides = [(set(lhs), set(lhs) | set(rhs)) for lhs, rhs in fds]
+    counts.count([df.columns, *(s for side in sides for s in side)])
+    determinants = {c for lhs, _ in sides for c in lhs}
+    holding = [(lhs, both - lhs) for lhs, both in sides if len(set(counts.count([lhs, both]))) == 1]
+    holding.sort(key=lambda fd: bool(fd[1] & determinants))
+
+    def violated(part: list[str]) -> tuple[set[str], set[str]] | None:
+        """The first FD that applies within a part and leaves something outside its sides."""
+        for lhs, rhs in holding:
+            moved = rhs & set(part)
+            if moved and lhs < set(part) - moved:
+                a, b = counts.count([lhs, part])
+                if a < b:
+                    return lhs, moved
+        return None
+
+    parts, done = [list(df.columns)], []
+    while parts:
+        part = parts.pop(0)
+        if found := violated(part):
+            lhs, moved = found
+            parts = [[c for c in part if c in lhs | moved], [c for c in part if c not in moved], *parts]
+        else:
+            done.append(part)
+    return done
+
+
+def decomposition_report(df: DataFrame, parts: Sequence[Sequence[str]], counts: SetCounts | None = None) -> DataFrame:
     """One row per part: its sorted columns and its number of distinct rows."""
-    out = None
-    for part in parts:
-        row = df.select(*part).distinct().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(names(part)).alias("columns"), "rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+    rows = zip(map(names, parts), (counts or SetCounts(df)).count(parts))
+    return df.sparkSession.createDataFrame(list(rows), "columns string, rows bigint")

@@ -15,6 +15,7 @@ from tarmac.operators import normal_forms as nf
 from tarmac.operators.joins import left_join_nullable
 from tarmac.operators.profiling import profile
 from tarmac.plans.booking_job import _store
+from tarmac.operators.set_counts import SetCounts, minimal_keys
 from tarmac.sources.catalog import create_database, load_csv_table
 from tarmac.sources.store import TableStore
 from tarmac.tables import read_table, unique_bookings
@@ -179,7 +180,8 @@ def check_bcnf(spark: SparkSession, data_dir: str, fds=DECLARED_FDS) -> DataFram
 def decompose(spark: SparkSession, data_dir: str, fds=DECLARED_FDS) -> DataFrame:
     """Lossless split of the wide table by the declared dependencies."""
     wide = wide_table(spark, data_dir)
-    return nf.decomposition_report(wide, nf.decompose(wide, fds))
+    counts = SetCounts(wide)
+    return nf.decomposition_report(wide, nf.decompose(wide, fds, counts), counts)
 
 
 def fd_discovery(spark: SparkSession, data_dir: str, max_lhs: int = 2) -> DataFrame:
@@ -300,7 +302,8 @@ def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | No
     st = _store(spark, data_dir, "normalization", store)
     export_wide_table(spark, data_dir, st)
     wide = wide_table(spark, data_dir, st)
-    keys = _keys(wide)
+    counts = SetCounts(wide)
+    keys = [list(k) for k in minimal_keys(counts, 3)]
     validated = dep.validate_fds(wide, DECLARED_FDS)
     checked = validated.collect()
     verdicts = {
@@ -312,7 +315,7 @@ def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | No
         "check_2nf": nf.check_2nf(wide, keys),
         "check_3nf": nf.check_3nf(wide, keys, DECLARED_FDS),
         "check_bcnf": nf.check_bcnf(wide, DECLARED_FDS, checked),
-        "decompose": nf.decomposition_report(wide, nf.decompose(wide, DECLARED_FDS, checked)),
+        "decompose": nf.decomposition_report(wide, nf.decompose(wide, DECLARED_FDS, counts), counts),
     }
     for name, verdict in verdicts.items():
         st.write(f"verdict_{name}", verdict)

@@ -1,9 +1,14 @@
 """Dependencies, keys, normal forms and decomposition on small hand-built tables."""
 
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import dependencies as dep
 from tarmac.operators import normal_forms as nf
+from tarmac.operators import set_counts
+from tarmac.plans import normalization_job as nj
 
 
 def _teaching(spark):
@@ -143,3 +148,38 @@ def test_determined_columns_match_brute_force_on_mixed_types(spark):
             assert ((sid, c) in got) == _determines_brute(rows, cols, lhs, c), (lhs, c)
     single = {row["column_name"] for row in dep.determined_columns(df, [["s"]]).collect()}
     assert single == {c for c in cols if _determines_brute(rows, cols, ["s"], c)}
+
+
+def _brute_force(rows, cols):
+    """Distinct combinations of every set of up to three columns, and of all."""
+    sets = [s for size in (1, 2, 3) for s in combinations(sorted(cols), size)] + [tuple(sorted(cols))]
+    return {frozenset(s): len({tuple(r[c] for c in s) for r in rows}) for s in sets}
+
+
+@pytest.mark.parametrize("folder,sample", [("sf0.001", True), ("odd", True), ("odd", False)])
+def test_keys_dependencies_and_parts_equal_brute_force(spark, data_root, folder, sample, monkeypatch):
+    if not sample:  # all is counted if the sample shows nothing
+        monkeypatch.setattr(set_counts, "SAMPLE_MOST", 1)
+    wide = nj.wide_table(spark, f"{data_root}/{folder}")
+    rows, cols = wide.collect(), sorted(wide.columns)
+    n = _brute_force(rows, cols)
+    counts = set_counts.SetCounts(wide)
+    assert counts.count(n) == list(n.values())
+
+    unique = [s for s in n if len(s) <= 3 and n[s] == len(rows)]
+    keys = {s for s in unique if not any(k < s for k in unique)}
+    assert {frozenset(k) for k in set_counts.minimal_keys(set_counts.SetCounts(wide), 3)} == keys
+
+    holds = {(s, a) for s in n if len(s) <= 2 for a in set(cols) - s if n[s] == n[s | {a}]}
+    minimal = {(s, a) for s, a in holds if not any((frozenset([c]), a) in holds for c in s if len(s) > 1)}
+    found = set_counts.minimal_dependencies(set_counts.SetCounts(wide), 2)
+    assert {(frozenset(s), a) for s, rhs in found.items() for a in rhs} == minimal
+
+    for r in nf.decomposition_report(wide, nf.decompose(wide, nj.DECLARED_FDS)).collect():
+        assert r["rows"] == len({tuple(x[c] for c in r["columns"].split(",")) for x in rows})
+
+
+def test_counts_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "a int, b string")
+    assert dep.candidate_keys(df).count() == 0 and nf.decompose(df, [(("a",), ("b",))]) == [["a", "b"]]
+    assert {tuple(r) for r in dep.fd_discovery(df).collect()} == {("a", "b"), ("b", "a")}  # nothing speaks against them
