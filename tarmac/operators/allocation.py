@@ -83,10 +83,8 @@ def booking_queue(matched: DataFrame) -> DataFrame:
 
 
 def _preference(cls: str) -> list[str]:
-    """Whole-party classes to try after the requested one: higher classes
-    highest first, then lower classes nearest first."""
-    i = CLASS_ORDER.index(cls)
-    return list(reversed(CLASS_ORDER[i + 1:])) + list(reversed(CLASS_ORDER[:i]))
+    """Classes to try for a whole party when its own is full: all others, highest first."""
+    return [c for c in ("first", "business", "economy") if c != cls]
 
 
 def _fold_sql() -> str:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.session import ensure_checkpoint_dir
+
 # Header names of the ten booking fields, in export order.
 HEADER = ["firstname", "lastname", "address", "age", "source", "dest",
           "travelDate", "class", "bookingTime", "npass"]
@@ -23,36 +25,46 @@ ROWS_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
-_CELL = T.StructType([T.StructField("Data", T.StructType([
-    T.StructField("_VALUE", T.StringType()), T.StructField("_Type", T.StringType())]))])
-_SHEET_SCHEMA = T.StructType([
-    T.StructField("Table", T.StructType([
-        T.StructField("Row", T.ArrayType(T.StructType([
-            T.StructField("Cell", T.ArrayType(_CELL))])))]))])
+_ROW_SCHEMA = T.StructType([T.StructField("Cell", T.ArrayType(T.StructType([T.StructField("Data", T.StructType([
+    T.StructField("_VALUE", T.StringType()), T.StructField("_Type", T.StringType())]))])))])
+
+# The start of a sheet, a row without cells, and a row with all that is in it.  No cell text can
+# look like one, as it has no "<" of its own.
+_PARTS = r"(?s)<(?:\w+:)?Worksheet\b|<(?:\w+:)?Row\b[^>]*/>|<(?:\w+:)?Row\b[^>]*>.*?</(?:\w+:)?Row>"
 
 
-def read_spreadsheet_xml(spark: SparkSession, path: str) -> DataFrame:
+def read_spreadsheet_xml(spark: SparkSession, path: str, row_end: str = "</Row>") -> DataFrame:
     """Read every row of every sheet of the workbooks under ``path``.
 
-    Returns (workbook, sheet, row_no, cells) with all text kept as is.  The
-    XML source reads one worksheet per record with an explicit all-text
-    schema; sheets are numbered in file order and rows by position.
+    Returns (workbook, sheet, row_no, cells) with all text kept as is; sheets are
+    numbered from 1 and rows from 0, in file order.
+
+    Files are cut at ``row_end``, so several tasks read one large sheet.  Rows that end
+    otherwise are found too, but only together with those before the next ``row_end``: for
+    exports that write ``</ss:Row>`` throughout, pass that.  Rows are numbered within each
+    piece of a file, and the counts of the pieces before it are added.
     """
-    sheets = (spark.read.format("xml")
-              .option("rowTag", "Worksheet")
-              .option("ignoreNamespace", "true")
-              .option("ignoreSurroundingSpaces", "false")
-              .option("mode", "PERMISSIVE")
-              .schema(_SHEET_SCHEMA)
-              .load(path)
-              .select(F.input_file_name().alias("workbook"),
-                      F.monotonically_increasing_id().alias("_order"), "Table"))
-    numbered = sheets.withColumn(
-        "sheet", F.row_number().over(Window.partitionBy("workbook").orderBy("_order")).cast("int"))
-    rows = numbered.select("workbook", "sheet", F.posexplode("Table.Row").alias("row_no", "r"))
-    return rows.select("workbook", "sheet", F.col("row_no").cast("int"),
-                       F.transform(F.coalesce(F.col("r.Cell"), F.array().cast(T.ArrayType(_CELL))),
-                                   lambda c: c["Data"]["_VALUE"]).alias("cells"))
+    ensure_checkpoint_dir(spark)
+    pieces = (spark.read.option("lineSep", row_end).text(path)
+              .select(F.input_file_name().alias("workbook"), F.col("_metadata.file_block_start").alias("piece"),
+                      F.monotonically_increasing_id().alias("line"), F.concat("value", F.lit(row_end)).alias("text"))
+              .select("workbook", "piece", "line", F.posexplode(F.regexp_extract_all("text", F.lit(_PARTS), F.lit(0))).alias("part", "text")))
+    parsed = F.from_xml("text", _ROW_SCHEMA.simpleString(), {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"})
+    is_sheet = F.col("text").rlike(r"Worksheet$")
+    cells = F.when(~is_sheet, F.coalesce(F.transform(parsed["Cell"], lambda c: c["Data"]["_VALUE"]), F.array().cast("array<string>")))
+    so_far = Window.partitionBy("workbook", "piece").orderBy("line", "part")
+    rows = (pieces.select("workbook", "piece", "line", "part", cells.alias("cells"))
+            .withColumns({"sheet": F.count_if(F.col("cells").isNull()).over(so_far), "at": F.count("cells").over(so_far)})
+            .drop("line", "part").checkpoint())
+
+    before = Window.partitionBy("workbook").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (rows.groupBy("workbook", "piece").agg(F.max("sheet").alias("s"), F.max("at").alias("r"))
+              .select("workbook", "piece", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("s", "r")]))
+    placed = (rows.where("cells IS NOT NULL").join(counts, ["workbook", "piece"])
+              .select("workbook", (F.col("sheet") + F.col("s")).alias("sheet"), (F.col("at") + F.col("r")).alias("at"), "cells"))
+    first = placed.groupBy("workbook", "sheet").agg(F.min("at").alias("first"))
+    return (placed.join(first, ["workbook", "sheet"])
+            .select("workbook", F.col("sheet").cast("int"), (F.col("at") - F.col("first")).cast("int").alias("row_no"), "cells"))
 
 
 def _integer(text: Column) -> Column:

@@ -56,6 +56,26 @@ def test_spreadsheet_xml_to_records(spark):
     assert recs[(2, 2)]["requested_class"] == "econ" and recs[(2, 2)]["npass"] == 3
 
 
+def test_one_large_sheet_is_read_by_several_tasks(spark):
+    # made-up cells with line breaks, references, padding and text that looks like a tag
+    text = lambda s, r: f" {s}.{r} &lt;Row> Row> \n&#252;\tend "
+    sheets = {1: 900, 2: 0, 3: 5, 4: 1200}
+    body = "".join("<Worksheet ss:Name='x'><Table>" + "".join(
+        "<Row/>" if r % 100 == 7 else f"<Row ss:Height='1'>\n<Cell/><Cell><Data>{text(s, r)}</Data></Cell></Row>\n" for r in range(n))
+        + "</Table></Worksheet>" for s, n in sheets.items())
+    folder = tempfile.mkdtemp(prefix="wb-")
+    with open(f"{folder}/large.xml", "w") as out:
+        out.write(f"<?xml version='1.0'?><Workbook xmlns:ss='x'>{body}</Workbook>")
+    bytes_before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.option("lineSep", "</Row>").text(folder).rdd.getNumPartitions() > 5
+        got = {(r.sheet, r.row_no): r.cells for r in read_spreadsheet_xml(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", bytes_before)
+    assert got == {(s, r): [] if r % 100 == 7 else [None, f" {s}.{r} <Row> Row> \nü\tend "] for s, n in sheets.items() for r in range(n)}
+
+
 def test_raw_rows_typing_rules(spark):
     rows = [("w", 1, 0, HEADER), ("w", 1, 1, ["a", "b", "c", "12.5", "S", "D", "2025-13-01", " x ", "25:00:00", "0"]),
             ("w", 1, 2, ["", None] + [None] * 8), ("w", 1, 3, ["a"] * 9),
