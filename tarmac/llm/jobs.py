@@ -59,16 +59,21 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_shares")
 
 
-def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str, *more: str) -> DataFrame:
-    """Documents, with the columns ``more``, and ``wanted``: labelled as good."""
-    labels = (spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id")
-              .agg(F.min("quality").alias("wanted")))
-    return docs.select("doc_id", "text", *more).join(labels, "doc_id", "left").withColumn("wanted", F.col("wanted") == 1)
+def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str, most: int = 100_000) -> DataFrame:
+    """Documents with ``wanted``: among those labelled as good that the quality model learns from.
+
+    These are all, or ``most`` of them, chosen by a hash of their ids.  That many ids take under
+    a megabyte, so every task gets them and no text is moved.
+    """
+    good = (spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+            .where("quality = 1 AND doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+            .select("doc_id", F.lit(True).alias("wanted")))
+    return docs.join(F.broadcast(good), "doc_id", "left").select(*[docs[c] for c in docs.columns], F.coalesce("wanted", F.lit(False)).alias("wanted"))
 
 
 def select_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to good ones and say which are kept."""
-    docs = with_quality(spark, documents(spark, data_dir), data_dir)
+    docs = with_quality(spark, documents(spark, data_dir).select("doc_id", "text"), data_dir)
     return quality.resample(docs, F.col("wanted"))
 
 

@@ -12,22 +12,28 @@ if nothing was learned.  Ties go to the language that sorts first.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tarmac.llm.texts import map_texts
+from tarmac.llm.texts import map_texts, with_texts
 
 FEATURES = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
+WORD_SIGN = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters become spaces.
 ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Characters taken at once, so that memory stays bounded on very long texts.
 BLOCK = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Signs such as ½ or Ⅷ belong in words but are no letters."""
+    return any(m[0].isalpha() for m in WORD_SIGN.finditer(text))
+
+
 def trigram_counts(text: str | None) -> np.ndarray:
     """How often each hashed byte trigram occurs in a text."""
     counts = np.zeros(FEATURES, np.int64)
@@ -49,7 +55,7 @@ class LanguageModel:
 
     def mixture(self, text: str | None, rounds: int = 12) -> tuple[str, float, dict[str, float]]:
         """Main language, score and the share of each language of the chosen set."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return "und", 0.0, {}
         counts = trigram_counts(text)
         seen = np.flatnonzero(counts)
@@ -116,8 +122,8 @@ def learn(docs: DataFrame, language: str = "lang", text: str = "text", smoothing
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)) if languages else counts)
 
 
-def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Key, ``lang_pred``, ``score`` (0 to 1) and ``lang_shares`` of every row."""
+def predictor(docs: DataFrame, model: LanguageModel) -> Callable[[], Callable[[list], tuple]]:
+    """What tasks run over texts: ``lang_pred``, ``score`` and ``lang_shares`` of each."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
@@ -129,5 +135,20 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
                           "score": pa.array([f[1] for f in found], pa.float64()),
                           "lang_shares": pa.array([list(f[2].items()) for f in found], pa.map_(pa.string(), pa.float64()))}
         return predict
+    return start
+
+
+COLUMNS = "lang_pred string, score double, lang_shares map<string,double>"
+
+
+def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Key, ``lang_pred``, ``score`` (0 to 1) and ``lang_shares`` of every row."""
+    return map_texts(docs, COLUMNS, predictor(docs, model), key, text)
+
 
-    return map_texts(docs, "lang_pred string, score double, lang_shares map<string,double>", start, key, text)
+def in_known_languages(docs: DataFrame, model: LanguageModel, least: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of which at least this share is in languages of the model, be it one or several."""
+    known = F.aggregate(F.map_values(F.map_filter("lang_shares", lambda name, _: name != "und")), F.lit(0.0), lambda s, x: s + x)
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    kept = with_texts(plain, COLUMNS, predictor(docs, model), f"c{docs.columns.index(text)}").where(known >= least)
+    return kept.select(*plain.columns).toDF(*docs.columns)

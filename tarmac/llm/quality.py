@@ -15,6 +15,7 @@ A null or empty text has no n-grams; its log weight is null and it is not kept.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from operator import eq
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.language import FEATURES as LETTERS, trigram_counts
 from tarmac.llm.storage import written
-from tarmac.llm.texts import map_texts
+from tarmac.llm.texts import map_texts, with_texts
 
 FEATURES = 1 << 13
 #: Counts by kind, each a distribution of its own: shape, letters, repeated words.
@@ -85,9 +86,8 @@ def learn(docs: DataFrame, target: Column, text: str = "text", prior: float = 40
     return ratio
 
 
-def weigh(docs: DataFrame, ratio: np.ndarray, certainty: float = 50.0, key: str = "doc_id",
-          text: str = "text") -> DataFrame:
-    """Key and ``log_weight`` of every row: the mean log ratio of its n-grams times
+def weigher(docs: DataFrame, ratio: np.ndarray, certainty: float = 50.0) -> Callable[[], Callable[[list], tuple]]:
+    """What tasks run over texts: ``log_weight``, the mean log ratio of a text's n-grams times
     ``certainty``, so that a long text weighs no more than a short one."""
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
 
@@ -101,7 +101,7 @@ def weigh(docs: DataFrame, ratio: np.ndarray, certainty: float = 50.0, key: str
             return float(certainty * sum(counts[k] @ ratio[k] / max(counts[k].sum(), 1) for k in KINDS))
         return lambda texts: (None, {"log_weight": pa.array([mean(t) for t in texts], pa.float64())})
 
-    return map_texts(docs, "log_weight double", start, key, text)
+    return start
 
 
 def kth_largest(df: DataFrame, column: str, k: int, bins: int = 1000) -> float | None:
@@ -123,19 +123,32 @@ def kth_largest(df: DataFrame, column: str, k: int, bins: int = 1000) -> float |
     return low
 
 
+def draw(rows: DataFrame, keep: int | None, doubt: float, key: str, seed: int) -> DataFrame:
+    """Stored rows with ``log_weight``, ``draw`` (with Gumbel noise) and ``kept``."""
+    unit = (F.shiftrightunsigned(F.xxhash64(F.col(f"`{key}`"), F.lit(seed)), 12) + F.lit(0.5)) / F.lit(2.0 ** 52)
+    drawn = written(rows.withColumn("draw", F.col("log_weight") - F.log(-F.log(unit))), "weights")
+    if keep is None:
+        keep = drawn.where(F.col("log_weight") >= float(np.log(doubt))).count()
+    least = kth_largest(drawn.where("draw is not null"), "draw", keep) if keep else None
+    return drawn.withColumn("kept", F.coalesce(F.col("draw") >= F.lit(least).cast("double"), F.lit(False)))
+
+
 def resample(docs: DataFrame, target: Column, keep: int | None = None, doubt: float = 1e-9, seed: int = 1,
              key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key, ``log_weight``, ``draw`` (with Gumbel noise) and ``kept`` of every row.
 
     ``keep`` rows stay; by default as many as have a weight above ``doubt``, that is
     all but those that are surely not of the wanted kind.  Rows that tie with the last
-    one kept also stay.
+    one kept also stay.  Rows with the same key share their noise.
     """
-    unit = (F.shiftrightunsigned(F.xxhash64(F.col(f"`{key}`"), F.lit(seed)), 12) + F.lit(0.5)) / F.lit(2.0 ** 52)
-    ratio = learn(docs, target, text)
-    drawn = written(weigh(docs, ratio, key=key, text=text)
-                    .withColumn("draw", F.col("log_weight") - F.log(-F.log(unit))), "weights")
-    if keep is None:
-        keep = drawn.where(F.col("log_weight") >= float(np.log(doubt))).count()
-    least = kth_largest(drawn.where("draw is not null"), "draw", keep) if keep else None
-    return drawn.withColumn("kept", F.coalesce(F.col("draw") >= F.lit(least).cast("double"), F.lit(False)))
+    weights = map_texts(docs, "log_weight double", weigher(docs, learn(docs, target, text)), key, text)
+    return draw(weights, keep, doubt, key, seed)
+
+
+def like_wanted(docs: DataFrame, target: Column, doubt: float = 1e-9, seed: int = 1, text: str = "text") -> DataFrame:
+    """The rows that :func:`resample` keeps, whole; equal texts share their noise."""
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    plain = docs.toDF(*columns)
+    own = columns[docs.columns.index(text)]
+    rows = with_texts(plain, "log_weight double", weigher(docs, learn(docs, target, text)), own)
+    return draw(rows, None, doubt, own, seed).where("kept").select(*columns).toDF(*docs.columns)

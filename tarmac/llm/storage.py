@@ -3,12 +3,39 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.session import ensure_checkpoint_dir
 
 
+_noting: list[list[str]] = []
+
+
+@contextmanager
+def noted() -> Iterator[list[str]]:
+    """The folders of all tables that are written while the block runs."""
+    folders: list[str] = []
+    _noting.append(folders)
+    try:
+        yield folders
+    finally:
+        _noting.remove(folders)
+
+
+def remove_unread(folders: list[str], docs: DataFrame) -> None:
+    """Remove noted folders, but not those that ``docs`` is read from, and take them off the list."""
+    used = docs.inputFiles()
+    spark = docs.sparkSession
+    for folder in list(folders):
+        if not any(folder.rsplit("/", 1)[-1] in f for f in used):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            folders.remove(folder)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new path in the shared checkpoint folder."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -20,5 +47,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: a lost executor costs no recomputation of earlier stages.
     """
     path = new_folder(df.sparkSession, name)
+    for folders in _noting:
+        folders.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Rows = tuple[list[int] | None, dict[str, list]]
 
@@ -32,3 +33,21 @@ def map_texts(docs: DataFrame, columns: str, start: Callable[[], Callable[[list]
 
     return (docs.selectExpr(f"`{key}` as k", f"`{text}` as t")
             .mapInArrow(run, f"k {kind}, {columns}").withColumnRenamed("k", key))
+
+
+def with_texts(docs: DataFrame, columns: str, start: Callable[[], Callable[[list], Rows]], text: str = "text") -> DataFrame:
+    """All rows with new ``columns``, one value for each row.
+
+    ``start`` is as in :func:`map_texts`.  Nothing has to be joined back, so rows need no key.
+    """
+    place, names = docs.columns.index(text), [f.name for f in StructType.fromDDL(columns)]
+
+    def run(batches):
+        make = start()
+        for batch in batches:
+            if batch.num_rows:
+                made = make(batch.column(place).to_pylist())[1]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *(made[n] if isinstance(made[n], pa.Array) else pa.array(made[n]) for n in names)],
+                                                 [*batch.schema.names, *names])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *StructType.fromDDL(columns).fields]))
