@@ -1,17 +1,23 @@
 """Document fingerprints as invertible Bloom lookup sketches.
 
 A text's paragraphs are hashed, and each digest is added to three cells of a sketch: a
-count and two exclusive-or sums.  Subtracting the sketches of two versions cancels what
+count and two exclusive-or sums.  Subtracting the sketches of two versions cancels
 what they share.  A cell that holds one digest gives it away; taking that digest out of its
 other cells frees more of them, until all differing digests are recovered.  If that gets
-stuck, the sketches of all versions are made again with more cells.
+stuck, both sketches are made again with more cells.
 
 Fingerprints have parts: a digest decides in which part it falls, so that every sketch stays
-small.  Parts stand one after another with a comma between them; each cell is written as its
+small.  Their number follows from the text's own digests, and so do the cells of a part: as
+many as let all its digests be peeled.  So equal texts have equal fingerprints, and any two
+fingerprints can be compared: where they differ in size, the smaller one is peeled and its
+digests are added again to a larger one.
+
+Parts stand one after another with a comma between them; each cell is written as its
 count (4 hexadecimal digits), the digests' sum and their check sum (16 each).
 
 A null text counts as empty.  A repeated paragraph counts once.  Two empty texts are
-alike (1.0).  Keys are unique.
+alike (1.0).  Rows that share a key, or have none, are versions in no fixed order; rows
+without a key come last.
 """
 
 from __future__ import annotations
@@ -23,8 +29,8 @@ PARAGRAPH = r"(?m)^[^\n]{1,24}|[^\n]{1,128}"
 #: Cells of a part, tried one after another.  That two digests share all their cells in the
 #: largest has a chance of one in 2 ** 39.
 CELLS = tuple(24 * 4 ** i for i in range(6))
-#: Digests of both versions that one part holds on average.
-PART = 16
+#: Digests of one text that a part holds on average, at most.
+PART = 8
 
 
 def digests(text: Column) -> Column:
@@ -90,43 +96,43 @@ def subtracted(one: Column, other: Column) -> Column:
         x["c"].alias("c"), (x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["h"].bitwiseXOR(y["h"]).alias("h")))
 
 
-def compared(sets: Column, others: int) -> Column:
-    """Sketches of all sets, and how many digests differ between the first and each other one:
-    in the smallest size in which all these differences can be peeled."""
-    def attempt(cells: int) -> Column:
-        return once(F.transform(sets, lambda found: sketch(found, cells)), lambda made: once(
-            F.transform(F.slice(made, 2, others), lambda other: peel(subtracted(made[0], other), cells)),
-            lambda found: F.when(~F.exists(found, lambda n: n.isNull()), F.struct(made.alias("sketches"), found.alias("differing")))))
-    return F.coalesce(*map(attempt, CELLS))
+def in_parts(found: Column, parts: Column) -> Column:
+    """Entries of the digests in each part."""
+    return once(entries(found, 1), lambda all_: F.transform(
+        F.sequence(F.lit(0), parts - 1), lambda part: F.filter(all_, lambda e: F.pmod(e["d"], parts) == part)))
 
 
-def fingerprints(one: Column, *others: Column) -> Column:
-    """The parts of the fingerprints of some digest sets, all in the same sizes, with the
-    differences that they give between the first set and each other one."""
-    most = F.size(one) + F.greatest(*map(F.size, others), F.lit(0))
-    parts = F.pow(2, F.ceil(F.log2(F.greatest(most / PART, F.lit(1))))).cast("int")
-    return once(F.struct(parts.alias("n"), F.array(*[entries(found, 1) for found in (one, *others)]).alias("sets")), lambda all_: F.transform(
-        F.sequence(F.lit(0), all_["n"] - 1), lambda part: once(
-            F.transform(all_["sets"], lambda found: F.filter(found, lambda e: F.pmod(e["d"], all_["n"]) == part)),
-            lambda sets: compared(sets, len(others)))))
+def part_count(found: Column) -> Column:
+    """Parts of a fingerprint of these digests: a power of two."""
+    return F.pow(2, F.ceil(F.log2(F.greatest(F.size(found) / PART, F.lit(1))))).cast("int")
 
 
-def printed(parts: Column, turn: int) -> Column:
-    """A fingerprint as text."""
-    return F.concat_ws(",", F.transform(parts, lambda part: F.concat_ws("", F.transform(part["sketches"][turn], lambda c: F.concat(
-        F.lpad(F.hex(c["n"].cast("long")), 4, "0"), F.lpad(F.hex(c["d"]), 16, "0"), F.lpad(F.hex(c["h"]), 16, "0"))))))
+def fingerprint(found: Column) -> Column:
+    """The sketches of a digest set's parts, each in the smallest size that can be peeled."""
+    def made(part: Column) -> Column:
+        return F.coalesce(*[once(sketch(part, cells), lambda s: F.when(peel(s, cells).isNotNull(), s)) for cells in CELLS])
+    return F.transform(in_parts(found, part_count(found)), made)
+
 
+def differing(one: Column, other: Column) -> Column:
+    """How many digests only one of two sets has, by peeling subtracted sketches."""
+    def in_part(x: Column, y: Column) -> Column:
+        return F.coalesce(*[peel(subtracted(sketch(x, cells), sketch(y, cells)), cells) for cells in CELLS])
 
-def alike(parts: Column, turn: int, both: Column) -> Column:
-    """Similarity (0 to 1) of the first digest set and another, which have ``both`` digests in
-    all, from the differences that their fingerprints give."""
-    differing = F.aggregate(parts, F.lit(0), lambda s, part: s + part["differing"][turn - 1])
-    return F.when(both == 0, 1.0).otherwise(once(differing, lambda d: (both - d) / (both + d)))
+    return once(F.greatest(part_count(one), part_count(other)), lambda parts: F.aggregate(
+        F.zip_with(in_parts(one, parts), in_parts(other, parts), in_part), F.lit(0), lambda s, n: s + n))
+
+
+def printed(parts: Column) -> Column:
+    """A fingerprint as text."""
+    return F.concat_ws(",", F.transform(parts, lambda part: F.concat_ws("", F.transform(part, lambda c: F.concat(
+        F.lpad(F.hex(c["n"].cast("long")), 4, "0"), F.lpad(F.hex(c["d"]), 16, "0"), F.lpad(F.hex(c["h"]), 16, "0"))))))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Similarity (0 to 1) of two digest sets, from their fingerprints."""
-    return once(fingerprints(one, other), lambda parts: alike(parts, 1, F.size(one) + F.size(other)))
+    """Similarity (0 to 1) of two digest sets, from the digests in which their fingerprints differ."""
+    both = F.size(one) + F.size(other)
+    return F.when(both == 0, 1.0).otherwise(once(differing(one, other), lambda d: (both - d) / (both + d)))
 
 
 def with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -161,10 +167,7 @@ def compare_versions(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                                               F.substring("next", F.lit(1), cut)))
     rows = rows.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("t")).alias("own"),
                        digests(F.col("edited")).alias("changed"), digests(F.col("next")).alias("following"))
-    rows = rows.select("id", "n_chars", "edited_sha256", fingerprints(F.col("own"), F.col("changed"), F.col("following")).alias("parts"),
-                       *[F.size(c).alias(c) for c in ("own", "changed", "following")])
-    parts = F.col("parts")
     return rows.select(
-        F.col("id").alias(key), "n_chars", "edited_sha256", printed(parts, 0).alias("fingerprint"),
-        printed(parts, 1).alias("edited_fingerprint"), alike(parts, 1, F.col("own") + F.col("changed")).alias("near_edited"),
-        alike(parts, 2, F.col("own") + F.col("following")).alias("near_next"))
+        F.col("id").alias(key), "n_chars", "edited_sha256", printed(fingerprint(F.col("own"))).alias("fingerprint"),
+        printed(fingerprint(F.col("changed"))).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("following")).alias("near_next"))

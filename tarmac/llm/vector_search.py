@@ -77,10 +77,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
           vector: str = "embedding", query_block: int = 2048, vector_block: int = 16384) -> DataFrame:
     """Each query's ``k`` best of all other rows: query_id, rank from 1, vec_id, score.
 
-    Components become floor(scale * x), so scores are whole numbers.
+    Components become floor(scale * x), so scores are whole numbers.  Rows without an id take
+    no part.  Queries that share an id share one ranking, and never find each other.
     """
     whole = F.transform(F.col(f"`{vector}`"), lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    finite = (F.size(vector) > 0) & F.forall(F.col(f"`{vector}`"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    finite = F.col(f"`{id_}`").isNotNull() & (F.size(vector) > 0) & F.forall(F.col(f"`{vector}`"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.where(finite).withColumn("is_query", is_query)
             .select(F.col(f"`{id_}`").cast("long").alias("id"), whole.alias("v"), F.size(vector).alias("dim"), "is_query"))
     total, asked = vectors.agg(F.count("*"), F.count_if(is_query)).first()

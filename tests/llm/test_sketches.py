@@ -39,34 +39,40 @@ def test_versions(spark, odd_docs, no_docs):
     assert sketches.compare_versions(odd_docs.where("doc_id = 0")).first().near_next == 1
 
 
-def peeled(one, other):
-    """Differing digests by the returned fingerprints alone, and the digests that both have in all."""
+def peeled(fingerprint):
+    """The digests that a returned fingerprint holds."""
     check = lambda d: xxhash.xxh64_intdigest(struct.pack("<i", 1), xxhash.xxh64_intdigest(struct.pack("<Q", d), 42))
-    differing = both = 0
-    for a, b in zip(one.split(","), other.split(","), strict=True):
-        assert len(a) == len(b)
-        read = lambda p: [[int(p[i:i + 4], 16), int(p[i + 4:i + 20], 16), int(p[i + 20:i + 36], 16)] for i in range(0, len(p), 36)]
-        a, b = read(a), read(b)
-        both += sum(x[0] + y[0] for x, y in zip(a, b)) // 3
-        cells = [[x[0] - y[0], x[1] ^ y[1], x[2] ^ y[2]] for x, y in zip(a, b)]
-        while single := next((c for c in cells if abs(c[0]) == 1 and check(c[1]) == c[2]), None):
+    found = set()
+    for part in fingerprint.split(","):
+        cells = [[int(part[i:i + 4], 16), int(part[i + 4:i + 20], 16), int(part[i + 20:i + 36], 16)] for i in range(0, len(part), 36)]
+        while single := next((c for c in cells if c[0] == 1 and check(c[1]) == c[2]), None):
             n, d, h = single
             third = len(cells) // 3
             for turn in range(3):
                 cell = cells[(h >> 16 * turn) % third + turn * third]
                 cell[:] = cell[0] - n, cell[1] ^ d, cell[2] ^ h
-            differing += 1
+            found.add(d)
         assert not any(map(any, cells))
-    return differing, both
+    return found
 
 
-def test_returned_fingerprints_tell_the_difference(spark):
+def test_likeness_follows_from_the_returned_fingerprints(spark):
     # made-up texts of many short lines
     docs = spark.createDataFrame([(i, "\n".join(f"line {i % 3} {j}" for j in range(n))) for i, n in enumerate((3, 40, 150, 151))],
                                  "doc_id long, text string")
-    for r in sketches.compare_versions(docs).collect():
-        differing, both = peeled(r.fingerprint, r.edited_fingerprint)
-        assert differing > 0 and abs(r.near_edited - (both - differing) / (both + differing)) < 1e-9
+    rows = sorted(sketches.compare_versions(docs).collect(), key=lambda r: -r.doc_id)
+    for r, following in zip(rows, rows[1:] + rows[:1]):
+        own = peeled(r.fingerprint)
+        for other, near in ((r.edited_fingerprint, r.near_edited), (following.fingerprint, r.near_next)):
+            other = peeled(other)
+            assert abs(near - len(own & other) / len(own | other)) < 1e-9
+
+
+def test_equal_texts_have_equal_fingerprints(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    got = sketches.compare_versions(docs).join(docs.select("doc_id", "text"), "doc_id").groupBy("text").agg(
+        F.count_distinct("fingerprint").alias("prints"), F.count("*").alias("n"))
+    assert got.where("prints != 1").count() == 0 and got.where("n > 1").count() > 10
 
 
 def test_long_lines_are_hashed_in_pieces(spark):

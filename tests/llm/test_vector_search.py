@@ -38,3 +38,9 @@ def test_equals_brute_force(spark, n, k, blocks):
 
 def test_empty_table(spark):
     assert vector_search.top_k(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    rows = [(None, [9.0, 9.0]), (20, [1.0, 0.0]), (20, [0.0, 1.0]), (1, [1.0, 2.0]), (None, None)]
+    got = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=2).collect()
+    assert {(r.query_id, r.vec_id) for r in got if r.score > -1e9} == {(20, 1)}
