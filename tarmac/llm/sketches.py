@@ -97,9 +97,15 @@ def subtracted(one: Column, other: Column) -> Column:
 
 
 def in_parts(found: Column, parts: Column) -> Column:
-    """Entries of the digests in each part."""
-    return once(entries(found, 1), lambda all_: F.transform(
-        F.sequence(F.lit(0), parts - 1), lambda part: F.filter(all_, lambda e: F.pmod(e["d"], parts) == part)))
+    """Entries of the digests in each part, dealt out in two steps so that no step has many piles."""
+    outer = F.pow(2, F.floor(F.log2(parts.cast("double")) / 2)).cast("int")
+
+    def deal(all_: Column, outer: Column) -> Column:
+        piles = F.transform(F.sequence(F.lit(0), outer - 1), lambda i: F.filter(all_, lambda e: F.pmod(e["d"], outer) == i))
+        return F.flatten(F.transform(piles, lambda pile, i: F.transform(
+            F.sequence(i, parts - 1, outer), lambda part: F.filter(pile, lambda e: F.pmod(e["d"], parts) == part))))
+
+    return once(F.struct(entries(found, 1).alias("all"), outer.alias("outer")), lambda x: deal(x["all"], x["outer"]))
 
 
 def part_count(found: Column) -> Column:
@@ -114,13 +120,32 @@ def fingerprint(found: Column) -> Column:
     return F.transform(in_parts(found, part_count(found)), made)
 
 
-def differing(one: Column, other: Column) -> Column:
-    """How many digests only one of two sets has, by peeling subtracted sketches."""
-    def in_part(x: Column, y: Column) -> Column:
-        return F.coalesce(*[peel(subtracted(sketch(x, cells), sketch(y, cells)), cells) for cells in CELLS])
+def differing(one: Column, other: Column, prints: tuple[Column, Column] | None = None) -> Column:
+    """How many digests only one of two sets has, by peeling subtracted sketches.
+
+    ``prints`` are the sets' fingerprints, if they are at hand.  They are subtracted as they are
+    where their sizes agree.
+    """
+    def again(sizes: tuple[int, ...]):
+        return lambda x, y: F.coalesce(*[peel(subtracted(sketch(x, cells), sketch(y, cells)), cells) for cells in sizes])
+
+    def in_all(parts: Column, in_part) -> Column:
+        return F.aggregate(F.zip_with(in_parts(one, parts), in_parts(other, parts), in_part), F.lit(0), lambda s, n: s + n)
+
+    made = once(F.greatest(part_count(one), part_count(other)), lambda parts: in_all(parts, again(CELLS)))
+    if prints is None:
+        return made
+    small = lambda part: F.size(part) == CELLS[0]
+    first = F.zip_with(*prints, lambda a, b: F.when(small(a) & small(b), peel(subtracted(a, b), CELLS[0])))
+
+    def stuck_again(found: Column) -> Column:
+        """The sum, with parts that got stuck made again with more cells."""
+        sum_ = F.aggregate(found, F.lit(0), lambda s, n: s + F.coalesce(n, F.lit(0)))
+        open_ = lambda digests: F.zip_with(in_parts(digests, F.size(found)), found, lambda part, n: F.when(n.isNull(), part))
+        rest = F.zip_with(open_(one), open_(other), lambda x, y: F.when(x.isNotNull(), again(CELLS[1:])(x, y)).otherwise(0))
+        return F.when(F.exists(found, lambda n: n.isNull()), sum_ + F.aggregate(rest, F.lit(0), lambda s, n: s + n)).otherwise(sum_)
 
-    return once(F.greatest(part_count(one), part_count(other)), lambda parts: F.aggregate(
-        F.zip_with(in_parts(one, parts), in_parts(other, parts), in_part), F.lit(0), lambda s, n: s + n))
+    return F.when(F.size(prints[0]) == F.size(prints[1]), once(first, stuck_again)).otherwise(made)
 
 
 def printed(parts: Column) -> Column:
@@ -129,10 +154,10 @@ def printed(parts: Column) -> Column:
         F.lpad(F.hex(c["n"].cast("long")), 4, "0"), F.lpad(F.hex(c["d"]), 16, "0"), F.lpad(F.hex(c["h"]), 16, "0"))))))
 
 
-def likeness(one: Column, other: Column) -> Column:
+def likeness(one: Column, other: Column, prints: tuple[Column, Column] | None = None) -> Column:
     """Similarity (0 to 1) of two digest sets, from the digests in which their fingerprints differ."""
     both = F.size(one) + F.size(other)
-    return F.when(both == 0, 1.0).otherwise(once(differing(one, other), lambda d: (both - d) / (both + d)))
+    return F.when(both == 0, 1.0).otherwise(once(differing(one, other, prints), lambda d: (both - d) / (both + d)))
 
 
 def with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -167,7 +192,9 @@ def compare_versions(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                                               F.substring("next", F.lit(1), cut)))
     rows = rows.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("t")).alias("own"),
                        digests(F.col("edited")).alias("changed"), digests(F.col("next")).alias("following"))
+    rows = rows.select("*", fingerprint(F.col("own")).alias("print"), fingerprint(F.col("changed")).alias("changed_print"))
     return rows.select(
-        F.col("id").alias(key), "n_chars", "edited_sha256", printed(fingerprint(F.col("own"))).alias("fingerprint"),
-        printed(fingerprint(F.col("changed"))).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        F.col("id").alias(key), "n_chars", "edited_sha256", printed(F.col("print")).alias("fingerprint"),
+        printed(F.col("changed_print")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed"), (F.col("print"), F.col("changed_print"))).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"))
