@@ -45,6 +45,14 @@ def test_quality_keeps_good_documents(spark, sf001):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+def test_quality_on_labels_that_were_not_learned_from(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    docs = jobs.documents(spark, sf001).join(labels, "doc_id")
+    got = quality.resample(docs, (F.col("quality") == 1) & (F.col("doc_id") % 2 == 0)).join(labels, "doc_id").where("doc_id % 2 = 1")
+    kept = {r.quality: r.kept for r in got.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.1
+
+
 def test_quality_drops_random_letters_in_sentence_form(spark):
     # made-up texts: the same sentence shapes, of words or of letters at random
     chance = random.Random(1)
