@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.near_duplicates import LOWER
-from tarmac.llm.storage import written
+from tarmac.llm.storage import shuffles_removed, written
 
 CLASSES = 64
 PAIRS = 2048
@@ -336,8 +336,10 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         return pa.table([pa.array(used), pa.array(sums.ravel()[used]), pa.array(tokens.ravel()[used])], ["share", "sums", "tokens"])
 
     shares = np.zeros(3 * SIZES)
-    for r in (both.applyInArrow(fit, "share long, sums double, tokens double")
-              .groupBy("share").agg((F.sum("sums") / F.sum("tokens")).alias("fitted")).collect()):
+    with shuffles_removed(spark):
+        fitted = (both.applyInArrow(fit, "share long, sums double, tokens double")
+                  .groupBy("share").agg((F.sum("sums") / F.sum("tokens")).alias("fitted")).collect())
+    for r in fitted:
         shares[r.share] = r.fitted
     shares = shares.reshape(3, SIZES)
 
