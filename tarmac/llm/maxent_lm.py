@@ -13,8 +13,8 @@ was seen.  Shares are fitted to the learned texts, leaving out the token to pred
 contexts that predict nothing get none.  The mixture sums to one over all words.
 
 Texts are read once.  A task turns its texts into blocks of word codes with a vocabulary of
-their own.  Counts of all words and n-grams are summed over the blocks and joined back to
-those that hold them, so no table of all words or n-grams has to fit in memory.
+their own.  Counts of all words and n-grams are summed by ranges of their hashes and sent back
+to the blocks that hold them, so no table of all words or n-grams has to fit in memory.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.  Each
 text, also a null or empty one, ends with an end token.
@@ -28,7 +28,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -213,10 +212,24 @@ def opened(block: pa.RecordBatch | pa.Table, row: int = 0) -> tuple[np.ndarray,
     return words.view(np.uint64), from_planes(block["codes"][row].as_py()), lengths, np.repeat(learned.astype(bool), lengths)
 
 
-def count_grams(blocks: DataFrame, parts: int) -> DataFrame:
-    """How often the learned texts have each n-gram of a block (``of``), in order of the
-    n-grams' hashes and cut into ``parts`` by them."""
-    limits = np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << GRAM_BITS) // parts)
+def pieces(of: int, keys: np.ndarray, seen: np.ndarray, parts: int, bits: int, first: int = 0,
+           classes: np.ndarray | None = None) -> pa.RecordBatch:
+    """Sorted keys of a block and their counts, cut into ``parts`` by equal spans of keys."""
+    limits = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << bits) // parts)
+    cuts = [0, *np.searchsorted(keys, limits), len(keys)]
+    found = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(cuts, cuts[1:]), first) if a < b]
+    return pa.RecordBatch.from_arrays([
+        pa.array([p for p, _ in found], pa.int32()), pa.array([of] * len(found), pa.int64()),
+        pa.array([planes(np.diff(keys[s], prepend=np.uint64(0)), 8) for _, s in found], pa.binary()),
+        pa.array([planes(seen[s], 8) for _, s in found], pa.binary()),
+        pa.array([None if classes is None else classes[s].tobytes() for _, s in found], pa.binary())],
+        ["part", "of", "keys", "seen", "classes"])
+
+
+def count_evidence(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often the learned texts have each n-gram and each word of a block (``of``), in order
+    of their hashes: first all parts of the n-grams, then those of the words.  Rows without a
+    block give the learned tokens (``n``) and different words of a class."""
 
     def deal(batches):
         for batch in batches:
@@ -230,23 +243,29 @@ def count_grams(blocks: DataFrame, parts: int) -> DataFrame:
                     first = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=np.uint64(1 << 63)))
                     found.append((keys[first] >> np.uint64(1), np.add.reduceat(keys & np.uint64(1), first)))
                 keys, seen = map(np.concatenate, zip(*found))
-                cuts = np.searchsorted(keys, limits)
-                pieces = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([p for p, _, _ in pieces], pa.int32()), pa.array([batch["block"][row].as_py()] * len(pieces), pa.int64()),
-                    pa.array([planes(np.diff(keys[a:b], prepend=np.uint64(0)), 8) for _, a, b in pieces], pa.binary()),
-                    pa.array([planes(seen[a:b], 8) for _, a, b in pieces], pa.binary())], ["part", "of", "grams", "seen"])
-
-    def total(pieces: pa.Table) -> pa.Table:
-        grams = [np.cumsum(from_planes(g.as_py(), 8)) for g in pieces["grams"]]
-        _, place = np.unique(np.concatenate(grams), return_inverse=True)
-        sums = np.bincount(place, np.concatenate([from_planes(s.as_py(), 8) for s in pieces["seen"]]))[place]
-        found = np.split(sums, np.cumsum([len(g) for g in grams])[:-1])
-        return pa.table([pieces["of"], pieces["part"], pa.array([planes(f, 8) for f in found], pa.binary())], ["of", "part", "seen"])
-
-    return (blocks.select("block", "words", "learned", "lengths", "codes")
-            .mapInArrow(deal, "part int, of long, grams binary, seen binary")
-            .groupBy("part").applyInArrow(total, "of long, part int, seen binary"))
+                of, order = batch["block"][row].as_py(), np.argsort(words)
+                yield pieces(of, keys, seen, parts, GRAM_BITS)
+                counts, classes = (batch[c][row].values.to_numpy()[order] for c in ("counts", "classes"))
+                yield pieces(of, words[order], counts, parts, 64, parts, classes.astype(np.uint8))
+
+    def total(dealt: pa.Table) -> pa.Table:
+        keys = [np.cumsum(from_planes(k.as_py(), 8)) for k in dealt["keys"]]
+        different, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(place, np.concatenate([from_planes(s.as_py(), 8) for s in dealt["seen"]])).astype(np.int64)
+        found = np.split(sums[place], np.cumsum([len(k) for k in keys])[:-1])
+        rows = pa.table([dealt["of"], dealt["part"], pa.array([planes(f, 8) for f in found], pa.binary())], ["of", "part", "seen"])
+        own, n, words = np.zeros(len(different), np.uint8), np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+        if dealt["classes"][0].is_valid:
+            own[place] = np.frombuffer(b"".join(dealt["classes"].to_pylist()), np.uint8)
+            n = np.bincount(own, sums, CLASSES).astype(np.int64)
+            words = np.bincount(own[sums > 0], minlength=CLASSES)
+        used = np.flatnonzero(n)
+        by_class = pa.table([pa.array(used, pa.int32()), pa.array(n[used]), pa.array(words[used])], ["class", "n", "words"])
+        return pa.concat_tables([rows, by_class], promote_options="default")
+
+    return (blocks.select("block", "words", "learned", "lengths", "codes", "counts", "classes")
+            .mapInArrow(deal, "part int, of long, keys binary, seen binary, classes binary")
+            .groupBy("part").applyInArrow(total, "of long, part int, seen binary, class int, n long, words long"))
 
 
 class Evidence:
@@ -255,10 +274,8 @@ class Evidence:
     def __init__(self, block: pa.Table, totals: pa.Table, sizes: np.ndarray, table: np.ndarray):
         words, codes, self.lengths, self.inside = opened(block)
         classes, times = block["classes"][0].values.to_numpy(), np.zeros(len(words), np.int64)
-        counted = totals.filter(pc.is_valid(totals["place"]))
-        times[counted["place"].to_numpy()] = counted["n"].to_numpy()
-        grams = totals.filter(pc.is_valid(totals["part"])).sort_by("part")
-        seen = np.concatenate([from_planes(s.as_py(), 8) for s in grams["seen"]]).astype(np.int64)
+        seen = np.concatenate([from_planes(s.as_py(), 8) for s in totals.sort_by("part")["seen"]]).astype(np.int64)
+        times[np.argsort(words)] = seen[-len(words):]
         self.seen, at = [], 0
         for keys in gram_keys(words, codes, self.lengths):
             different, place = np.unique(keys, return_inverse=True)
@@ -315,20 +332,15 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         .groupBy("x.contexts").agg(F.sum("x.seen").alias("n"))
         .select(F.floor(F.col("contexts") / CLASSES).cast("long").alias("context"),
                 (F.col("contexts") % CLASSES).alias("class"), "n"), "contexts")
-    words = blocks.select(F.explode(F.arrays_zip("words", "classes", "counts")).alias("x")).select("x.*")
-    counts = written(words.groupBy("words").agg(F.min("classes").alias("class"), F.sum("counts").alias("n")), "words")
+    parts = max(PARTS, 1 << (blocks.count() - 1).bit_length())
+    totals = written(count_evidence(blocks, parts), "totals")
     sizes = np.zeros((2, CLASSES))
-    for r in counts.where("n > 0").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+    for r in totals.where("class IS NOT NULL").groupBy("class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).collect():
         sizes[:, r["class"]] = r.n, r.words
     table = np.exp(train(contexts).log_p(np.arange(CLASSES ** 2)))
     shared = spark.sparkContext.broadcast((sizes, table))
-    parts = max(PARTS, 1 << (blocks.count() - 1).bit_length()) if sizes.any() else PARTS
-    totals = written(
-        blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "words"))
-        .join(counts.where("n > 0").select("words", "n"), "words").select("of", "place", "n")
-        .unionByName(count_grams(blocks, parts), allowMissingColumns=True), "totals")
     both = (blocks.select("block", "keys", "learned", "lengths", "codes", "words", "classes").groupBy("block")
-            .cogroup(totals.groupBy("of")))
+            .cogroup(totals.where("of IS NOT NULL").select("of", "part", "seen").groupBy("of")))
 
     def fit(block: pa.Table, totals: pa.Table) -> pa.Table:
         sums, tokens = Evidence(block, totals, *shared.value).mix()

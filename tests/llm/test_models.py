@@ -128,8 +128,7 @@ def test_language_model_sums_to_one(spark):
     times = np.bincount(codes[inside], minlength=4)
     block = pa.table({"words": [vocabulary.view(np.int64)], "learned": [[True] * 6 + [False] * 4], "lengths": [lengths.astype(np.int64).tobytes()],
                       "codes": [maxent_lm.planes(codes)], "classes": [np.zeros(4, np.int32)]})
-    totals = pa.table({"place": [0, 1, 2, 3, None], "n": [*times.tolist(), None], "part": [None] * 4 + [0],
-                       "seen": [None] * 4 + [maxent_lm.planes(seen, 8)]})
+    totals = pa.table({"part": [0, 1], "seen": [maxent_lm.planes(seen, 8), maxent_lm.planes(times[np.argsort(vocabulary)], 8)]})
     sizes = np.zeros((2, maxent_lm.CLASSES))
     sizes[:, 0] = times.sum(), 4
     found = maxent_lm.Evidence(block, totals, sizes, np.ones((maxent_lm.CLASSES ** 2, maxent_lm.CLASSES)))
