@@ -268,6 +268,40 @@ def count_evidence(blocks: DataFrame, parts: int) -> DataFrame:
             .groupBy("part").applyInArrow(total, "of long, part int, seen binary, class int, n long, words long"))
 
 
+def ranks(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each n-gram's rank among the different ones of its kind, and the number of these."""
+    bits = len(keys).bit_length()
+    if GRAM_BITS - 2 + bits > 64:
+        different, rank = np.unique(keys, return_inverse=True)
+        return rank, len(different)
+    # numbers that hold the key and its place are sorted much faster than places by their keys
+    both = keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    rank, place = np.empty(len(keys), np.int64), (both & np.uint64((1 << bits) - 1)).astype(np.int64)
+    both >>= np.uint64(bits)
+    ascending = np.cumsum(np.diff(both, prepend=both[:1]) > 0)
+    rank[place] = ascending
+    return rank, int(ascending[-1]) + 1
+
+
+def fit_shares(size: np.ndarray, q: np.ndarray, p: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of ``q`` beside ``p`` that fit tokens best, by context size, and the tokens of each.
+
+    Expectation-maximisation needs only the ratio of both; ratios are counted in steps of an
+    eighth of a factor of two, so that its rounds do not go over the tokens.  One more token
+    that ``p`` alone explains keeps every share below one.
+    """
+    with np.errstate(divide="ignore"):
+        steps = np.rint(np.clip(8 * np.log2(q / p), -511, 511)).astype(np.int64) + 512
+    times = np.bincount(size * 1024 + steps, minlength=SIZES * 1024).reshape(SIZES, 1024)
+    ratio, tokens = 2.0 ** ((np.arange(1024) - 512) / 8), times.sum(axis=1)
+    share = np.full((SIZES, 1), 0.2)
+    for _ in range(rounds):
+        own = share * ratio
+        share = (times * own / (own + 1 - share)).sum(axis=1, keepdims=True) / (tokens + 1)[:, None]
+    return share[:, 0], tokens
+
+
 class Evidence:
     """What the learned texts say about each token of a block."""
 
@@ -278,9 +312,9 @@ class Evidence:
         times[np.argsort(words)] = seen[-len(words):]
         self.seen, at = [], 0
         for keys in gram_keys(words, codes, self.lengths):
-            different, place = np.unique(keys, return_inverse=True)
-            self.seen.append(seen[at:at + len(different)][place])
-            at += len(different)
+            rank, different = ranks(keys)
+            self.seen.append(seen[at:at + different][rank])
+            at += different
         self.seen[0], closing = np.split(self.seen[0], [len(codes)])
         self.starts, self.times, self.codes = np.cumsum(self.lengths) - self.lengths, times[codes], codes
         before, skip = previous(codes, self.lengths, 0)
@@ -304,13 +338,8 @@ class Evidence:
             n = contexts[pick] - own
             q, size = (seen[pick] - own) / np.maximum(n, 1), np.frexp(n)[1]
             if own:
-                tokens = np.bincount(size, minlength=SIZES)
-                share = np.full(SIZES, 0.2)
-                for _ in range(6):
-                    a = share[size] * q
-                    sums = np.bincount(size, a / (a + (1 - share[size]) * p), SIZES)
-                    share = sums / np.maximum(tokens, 1)
-                fitted[:, turn] = sums, tokens
+                share, tokens = fit_shares(size, q, p)
+                fitted[:, turn] = share * tokens, tokens
             else:
                 share = shares[turn]
             share = np.where(np.arange(SIZES) > 0, share, 0)[size]

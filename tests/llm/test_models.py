@@ -138,6 +138,20 @@ def test_language_model_sums_to_one(spark):
     assert math.isclose(p[found.starts[6:] + 1][0], p[found.starts[6:] + 1][3])
 
 
+def test_language_model_ranks_and_shares():
+    random = np.random.default_rng(2)
+    keys = random.integers(0, 1 << maxent_lm.GRAM_BITS - 2, 500).astype(np.uint64)[random.integers(0, 500, 2000)]
+    different, want = np.unique(keys, return_inverse=True)
+    for kind in range(3):
+        rank, n = maxent_lm.ranks(keys | np.uint64(kind << maxent_lm.GRAM_BITS - 2))
+        assert n == len(different) and (rank == want).all()
+    # of 4000 tokens, three in ten come from the first distribution
+    first, second = np.array([0.7, 0.2, 0.1, 0.0]), np.array([0.1, 0.2, 0.3, 0.4])
+    tokens = np.repeat(np.arange(4), np.rint(4000 * (0.3 * first + 0.7 * second)).astype(int))
+    share, n = maxent_lm.fit_shares(np.full(len(tokens), 5), first[tokens], second[tokens], rounds=200)
+    assert n[5] == len(tokens) and abs(share[5] - 0.3) < 0.02
+
+
 def test_class_model_is_a_distribution():
     model = maxent_lm.ClassModel(np.arange(maxent_lm.CLASSES))
     model.pair += np.random.default_rng(1).normal(size=model.pair.shape)
