@@ -17,7 +17,8 @@ from tarmac.functions.booking import CLASS_ORDER, flight_key_present, utc_day
 from tarmac.functions.seats import STANDARD_LAYOUT, CabinLayout
 from tarmac.operators.allocation import allocate
 from tarmac.streaming.sinks import (
-    append_batches, latest_rows, read_batches, stream_source_path, upsert_batches, write_batch,
+    RunningSums, append_batches, latest_rows, read_batch, read_batches, stream_source_path, upsert_batches,
+    write_batch,
 )
 from tarmac.tables import BOOKINGS_SCHEMA
 
@@ -112,21 +113,29 @@ def allocate_stream(spark: SparkSession, source: str, table: str, checkpoint: st
     """Serve bookings first come, first served as they arrive.
 
     Each batch is allocated like a whole table, from the seats that earlier
-    batches left on its flights; re-sent copies are dropped before.  A replayed
-    batch reads only the batches before it, so it grants the same seats again.
+    batches left on its flights; re-sent copies are dropped before.  The seats
+    taken per flight are kept as running sums (``<table>_taken``), so a batch
+    reads one small row per flight of its own travel days, never earlier
+    bookings.  A replayed batch reads only what batches before it left, so it
+    grants the same seats again.
     """
     flight = ["source", "dest", "travel_date"]
+    taken = RunningSums(f"{table}_taken", ["travel_date", "source", "dest"], [f"{c}_seats" for c in CLASS_ORDER],
+                        SERVED_SCHEMA)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         arrived = batch.withColumn("flight_id", F.struct(*flight)).persist()
-        served = read_batches(batch.sparkSession, table, SERVED_SCHEMA, before=batch_id)
-        left = (served.where("outcome NOT IN ('cancelled', 'invalid')")
-                .groupBy(F.struct(*flight).alias("flight_id"))
-                .agg(*[(F.lit(layout.capacity(c)) - F.sum(f"{c}_seats")).cast("int").alias(f"{c}_left")
-                       for c in CLASS_ORDER]))
+        days = arrived.agg(F.min("travel_date").alias("first"), F.max("travel_date").alias("last")).first()
+        left = (taken.before(session, batch_id, F.col("travel_date").between(days["first"], days["last"]))
+                .join(arrived.select(*flight).distinct(), flight, "left_semi")
+                .select(F.struct(*flight).alias("flight_id"),
+                        *[(F.lit(layout.capacity(c)) - F.col(f"{c}_seats")).cast("int").alias(f"{c}_left")
+                          for c in CLASS_ORDER]))
         write_batch(allocate(arrived, layout, tuple(flight), left).select(*SERVED_SCHEMA.fieldNames()),
                     table, batch_id)
         arrived.unpersist()
+        taken.add(read_batch(session, table, SERVED_SCHEMA, batch_id), batch_id)
 
     rows = (booking_stream(spark, source, files_per_batch).where(flight_key_present())
             .dropDuplicates(["passenger_id"]))

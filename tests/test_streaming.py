@@ -5,10 +5,12 @@ import tempfile
 
 import duckdb
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.plans.booking_reports import late_rows
 from tarmac.plans.booking_job import BookingInputs
 from tarmac.streaming import bookings as sb
+from tarmac.streaming.sinks import RunningSums
 from tarmac.tables import read_table, unique_bookings
 
 
@@ -96,3 +98,24 @@ def test_stream_allocation_keeps_state_across_batches(spark, sf0001):
         F.sum("economy_seats").alias("e"))
     assert per_flight.where("f > 50 OR b > 100 OR e > 150").count() == 0
     assert got.count() == got.select("passenger_id").distinct().count()
+    flight, seats = ["travel_date", "source", "dest"], ["first_seats", "business_seats", "economy_seats"]
+    taken = RunningSums(root + "/t_taken", flight, seats, sb.SERVED_SCHEMA).before(spark, 3)
+    want = got.groupBy(*flight).agg(*[F.sum(c).alias(c) for c in seats])
+    assert taken.count() == want.count() and taken.exceptAll(want).count() == 0
+    # later batches find flights that earlier ones filled
+    assert per_flight.where("f = 50 AND b = 100 AND e = 150").count() > 0
+
+
+def test_running_sums_cover_all_earlier_batches(spark):
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    sums = RunningSums(tempfile.mkdtemp(prefix="sums-") + "/s", ["k"], ["n"], schema)
+    total = {}
+    for i in range(9):
+        assert {r.k: r.n for r in sums.before(spark, i).collect()} == total
+        assert len(sums.folders(i)) <= i.bit_length()
+        rows = spark.createDataFrame([("a", i), ("a", 1), (f"k{i % 3}", 10 ** i)], "k string, n long")
+        for _ in range(1 + i % 2):  # every other batch is replayed
+            sums.add(rows, i)
+        for k, n in rows.collect():
+            total[k] = total.get(k, 0) + n
+    assert {r.k: r.n for r in sums.before(spark, 9, F.col("k") == "a").collect()} == {"a": total["a"]}
