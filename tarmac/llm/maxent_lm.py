@@ -37,7 +37,7 @@ from tarmac.llm.storage import shuffles_removed, written
 CLASSES = 64
 PAIRS = 2048
 #: Words after which a block closes.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 END = b"\n"
 #: Bits of an n-gram's hash, and the least number of parts that n-grams are counted in.
 GRAM_BITS, PARTS = 44, 64
@@ -65,12 +65,15 @@ def new_vocabulary() -> defaultdict[bytes, int]:
 
 
 def planes(codes: np.ndarray, width: int = 4) -> bytes:
-    """Codes as ``width`` runs of bytes, lowest first; the high runs compress to little."""
-    return codes.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    """Codes as ``width`` runs of bytes, lowest first, compressed: the high runs take almost no
+    room.  The length comes first."""
+    data = codes.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(data, asbytes=True)
 
 
 def from_planes(data: bytes, width: int = 4) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
+    raw = pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"))
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def read_blocks(docs: DataFrame, learn: Column, key: str, text: str) -> DataFrame:
