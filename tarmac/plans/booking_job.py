@@ -3,13 +3,15 @@ reservations and check-ins, each stage restartable from its stored output."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.seats import CabinLayout, read_layout
+from tarmac.functions.seats import STANDARD_LAYOUT, CabinLayout, read_layout
 from tarmac.operators import allocation as alloc
+from tarmac.operators import rebooking
 from tarmac.sources.code_list import airports_from_lines
 from tarmac.sources.store import TableStore
 from tarmac.tables import ALLOCATION_FIELDS, BOOKING_FIELDS, read_table, unique_bookings
@@ -160,6 +162,15 @@ def allocate_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_outcome(spark, data_dir, "cancelled")
 
 
+def rebook_cancelled(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Move bookings that found no seat to the next later flight of their route with room."""
+    st = _store(spark, data_dir, "rebook_cancelled", store)
+    inputs = BookingInputs(spark, data_dir)
+    served = st.materialize("allocation", lambda: alloc.allocate(
+        inputs.matched, keep=rebooking.BOOKING_COLUMNS))
+    return rebooking.rebook(served, STANDARD_LAYOUT)
+
+
 def build_reservations(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """One reservation per granted seat; skipped when the reservations table has rows."""
     st = _store(spark, data_dir, "build_reservations", store)
@@ -186,6 +197,21 @@ def derive_checkins(spark: SparkSession, data_dir: str, seed: int = 0,
     return st.write("checkins", checkins)
 
 
+def fill_store(st: TableStore, passengers: Callable[[], DataFrame], codes: DataFrame, layout: CabinLayout,
+               seed: int = 0) -> dict[str, DataFrame]:
+    """The six tables of the store, each made from the stored ones before it and kept if it has rows."""
+    booked = st.materialize("passengers", passengers)
+    airports = st.materialize("airports", lambda: airports_from_lines(codes))
+    flights = st.materialize("flights", lambda: alloc.derive_flights(booked, layout))
+    matched = alloc.match_flights(booked, flights)
+    reservations = st.materialize("reservations", lambda: reservations_of(matched, layout))
+    seats = st.materialize("seats", lambda: alloc.mark_reserved(
+        alloc.build_seat_inventory(flights, layout), reservations, match_class=True))
+    checkins = st.materialize("checkins", lambda: alloc.derive_checkins(reservations, flights, seed))
+    return {"passengers": booked, "airports": airports, "flights": flights, "seats": seats,
+            "reservations": reservations, "checkins": checkins}
+
+
 def reservation_run(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                     seed: int = 0) -> DataFrame:
     """Run the whole booking job and report rows per written table.
@@ -197,21 +223,10 @@ def reservation_run(spark: SparkSession, data_dir: str, store: TableStore | None
     """
     st = _store(spark, data_dir, "reservation_run", store)
     inputs = BookingInputs(spark, data_dir)
-    passengers = st.materialize("passengers", lambda: passengers_of(inputs.bookings))
-    airports = st.materialize(
-        "airports", lambda: airports_from_lines(read_table(spark, data_dir, "airport_codes")))
-    flights = st.materialize("flights", lambda: inputs.flights)
-    layout = inputs.layout
-    matched = alloc.match_flights(passengers, flights)
-    reservations = st.materialize("reservations", lambda: reservations_of(matched, layout))
-    seats = st.materialize("seats", lambda: alloc.mark_reserved(
-        alloc.build_seat_inventory(flights, layout), reservations, match_class=True))
-    checkins = st.materialize("checkins", lambda: alloc.derive_checkins(reservations, flights, seed))
-    counts = [(name, df) for name, df in [
-        ("passengers", passengers), ("airports", airports), ("flights", flights),
-        ("seats", seats), ("reservations", reservations), ("checkins", checkins)]]
+    tables = fill_store(st, lambda: passengers_of(inputs.bookings),
+                        read_table(spark, data_dir, "airport_codes"), inputs.layout, seed)
     out = None
-    for name, df in counts:
+    for name, df in tables.items():
         row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         out = row if out is None else out.unionByName(row)

@@ -237,7 +237,11 @@ def _counts(tables: dict[str, DataFrame]) -> DataFrame:
 def write_norm_tables(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> dict[str, DataFrame]:
     """Write the four normalized tables as headed CSV, each only if missing or empty."""
     st = _store(spark, data_dir, "normalization", store)
-    wide = wide_table(spark, data_dir, st)
+    return split_wide(st, wide_table(spark, data_dir, st))
+
+
+def split_wide(st: TableStore, wide: DataFrame) -> dict[str, DataFrame]:
+    """Write the normalized tables of ``wide`` as headed CSV, each only if missing or empty."""
     return {name: st.materialize(name, lambda n=name: project_norm(wide, n), fmt="csv",
                                  schema=norm_schema(name))
             for name in NORM_TABLES}
@@ -257,6 +261,11 @@ def load_normalized_tables(spark: SparkSession, data_dir: str, store: TableStore
     """Create the database and four typed tables, bulk-load them from their CSV files, count rows."""
     st = _store(spark, data_dir, "normalization", store)
     write_norm_tables(spark, data_dir, st)
+    return _counts(load_split(spark, st))
+
+
+def load_split(spark: SparkSession, st: TableStore) -> dict[str, DataFrame]:
+    """Load the normalized tables that the store holds as CSV into typed catalog tables."""
     db = _database(st)
     create_database(spark, db, f"{st.root}/database")
     loaded = {}
@@ -264,7 +273,7 @@ def load_normalized_tables(spark: SparkSession, data_dir: str, store: TableStore
         target = st.table_dir(f"{name}_loaded")
         loaded[name] = load_csv_table(spark, st.current_path(name), f"{db}.{name}",
                                       norm_schema(name), target)
-    return _counts(loaded)
+    return loaded
 
 
 def rejoin(tables: dict[str, DataFrame]) -> DataFrame:
