@@ -23,8 +23,8 @@ text, also a null or empty one, ends with an end token.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -193,14 +193,15 @@ def train(contexts: DataFrame, rounds: int = 12) -> ClassModel:
     return model
 
 
-def gram_keys(words: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+def gram_keys(words: np.ndarray, codes: np.ndarray, lengths: np.ndarray,
+              kinds: Iterable[int] = range(3)) -> Iterator[np.ndarray]:
     """Hashes of each token after the word before it, after the one two places back, and after
     both, every kind above the last.  The first also has an end token after each word of the
     vocabulary."""
     odd, other = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
     before, skip = previous(codes, lengths, 0)
     own, end = words[codes], words[0]
-    for turn in range(3):
+    for turn in kinds:
         context = words[before] if turn == 0 else words[skip] if turn == 1 else words[skip] * other + words[before]
         keys = context * odd + own
         if turn == 0:
@@ -229,27 +230,29 @@ def pieces(of: int, keys: np.ndarray, seen: np.ndarray, parts: int, bits: int, f
         ["part", "of", "keys", "seen", "classes"])
 
 
-def count_evidence(blocks: DataFrame, parts: int) -> DataFrame:
-    """How often the learned texts have each n-gram and each word of a block (``of``), in order
-    of their hashes: first all parts of the n-grams, then those of the words.  Rows without a
-    block give the learned tokens (``n``) and different words of a class."""
+def count_evidence(blocks: DataFrame, parts: int, kind: int | None) -> DataFrame:
+    """How often the learned texts have each n-gram of this kind, or each word if it is None, of
+    a block (``of``), in order of their hashes.  Parts of the n-grams are numbered before those
+    of the words, for which rows without a block also give the learned tokens (``n``) and
+    different words of a class."""
 
     def deal(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 words, codes, lengths, inside = opened(batch, row)
-                found = []
-                for keys in gram_keys(words, codes, lengths):
-                    keys <<= np.uint64(1)
-                    keys[:len(codes)] |= inside
-                    keys.sort()
-                    first = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=np.uint64(1 << 63)))
-                    found.append((keys[first] >> np.uint64(1), np.add.reduceat(keys & np.uint64(1), first)))
-                keys, seen = map(np.concatenate, zip(*found))
-                of, order = batch["block"][row].as_py(), np.argsort(words)
-                yield pieces(of, keys, seen, parts, GRAM_BITS)
-                counts, classes = (batch[c][row].values.to_numpy()[order] for c in ("counts", "classes"))
-                yield pieces(of, words[order], counts, parts, 64, parts, classes.astype(np.uint8))
+                of = batch["block"][row].as_py()
+                if kind is None:
+                    order = np.argsort(words)
+                    counts, classes = (batch[c][row].values.to_numpy()[order] for c in ("counts", "classes"))
+                    yield pieces(of, words[order], counts, parts, 64, parts, classes.astype(np.uint8))
+                    continue
+                keys, = gram_keys(words, codes, lengths, [kind])
+                keys <<= np.uint64(1)
+                keys[:len(codes)] |= inside
+                keys.sort()
+                first = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=np.uint64(1 << 63)))
+                seen = np.add.reduceat(keys & np.uint64(1), first)
+                yield pieces(of, keys[first] >> np.uint64(1), seen, parts, GRAM_BITS)
 
     def total(dealt: pa.Table) -> pa.Table:
         keys = [np.cumsum(from_planes(k.as_py(), 8)) for k in dealt["keys"]]
@@ -365,7 +368,9 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         .select(F.floor(F.col("contexts") / CLASSES).cast("long").alias("context"),
                 (F.col("contexts") % CLASSES).alias("class"), "n"), "contexts")
     parts = max(PARTS, 1 << (blocks.count() - 1).bit_length())
-    totals = written(count_evidence(blocks, parts), "totals")
+    # one after another, so that the shuffle files of one kind are gone before the next is counted
+    totals = reduce(DataFrame.unionByName, [
+        written(count_evidence(blocks, parts, kind), "totals") for kind in (0, 1, 2, None)])
     sizes = np.zeros((2, CLASSES))
     for r in totals.where("class IS NOT NULL").groupBy("class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).collect():
         sizes[:, r["class"]] = r.n, r.words
