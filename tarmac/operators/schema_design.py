@@ -40,17 +40,17 @@ def design(counts: SetCounts, max_lhs: int = 2) -> Part:
 
     A part is split on its smallest such set, by name the first: into that set with all that it
     determines, and the rest with the set.  What determines what is the same in every part, so
-    the dependencies are looked for once.
+    the dependencies are looked for once.  They also tell which sets repeat: those that leave
+    some column of the part open.
     """
     dependencies = minimal_dependencies(counts, max_lhs)
 
     def split(columns: frozenset[str]) -> Part:
         for size in range(1, max_lhs + 1):
-            sets = [s for s in combinations(sorted(columns), size) if determined(dependencies, s) & columns - set(s)]
-            whole, *sizes = counts.count([columns, *sets])
-            for s, n in zip(sets, sizes):
-                if n < whole:
-                    moved = determined(dependencies, s) & columns - set(s)
+            for s in combinations(sorted(columns), size):
+                others = columns - set(s)
+                moved = determined(dependencies, s) & others
+                if moved and moved < others:
                     return Part(columns, s, (split(frozenset(moved | set(s))), split(columns - moved)))
         return Part(columns)
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from tarmac.operators import schema_design, set_counts
 from tarmac.plans import schema_discovery as sd
 from tarmac.plans.normalization_job import wide_table
 from tarmac.plans.store_reports import STORED_TABLES
@@ -50,3 +51,12 @@ def test_references_equal_brute_force(spark, data_root, folder):
                 gone = own - set(keys)
                 want.add((*one, *ref, len(own), len(gone), sum(v in gone for v in values), not gone))
     assert {tuple(r) for r in sd.foreign_key_discovery(spark, d).collect()} == want and want
+
+
+def test_splitting_counts_nothing_beyond_the_dependencies(spark):
+    df = spark.createDataFrame([(i, i // 3, i // 3 % 4, i % 2) for i in range(60)], "id int, a int, b int, c int")
+    counts = set_counts.SetCounts(df)
+    set_counts.minimal_dependencies(counts, 2)
+    known = set(counts._known)
+    parts = {tuple(sorted(p.columns)) for p in schema_design.design(counts).leaves()}
+    assert parts == {("a", "b"), ("a", "c", "id")} and set(counts._known) == known
