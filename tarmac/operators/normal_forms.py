@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.dependencies import FD, group_stats, names, validate_fds
-from tarmac.operators.set_counts import SetCounts
+from tarmac.operators.dependencies import FD, names, validate_fds
+from tarmac.operators.set_counts import SetCounts, dependent, repeating_dependencies
 
 
 def check_1nf(df: DataFrame, delimiters: dict[str, str] | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def check_1nf(df: DataFrame, delimiters: dict[str, str] | None = None) -> DataFr
         "r.column_name", "r.multi_valued", (F.col("r.multi_valued") == 0).alias("atomic"))
 
 
-def check_2nf(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+def check_2nf(df: DataFrame, keys: Sequence[Sequence[str]], counts: SetCounts | None = None) -> DataFrame:
     """(key, proper subset S of the key, non-prime column A) with S -> A on the rows.
 
     ``redundant_rows`` is the row count minus the distinct combinations of S.
@@ -51,28 +51,14 @@ def check_2nf(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     schema = "key_columns string, lhs string, rhs string, redundant_rows bigint"
     keys = [sorted(k) for k in keys]
     prime = {c for k in keys for c in k}
-    non_prime = [c for c in df.columns if c not in prime]
-    subsets: list[tuple[str, ...]] = []
-    for k in keys:
-        for size in range(1, len(k)):
-            for s in combinations(k, size):
-                if s not in subsets:
-                    subsets.append(s)
+    non_prime = set(df.columns) - prime
+    subsets = {s for k in keys for size in range(1, len(k)) for s in combinations(k, size)}
     if not subsets or not non_prime:
         return spark.createDataFrame([], schema)
-    stats = group_stats(df, subsets, non_prime)
-    per_set = stats.groupBy("_sid").agg(
-        F.count(F.lit(1)).alias("_g"), F.sum("_n").alias("_rows"),
-        *[F.bool_and(f"_c{i}").alias(f"_a{i}") for i in range(len(non_prime))]).collect()
-    rows = []
-    for r in per_set:
-        s = subsets[r["_sid"]]
-        for i, column in enumerate(non_prime):
-            if not r[f"_a{i}"]:
-                continue
-            for k in keys:
-                if set(s) < set(k):
-                    rows.append((names(k), names(s), column, r["_rows"] - r["_g"]))
+    counts = counts or SetCounts(df)
+    found = dependent(counts, {s: non_prime for s in sorted(subsets)}) if counts.rows else {}
+    rows = [(names(k), names(s), column, counts.rows - n) for (s, rhs), n in zip(found.items(), counts.count(found))
+            for column in sorted(rhs) for k in keys if set(s) < set(k)]
     return spark.createDataFrame(rows, schema)
 
 
@@ -91,26 +77,19 @@ def _holding_nonkey_fds(df: DataFrame, fds: Sequence[FD],
     return out, n
 
 
-def check_3nf(df: DataFrame, keys: Sequence[Sequence[str]], fds: Sequence[FD]) -> DataFrame:
+def check_3nf(df: DataFrame, keys: Sequence[Sequence[str]], fds: Sequence[FD], counts: SetCounts | None = None) -> DataFrame:
     """Per left side X: non-prime columns A (not in X) with X -> A declared and
     holding on the rows, while X is not a superkey of the rows.
 
     Each declared right-side column is tested on its own, so one column
     that breaks the dependency does not hide the others.
     """
-    spark = df.sparkSession
     prime = {c for k in keys for c in k}
-    singles = [(tuple(lhs), (a,)) for lhs, rhs in fds for a in rhs
-               if a not in prime and a not in lhs]
-    schema = "lhs string, rhs_columns string"
-    if not singles:
-        return spark.createDataFrame([], schema)
-    n = df.count()
-    found: dict[str, set[str]] = {}
-    for r in validate_fds(df, singles).collect():
-        if r["holds"] and r["groups"] < n:
-            found.setdefault(r["lhs"], set()).add(r["rhs"])
-    return spark.createDataFrame([(lhs, names(cols)) for lhs, cols in found.items()], schema)
+    asked: dict[tuple[str, ...], set[str]] = {}
+    for lhs, rhs in fds:
+        asked.setdefault(tuple(sorted(lhs)), set()).update(set(rhs) - prime - set(lhs))
+    found = repeating_dependencies(counts or SetCounts(df), asked) if any(asked.values()) else {}
+    return df.sparkSession.createDataFrame([(names(lhs), names(rhs)) for lhs, rhs in found.items()], "lhs string, rhs_columns string")
 
 
 def check_bcnf(df: DataFrame, fds: Sequence[FD], checked: Sequence[Row] | None = None) -> DataFrame:

@@ -148,10 +148,8 @@ def candidate_keys(spark: SparkSession, data_dir: str, max_size: int = 3) -> Dat
     return dep.candidate_keys(wide_table(spark, data_dir), max_size)
 
 
-def _keys(wide: DataFrame, keys=None) -> list[list[str]]:
-    if keys is not None:
-        return [list(k) for k in keys]
-    return [r["key_columns"].split(",") for r in dep.candidate_keys(wide).collect()]
+def _keys(counts: SetCounts, keys=None) -> list[list[str]]:
+    return [list(k) for k in (minimal_keys(counts, 3) if keys is None else keys)]
 
 
 def check_1nf(spark: SparkSession, data_dir: str, delimiters=None) -> DataFrame:
@@ -163,13 +161,15 @@ def check_1nf(spark: SparkSession, data_dir: str, delimiters=None) -> DataFrame:
 def check_2nf(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
     """Second normal form violations of the wide table."""
     wide = wide_table(spark, data_dir)
-    return nf.check_2nf(wide, _keys(wide, keys))
+    counts = SetCounts(wide)
+    return nf.check_2nf(wide, _keys(counts, keys), counts)
 
 
 def check_3nf(spark: SparkSession, data_dir: str, keys=None, fds=DECLARED_FDS) -> DataFrame:
     """Third normal form violations among the declared dependencies."""
     wide = wide_table(spark, data_dir)
-    return nf.check_3nf(wide, _keys(wide, keys), fds)
+    counts = SetCounts(wide)
+    return nf.check_3nf(wide, _keys(counts, keys), fds, counts)
 
 
 def check_bcnf(spark: SparkSession, data_dir: str, fds=DECLARED_FDS) -> DataFrame:
@@ -321,8 +321,8 @@ def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | No
         "candidate_keys": spark.createDataFrame([(",".join(k), len(k)) for k in keys],
                                                 "key_columns string, size int"),
         "check_1nf": nf.check_1nf(wide, DEFAULT_DELIMITERS),
-        "check_2nf": nf.check_2nf(wide, keys),
-        "check_3nf": nf.check_3nf(wide, keys, DECLARED_FDS),
+        "check_2nf": nf.check_2nf(wide, keys, counts),
+        "check_3nf": nf.check_3nf(wide, keys, DECLARED_FDS, counts),
         "check_bcnf": nf.check_bcnf(wide, DECLARED_FDS, checked),
         "decompose": nf.decomposition_report(wide, nf.decompose(wide, DECLARED_FDS, counts), counts),
     }
