@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.set_counts import SetCounts, minimal_dependencies, minimal_keys
+from tarmac.operators.set_counts import SetCounts, minimal_dependencies, minimal_keys, repeating_dependencies
 
 FD = tuple[tuple[str, ...], tuple[str, ...]]
 
@@ -146,31 +146,26 @@ def determined_columns(df: DataFrame, sets: Sequence[Sequence[str]],
 
 
 def validate_fds(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
-    """Test each FD on the rows: lhs, rhs, groups, violating_groups, holds."""
-    lhs_sets = sorted({tuple(sorted(l)) for l, _ in fds})
-    rhs_cols = sorted({c for _, r in fds for c in r})
-    stats = group_stats(df, lhs_sets, rhs_cols)
-    idx = {c: i for i, c in enumerate(rhs_cols)}
-    parts = []
-    for lhs, rhs in fds:
-        sid = lhs_sets.index(tuple(sorted(lhs)))
-        ok = None
-        for c in rhs:
-            term = F.col(f"_c{idx[c]}")
-            ok = term if ok is None else ok & term
-        parts.append(F.struct(
-            F.lit(names(lhs)).alias("lhs"), F.lit(names(rhs)).alias("rhs"),
-            F.lit(sid).alias("sid"), ok.alias("ok")))
-    per_fd = stats.select("_sid", F.explode(F.array(*parts)).alias("f")).where(
-        F.col("_sid") == F.col("f.sid"))
-    out = per_fd.groupBy("f.lhs", "f.rhs").agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.count_if(~F.col("f.ok")).alias("violating_groups"))
+    """Test each FD on the rows: lhs, rhs, groups, violating_groups, holds.
+
+    Both sides travel as fingerprints of 96 bits, so that a group takes the same little
+    memory however many columns there are.
+    """
+    asked = list({(names(lhs), names(rhs)): (lhs, rhs) for lhs, rhs in fds}.items())
+
+    def prints(columns: Iterable[str], a: str, b: str) -> list[Column]:
+        cells = [x for c in sorted(columns) for x in (F.col(c), F.col(c).isNull())]
+        return [F.xxhash64(*cells).alias(a), F.hash(*cells).alias(b)]
+
+    sides = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("fd"), *prints(lhs, "a", "b"), *prints(rhs, "c", "d"))
+                                          for i, (_, (lhs, rhs)) in enumerate(asked)])).alias("s")).select("s.*")
+    same = (F.min("c") == F.max("c")) & (F.min("d") == F.max("d"))
+    found = sides.groupBy("fd", "a", "b").agg(same.alias("ok")).groupBy("fd").agg(
+        F.count("*").alias("groups"), F.count_if(~F.col("ok")).alias("violating_groups"))
     # an empty table has no groups, but every dependency holds on it
-    asked = df.sparkSession.createDataFrame(
-        sorted({(names(lhs), names(rhs)) for lhs, rhs in fds}), "lhs string, rhs string")
+    labels = df.sparkSession.createDataFrame([(i, *label) for i, (label, _) in enumerate(asked)], "fd int, lhs string, rhs string")
     count = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
-    return (asked.join(out, ["lhs", "rhs"], "left")
+    return (labels.join(found, "fd", "left")
             .select("lhs", "rhs", count("groups"), count("violating_groups"))
             .withColumn("holds", F.col("violating_groups") == 0))
 
@@ -198,20 +193,12 @@ def partial_dependencies(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def transitive_dependencies(df: DataFrame, key: Sequence[str], fds: Sequence[FD]) -> DataFrame:
     """Declared X -> A holding on the rows with X not within the key, A outside
     the key and X, and X repeated in some rows (not unique)."""
-    key = set(key)
-    singles = []
+    key, asked = set(key), {}
     for lhs, rhs in fds:
-        if set(lhs) <= key:
-            continue
-        for a in rhs:
-            if a not in key and a not in lhs:
-                singles.append((tuple(sorted(lhs)), (a,)))
-    schema = "lhs string, rhs string"
-    if not singles:
-        return df.sparkSession.createDataFrame([], schema)
-    checked = validate_fds(df, singles)
-    n = df.count()
-    return checked.where(F.col("holds") & (F.col("groups") < F.lit(n))).select("lhs", "rhs")
+        if not set(lhs) <= key:
+            asked.setdefault(tuple(sorted(lhs)), set()).update(set(rhs) - key - set(lhs))
+    found = repeating_dependencies(SetCounts(df), asked) if any(asked.values()) else {}
+    return df.sparkSession.createDataFrame([(names(lhs), a) for lhs, rhs in found.items() for a in sorted(rhs)], "lhs string, rhs string")
 
 
 def candidate_keys(df: DataFrame, max_size: int = 3, counts: SetCounts | None = None) -> DataFrame:

@@ -183,3 +183,27 @@ def test_counts_of_an_empty_table(spark):
     df = spark.createDataFrame([], "a int, b string")
     assert dep.candidate_keys(df).count() == 0 and nf.decompose(df, [(("a",), ("b",))]) == [["a", "b"]]
     assert {tuple(r) for r in dep.fd_discovery(df).collect()} == {("a", "b"), ("b", "a")}  # nothing speaks against them
+
+
+def test_nearly_unique_columns_leave_few_rows_to_count(spark):
+    # id repeats in one row of a hundred: sets with it are counted over those rows alone
+    df = spark.createDataFrame([(i - (i % 100 == 1), i % 7, i % 2) for i in range(1000)], "id int, a int, b int")
+    counts = set_counts.SetCounts(df)
+    passes = []
+    counts._prints = lambda hashed, sets, prints=counts._prints: passes.append(hashed.count()) or prints(hashed, sets)
+    assert counts.count([["id", "a"], ["id"], ["b", "id"], ["a", "b", "id"]]) == [1000, 990, 1000, 1000]
+    assert passes == [20]
+
+
+def test_a_rare_repetition_in_a_sampled_group_rules_a_key_out(spark):
+    # of 3000 (flight, seat) pairs one repeats, which the sample of these few rows holds
+    df = spark.createDataFrame([(i // 300, i % 300, i) for i in range(3000)] + [(4, 7, 3000)], "flight int, seat int, id int")
+    counts = set_counts.SetCounts(df)
+    assert not counts.may_be_key(["flight", "seat"]) and counts.may_be_key(["id"])
+    assert counts.may_determine(["flight", "seat"]) == set()
+
+
+def test_validation_tells_nulls_in_different_columns_apart(spark):
+    df = spark.createDataFrame([(1, None, "x"), (1, "x", None), (2, "y", "y")], "k int, a string, b string")
+    got = dep.validate_fds(df, [(("k",), ("a", "b"))])
+    assert {tuple(r) for r in got.collect()} == {("k", "a,b", 2, 1, False)}
