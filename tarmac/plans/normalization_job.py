@@ -16,6 +16,7 @@ from tarmac.operators.joins import left_join_nullable
 from tarmac.operators.profiling import profile
 from tarmac.plans.booking_job import _store
 from tarmac.operators.set_counts import SetCounts, minimal_keys
+from tarmac.session import tasks_by_rows
 from tarmac.sources.catalog import create_database, load_csv_table
 from tarmac.sources.store import TableStore
 from tarmac.tables import read_table, unique_bookings
@@ -88,7 +89,7 @@ def denormalize(seats: DataFrame, flights: DataFrame, reservations: DataFrame,
     held = (s.join(f, "flight_id")
             .join(r, (F.col("flight_id") == F.col("_rf")) & (F.col("seat_number") == F.col("_rn"))
                   & (F.col("_sc") == F.col("_rc")), "left"))
-    wide = left_join_nullable(held, b, F.col("passenger_id") == F.col("_bp"), "passenger_id")
+    wide = left_join_nullable(held, b, "passenger_id", "_bp")
     return wide.select(*WIDE_SCHEMA.fieldNames())
 
 
@@ -107,7 +108,8 @@ def wide_table(spark: SparkSession, data_dir: str, store: TableStore | None = No
     make the many profiling passes cheap.
     """
     st = _store(spark, data_dir, "normalization", store)
-    return st.materialize("wide", lambda: build_wide(spark, data_dir))
+    with tasks_by_rows(spark, read_table(spark, data_dir, "bookings").count()):
+        return st.materialize("wide", lambda: build_wide(spark, data_dir))
 
 
 def export_wide_table(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -281,9 +283,8 @@ def rejoin(tables: dict[str, DataFrame]) -> DataFrame:
     s, f = tables["seats_norm"], tables["flights_norm"]
     r = tables["reservations_norm"].withColumnRenamed("reservation_id", "_rr")
     p = tables["passengers_norm"].withColumnRenamed("passenger_id", "_pp")
-    joined = left_join_nullable(s.join(f, "flight_id", "left"), r,
-                                F.col("reservation_id") == F.col("_rr"), "reservation_id")
-    joined = left_join_nullable(joined, p, F.col("passenger_id") == F.col("_pp"), "passenger_id")
+    joined = left_join_nullable(s.join(f, "flight_id", "left"), r, "reservation_id", "_rr")
+    joined = left_join_nullable(joined, p, "passenger_id", "_pp")
     return joined.select(*WIDE_SCHEMA.fieldNames())
 
 
@@ -293,13 +294,16 @@ def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     back = rejoin({name: project_norm(wide, name) for name in NORM_TABLES})
     sides = wide.withColumns({"w": F.lit(1), "b": F.lit(0)}).unionByName(
         back.withColumns({"w": F.lit(0), "b": F.lit(1)}))
-    copies = sides.groupBy(*wide.columns).agg(F.sum("w").alias("w"), F.sum("b").alias("b"))
+    # dealt out first, as hardly any rows are equal within a task of the join
+    copies = sides.repartition(*wide.columns).groupBy(*wide.columns).agg(F.sum("w").alias("w"), F.sum("b").alias("b"))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0))
-    return copies.agg(
+    found = copies.agg(
         total("w").alias("wide_rows"), total("b").alias("rejoined_rows"),
         total(F.greatest(F.col("w") - F.col("b"), F.lit(0))).alias("missing_rows"),
         total(F.greatest(F.col("b") - F.col("w"), F.lit(0))).alias("extra_rows"),
     ).withColumn("lossless", F.expr("missing_rows = 0 AND extra_rows = 0"))
+    with tasks_by_rows(spark, 2 * wide.count()):
+        return spark.createDataFrame(found.collect(), found.schema)
 
 
 def normalization_run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

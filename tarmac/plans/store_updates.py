@@ -141,8 +141,7 @@ def repair_double_sales(spark: SparkSession, data_dir: str, store: TableStore |
     merged = merged_flights(flights)
     st.materialize("flights", lambda: flights.join(merged.where("flight_id = kept_id"), "flight_id", "left_semi"))
     stored = read_table(spark, data_dir, "stored_reservations")
-    moved = left_join_nullable(stored, merged.withColumnRenamed("flight_id", "_old"),
-                               F.col("flight_id") == F.col("_old"), "flight_id")
+    moved = left_join_nullable(stored, merged.withColumnRenamed("flight_id", "_old"), "flight_id", "_old")
     current = moved.withColumn("flight_id", F.coalesce("kept_id", "flight_id")).select(
         "reservation_id", "passenger_id", "flight_id", "seat_class", "seat_number")
     return st.materialize("reservations", lambda: reseat(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -98,3 +100,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return max(1, os.cpu_count() or 1)
+
+
+#: Rows that a task is to get at most when a table is dealt out by a key.
+ROWS_PER_TASK = 200_000
+
+
+@contextmanager
+def tasks_by_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Shuffles that run within the block have a task for each ``ROWS_PER_TASK`` of ``rows``.
+
+    So the memory of a task stays the same however large the tables are.  Where the session's
+    own number of tasks is enough, nothing changes.
+    """
+    number, merge = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = {key: spark.conf.get(key) for key in (number, merge)}
+    tasks = -(-rows // ROWS_PER_TASK)
+    if tasks > shuffle_partitions(spark):
+        spark.conf.set(number, str(tasks))
+        spark.conf.set(merge, "false")  # merging by bytes would give a task many rows that compress well
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
