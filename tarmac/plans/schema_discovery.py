@@ -12,6 +12,7 @@ from tarmac.operators.set_counts import SetCounts
 from tarmac.plans.booking_job import _store
 from tarmac.plans.normalization_job import wide_table
 from tarmac.plans.store_reports import STORED_TABLES
+from tarmac.session import tasks_by_rows
 from tarmac.sources.store import TableStore
 from tarmac.tables import read_table, unique_bookings
 
@@ -43,4 +44,5 @@ def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the store whose values occur in a key column of another table."""
     tables = {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
     tables["bookings"] = unique_bookings(tables["bookings"])
-    return schema_design.foreign_keys(tables)
+    with tasks_by_rows(spark, sum(read_table(spark, data_dir, name).count() for name in tables)):
+        return schema_design.foreign_keys(tables)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac import session
 from tarmac.operators.joins import left_join_nullable
 from tarmac.plans import normalization_job as nj
+from tarmac.plans import schema_discovery as sd
 
 
 @pytest.fixture()
@@ -35,6 +36,18 @@ def test_the_number_of_tasks_follows_the_rows_and_is_put_back(spark, small_tasks
     assert session.shuffle_partitions(spark) == before
 
 
+def _tasks_within(monkeypatch, spark, module, name):
+    """The numbers of tasks that shuffles have when ``module.name`` is called."""
+    seen, call = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a: seen.append(session.shuffle_partitions(spark)) or call(*a))
+    return seen
+
+
+def test_reference_search_has_tasks_by_rows(spark, sf0001, small_tasks, monkeypatch):
+    seen = _tasks_within(monkeypatch, spark, sd.schema_design, "foreign_keys")
+    assert sd.foreign_key_discovery(spark, sf0001).count() and min(seen) > 10
+
+
 def test_rejoined_rows_are_compared_in_tasks_by_rows(spark, sf0001, small_tasks, monkeypatch):
     wide = nj.wide_table(spark, sf0001)
     seen, by_rows = [], nj.tasks_by_rows
