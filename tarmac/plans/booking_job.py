@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.seats import STANDARD_LAYOUT, CabinLayout, read_layout
 from tarmac.operators import allocation as alloc
 from tarmac.operators import rebooking
+from tarmac.session import tasks_by_rows
 from tarmac.sources.code_list import airports_from_lines
 from tarmac.sources.store import TableStore
 from tarmac.tables import ALLOCATION_FIELDS, BOOKING_FIELDS, read_table, unique_bookings
@@ -204,10 +205,11 @@ def fill_store(st: TableStore, passengers: Callable[[], DataFrame], codes: DataF
     airports = st.materialize("airports", lambda: airports_from_lines(codes))
     flights = st.materialize("flights", lambda: alloc.derive_flights(booked, layout))
     matched = alloc.match_flights(booked, flights)
-    reservations = st.materialize("reservations", lambda: reservations_of(matched, layout))
-    seats = st.materialize("seats", lambda: alloc.mark_reserved(
-        alloc.build_seat_inventory(flights, layout), reservations, match_class=True))
-    checkins = st.materialize("checkins", lambda: alloc.derive_checkins(reservations, flights, seed))
+    with tasks_by_rows(st.spark, max(booked.count(), flights.count() * layout.total)):
+        reservations = st.materialize("reservations", lambda: reservations_of(matched, layout))
+        seats = st.materialize("seats", lambda: alloc.mark_reserved(
+            alloc.build_seat_inventory(flights, layout), reservations, match_class=True))
+        checkins = st.materialize("checkins", lambda: alloc.derive_checkins(reservations, flights, seed))
     return {"passengers": booked, "airports": airports, "flights": flights, "seats": seats,
             "reservations": reservations, "checkins": checkins}
 

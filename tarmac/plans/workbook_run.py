@@ -8,6 +8,7 @@ from tarmac.functions.seats import CabinLayout, read_layout
 from tarmac.operators.ordering import dense_ids
 from tarmac.plans import normalization_job as nj
 from tarmac.plans.booking_job import _store, fill_store
+from tarmac.session import tasks_by_rows
 from tarmac.sources.store import TableStore
 from tarmac.sources.workbook import records_from_rows
 from tarmac.tables import BOOKING_FIELDS, read_table
@@ -30,12 +31,15 @@ def tables_from_rows(rows: DataFrame, codes: DataFrame, layout: CabinLayout, st:
     the four normalized tables, which are loaded into the catalog too.  A table that has
     rows is kept, so a restart goes on where the last run stopped.
     """
-    tables = fill_store(st, lambda: bookings_from_rows(rows), codes, layout, seed)
-    wide = st.materialize("wide", lambda: nj.denormalize(
-        tables["seats"], tables["flights"], tables["reservations"], tables["passengers"]))
-    st.materialize("wide_csv", lambda: wide, fmt="csv", schema=nj.WIDE_SCHEMA)
-    nj.split_wide(st, wide)
-    nj.load_split(rows.sparkSession, st)
+    spark = rows.sparkSession
+    with tasks_by_rows(spark, rows.count()):
+        tables = fill_store(st, lambda: bookings_from_rows(rows), codes, layout, seed)
+    with tasks_by_rows(spark, max(tables["seats"].count(), tables["passengers"].count())):
+        wide = st.materialize("wide", lambda: nj.denormalize(
+            tables["seats"], tables["flights"], tables["reservations"], tables["passengers"]))
+        st.materialize("wide_csv", lambda: wide, fmt="csv", schema=nj.WIDE_SCHEMA)
+        nj.split_wide(st, wide)
+        nj.load_split(spark, st)
     return wide
 
 

@@ -9,6 +9,7 @@ from tarmac import session
 from tarmac.operators.joins import left_join_nullable
 from tarmac.plans import normalization_job as nj
 from tarmac.plans import schema_discovery as sd
+from tarmac.plans import workbook_run
 
 
 @pytest.fixture()
@@ -48,6 +49,11 @@ def test_reference_search_has_tasks_by_rows(spark, sf0001, small_tasks, monkeypa
     assert sd.foreign_key_discovery(spark, sf0001).count() and min(seen) > 10
 
 
+def test_workbook_run_has_tasks_by_rows(spark, sf0001, store, small_tasks, monkeypatch):
+    seen = _tasks_within(monkeypatch, spark, nj, "denormalize")
+    assert seen == [] and workbook_run.workbook_to_tables(spark, sf0001, store).count() <= 100 * seen[0]
+
+
 def test_rejoined_rows_are_compared_in_tasks_by_rows(spark, sf0001, small_tasks, monkeypatch):
     wide = nj.wide_table(spark, sf0001)
     seen, by_rows = [], nj.tasks_by_rows
