@@ -2,12 +2,17 @@
 
 A unit is a word with what surrounds it, cut where the vocabulary's split rule never
 joins characters.  A corpus repeats most of its units, so their ids are remembered and
-only new ones are encoded, many in one call.
+only new ones are encoded.
+
+Most new units are plain words: Latin letters, perhaps with a line break or blank before
+and punctuation behind them.  The library's normalizer and split rule change these letter by
+letter, which is looked up once for every letter; then only its merges are left to do.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -16,8 +21,9 @@ import numpy as np
 
 #: Memory, in bytes, that remembered units may take in one worker process.
 ROOM = 280_000_000
-#: Characters of text that are split at once.
-SLICE = 1_000_000
+LETTERS = [c for c in map(chr, range(0x250)) if c.isalpha()]
+#: Punctuation of ASCII without the apostrophe, which may belong to a word.
+MARKS = r"!-&(-/:-@\[-`{-~"
 
 
 def spaced_words(text: str) -> list[str]:
@@ -25,7 +31,9 @@ def spaced_words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-class UnitCoder:
+class UnitCoder(dict):
+    """The ids of units, which are encoded when they are first asked for."""
+
     def __init__(self, path: str, split: Callable[[str], list[str]]):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -34,28 +42,48 @@ class UnitCoder:
         self.tokenizer.no_padding()
         self.letter = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.kind = np.dtype(f"<u{array(self.letter).itemsize}")
-        self.ids: dict[str, bytes] = {}
         self.room = ROOM
+        self.merge = self.tokenizer.model.tokenize
+        self.forms = self._forms()
+        letters = "".join(map(chr, self.forms)).strip()
+        self.plain = re.compile(f"(\\n?)( ?[{letters}]+)([{MARKS}]*)" if letters else "(?!)").fullmatch
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the merges get to see of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _forms(self) -> dict[int, str]:
+        """By letter, and for a blank before a word: what the merges get to see of it.
+
+        Empty if the vocabulary's rules do not treat each letter by itself.
+        """
+        found = {c: pieces[0] for c in LETTERS if len(pieces := self._pieces(c)) == 1}
+        word, form = "".join(found), "".join(found.values())
+        behind = self._pieces(" " + word)
+        if self._pieces(word) != [form] or len(behind) != 1 or not behind[0].endswith(form):
+            return {}
+        return {ord(c): f for c, f in found.items()} | {ord(" "): behind[0].removesuffix(form)}
+
+    def __missing__(self, unit: str) -> bytes:
+        if self.room < 0:
+            self.clear()
+            self.room = ROOM
+        if plain := self.plain(unit):
+            above, word, marks = plain.groups()
+            ids = array(self.letter, [t.id for t in self.merge(word.translate(self.forms))]).tobytes()
+            ids = (self[above] if above else b"") + ids + (self[marks] if marks else b"")
+        else:
+            ids = array(self.letter, self.tokenizer.encode_batch_fast([unit], add_special_tokens=False)[0].ids).tobytes()
+        self.room -= 2 * len(unit) + 200
+        self[unit] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian integers of ``kind``."""
-        at = 0
-        while at < len(texts):
-            units, size = [], 0
-            while at < len(texts) and size < SLICE:
-                text = texts[at] or ""
-                units.append(self.split(text))
-                size, at = size + len(text), at + 1
-            if self.room < 0:
-                self.ids.clear()
-                self.room = ROOM
-            new = [u for u in set().union(*units) if u not in self.ids]
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.ids.update((u, array(self.letter, e.ids).tobytes()) for u, e in zip(new, found))
-            self.room -= sum(map(len, new)) * 2 + 200 * len(new)
-            ids = self.ids.__getitem__
-            for own in units:
-                yield b"".join(map(ids, own))
+        for text in texts:
+            yield b"".join(map(self.__getitem__, self.split(text or "")))
 
 
 @lru_cache(maxsize=2)

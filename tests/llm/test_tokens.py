@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tarmac.llm import bpe, packing, token_store
+from tarmac.llm import bpe, packing, token_store, word_ids
 from tarmac.llm.storage import new_folder
 
 
@@ -128,3 +128,26 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, vocabularies, segment_
         start += len(ids)
     token_store.write_tokens(no_docs, folder + "-none", path)
     assert token_store.read_tokens(spark, folder + "-none").count() == 0
+
+
+@pytest.mark.parametrize("name, split", [("word_bpe_49k.json", word_ids.spaced_words), ("byte_bpe_50k.json", bpe.UNITS.findall)])
+def test_unit_coder_equals_the_tokenizers_library_on_random_texts(vocabularies, name, split):
+    random.seed(7)
+    path = os.path.join(vocabularies, name)
+    tokenizer, coder = Tokenizer.from_file(path), word_ids.UnitCoder(path, split)
+    parts = ["a", "the", "Wört", "É", "İ", "ß", "ǅ", "e\u0301", "ª", "Σ", "漢", "'s", "'", ".", ",\"", "$$$", "_", "\\", "]", "^", "-", "7", "²",
+             " ", " ", " ", "  ", "\n", "\t", "\xa0", "\u0301", "<|endoftext|>", "endoftext", "<|"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(3000)]
+    for text, ids in zip(texts, coder.encode(texts)):
+        assert np.frombuffer(ids, coder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+@pytest.mark.parametrize("name, split", [("word_bpe_49k.json", word_ids.spaced_words), ("byte_bpe_50k.json", bpe.UNITS.findall)])
+def test_plain_words_are_only_merged(vocabularies, name, split):
+    path, text = os.path.join(vocabularies, name), "The queue, Übergröße! déjà vu..."
+    coder = word_ids.UnitCoder(path, split)
+    want = coder.tokenizer.encode(text, add_special_tokens=False).ids
+    for marks in ",", "!", "...":
+        list(coder.encode([marks]))
+    coder.tokenizer = None  # normalizing and splitting each word costs more than its merges
+    assert np.frombuffer(next(coder.encode([text])), coder.kind).tolist() == want
